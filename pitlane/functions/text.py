@@ -13,6 +13,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+from pitlane.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _BLANKS = re.compile(r"\s+")
 
@@ -26,7 +31,7 @@ def fold_text(text: str | None) -> str | None:
     return _BLANKS.sub(" ", base.lower()).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
