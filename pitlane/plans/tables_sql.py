@@ -25,48 +25,48 @@ landed AS (
 )"""
 
 
-def _int(expr: str) -> str:
+def int_sql(expr: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({expr}), '[+-]?[0-9]+') "
             f"THEN TRY_CAST(trim({expr}) AS INTEGER) END")
 
 
-def _text(doc: str, path: str) -> str:
+def text_sql(doc: str, path: str) -> str:
     return f"json_extract_string({doc}, '$.{path}')"
 
 
 SEASON_CALENDAR_SQL = f"""
 WITH {LANDED_DOCUMENTS_CTE}
 SELECT l.series,
-       {_int(_text('l.body', 'MRData.RaceTable.season'))} AS season,
-       {_int(_text('r.race', 'round'))} AS round,
-       {_text('r.race', 'raceName')} AS race_name,
-       {_text('r.race', 'Circuit.circuitName')} AS circuit_name,
-       {_text('r.race', 'Circuit.Location.country')} AS country,
-       {_text('r.race', 'Circuit.Location.locality')} AS city,
-       CASE WHEN regexp_full_match({_text('r.race', 'date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-            THEN TRY_CAST({_text('r.race', 'date')} AS DATE) END AS race_date
+       {int_sql(text_sql('l.body', 'MRData.RaceTable.season'))} AS season,
+       {int_sql(text_sql('r.race', 'round'))} AS round,
+       {text_sql('r.race', 'raceName')} AS race_name,
+       {text_sql('r.race', 'Circuit.circuitName')} AS circuit_name,
+       {text_sql('r.race', 'Circuit.Location.country')} AS country,
+       {text_sql('r.race', 'Circuit.Location.locality')} AS city,
+       CASE WHEN regexp_full_match({text_sql('r.race', 'date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST({text_sql('r.race', 'date')} AS DATE) END AS race_date
 FROM landed l, unnest(json_extract(l.body, '$.MRData.RaceTable.Races[*]')) AS r(race)
 WHERE l.kind = 'season'
 """
 
 _RACE_COLUMNS = f"""
-       {_int(_text('l.body', 'MRData.RaceTable.season'))} AS season,
-       {_int(_text('l.body', 'MRData.RaceTable.round'))} AS round,
-       {_text('r.race', 'raceName')} AS race_name"""
+       {int_sql(text_sql('l.body', 'MRData.RaceTable.season'))} AS season,
+       {int_sql(text_sql('l.body', 'MRData.RaceTable.round'))} AS round,
+       {text_sql('r.race', 'raceName')} AS race_name"""
 
 RACE_RESULTS_SQL = f"""
 WITH {LANDED_DOCUMENTS_CTE}
 SELECT l.series, {_RACE_COLUMNS},
-       {_int(_text('e.item', 'grid'))} AS grid,
-       {_int(_text('e.item', 'position'))} AS position,
-       {_text('e.item', 'Driver.code')} AS driver_code,
-       {_text('e.item', 'Driver.givenName')} AS given_name,
-       {_text('e.item', 'Driver.familyName')} AS family_name,
-       {_text('e.item', 'Driver.nationality')} AS nationality,
-       TRY_CAST({_text('e.item', 'points')} AS DECIMAL(9,2)) AS points,
-       {_text('e.item', 'status')} AS status,
-       {_text('e.item', 'Time.time')} AS gap,
-       {_text('e.item', 'Constructor.name')} AS constructor
+       {int_sql(text_sql('e.item', 'grid'))} AS grid,
+       {int_sql(text_sql('e.item', 'position'))} AS position,
+       {text_sql('e.item', 'Driver.code')} AS driver_code,
+       {text_sql('e.item', 'Driver.givenName')} AS given_name,
+       {text_sql('e.item', 'Driver.familyName')} AS family_name,
+       {text_sql('e.item', 'Driver.nationality')} AS nationality,
+       TRY_CAST({text_sql('e.item', 'points')} AS DECIMAL(9,2)) AS points,
+       {text_sql('e.item', 'status')} AS status,
+       {text_sql('e.item', 'Time.time')} AS gap,
+       {text_sql('e.item', 'Constructor.name')} AS constructor
 FROM landed l, unnest(json_extract(l.body, '$.MRData.RaceTable.Races[*]')) AS r(race),
      unnest(json_extract(r.race, '$.Results[*]')) AS e(item)
 WHERE l.kind = 'results'
@@ -76,15 +76,15 @@ _QUALIFYING_SELECT = f"""
 WITH {LANDED_DOCUMENTS_CTE},
 rows AS (
     SELECT l.series, {_RACE_COLUMNS},
-           {_int(_text('e.item', 'position'))} AS position,
-           {_text('e.item', 'Driver.code')} AS driver_code,
-           {_text('e.item', 'Driver.givenName')} AS given_name,
-           {_text('e.item', 'Driver.familyName')} AS family_name,
-           {_text('e.item', 'Driver.nationality')} AS nationality,
-           {_text('e.item', 'Constructor.name')} AS constructor,
-           {_text('e.item', 'Q1')} AS q1_time,
-           {_text('e.item', 'Q2')} AS q2,
-           {_text('e.item', 'Q3')} AS q3
+           {int_sql(text_sql('e.item', 'position'))} AS position,
+           {text_sql('e.item', 'Driver.code')} AS driver_code,
+           {text_sql('e.item', 'Driver.givenName')} AS given_name,
+           {text_sql('e.item', 'Driver.familyName')} AS family_name,
+           {text_sql('e.item', 'Driver.nationality')} AS nationality,
+           {text_sql('e.item', 'Constructor.name')} AS constructor,
+           {text_sql('e.item', 'Q1')} AS q1_time,
+           {text_sql('e.item', 'Q2')} AS q2,
+           {text_sql('e.item', 'Q3')} AS q3
     FROM landed l, unnest(json_extract(l.body, '$.MRData.RaceTable.Races[*]')) AS r(race),
          unnest(json_extract(r.race, '$.QualifyingResults[*]')) AS e(item)
     WHERE l.kind = 'qualifying'
@@ -99,18 +99,18 @@ QUALIFYING_RESULTS_SQL = _QUALIFYING_SELECT + "\nWHERE season >= 2017\n"
 QUALIFYING_ALL_SEASONS_SQL = _QUALIFYING_SELECT + "\n"
 
 _STANDINGS_HEAD = f"""
-       {_int(_text('l.body', 'MRData.StandingsTable.season'))} AS season,
-       {_int(_text('l.body', 'MRData.StandingsTable.round'))} AS round"""
+       {int_sql(text_sql('l.body', 'MRData.StandingsTable.season'))} AS season,
+       {int_sql(text_sql('l.body', 'MRData.StandingsTable.round'))} AS round"""
 
 DRIVER_STANDINGS_SQL = f"""
 WITH {LANDED_DOCUMENTS_CTE}
 SELECT l.series, {_STANDINGS_HEAD},
-       {_int(_text('e.item', 'position'))} AS position,
-       {_text('e.item', 'Driver.driverId')} AS driver_id,
-       {_text('e.item', 'Driver.givenName')} AS given_name,
-       {_text('e.item', 'Driver.familyName')} AS family_name,
-       {_text('e.item', 'Driver.nationality')} AS nationality,
-       TRY_CAST({_text('e.item', 'points')} AS DECIMAL(9,2)) AS points
+       {int_sql(text_sql('e.item', 'position'))} AS position,
+       {text_sql('e.item', 'Driver.driverId')} AS driver_id,
+       {text_sql('e.item', 'Driver.givenName')} AS given_name,
+       {text_sql('e.item', 'Driver.familyName')} AS family_name,
+       {text_sql('e.item', 'Driver.nationality')} AS nationality,
+       TRY_CAST({text_sql('e.item', 'points')} AS DECIMAL(9,2)) AS points
 FROM landed l, unnest(json_extract(l.body, '$.MRData.StandingsTable.StandingsLists[*]')) AS s(list),
      unnest(json_extract(s.list, '$.DriverStandings[*]')) AS e(item)
 WHERE l.kind = 'driverStandings'
@@ -119,12 +119,45 @@ WHERE l.kind = 'driverStandings'
 CONSTRUCTOR_STANDINGS_SQL = f"""
 WITH {LANDED_DOCUMENTS_CTE}
 SELECT l.series, {_STANDINGS_HEAD},
-       {_int(_text('e.item', 'position'))} AS position,
-       {_text('e.item', 'Constructor.name')} AS constructor,
-       {_text('e.item', 'Constructor.nationality')} AS nationality,
-       TRY_CAST({_text('e.item', 'points')} AS DECIMAL(9,2)) AS points,
-       {_int(_text('e.item', 'wins'))} AS wins
+       {int_sql(text_sql('e.item', 'position'))} AS position,
+       {text_sql('e.item', 'Constructor.name')} AS constructor,
+       {text_sql('e.item', 'Constructor.nationality')} AS nationality,
+       TRY_CAST({text_sql('e.item', 'points')} AS DECIMAL(9,2)) AS points,
+       {int_sql(text_sql('e.item', 'wins'))} AS wins
 FROM landed l, unnest(json_extract(l.body, '$.MRData.StandingsTable.StandingsLists[*]')) AS s(list),
      unnest(json_extract(s.list, '$.ConstructorStandings[*]')) AS e(item)
 WHERE l.kind = 'constructorStandings'
 """
+
+RACE_RESULTS_FASTEST_LAP_SQL = f"""
+WITH {LANDED_DOCUMENTS_CTE}
+SELECT l.series, {_RACE_COLUMNS},
+       {int_sql(text_sql('e.item', 'grid'))} AS grid,
+       {int_sql(text_sql('e.item', 'position'))} AS position,
+       {text_sql('e.item', 'Driver.code')} AS driver_code,
+       {text_sql('e.item', 'Driver.givenName')} AS given_name,
+       {text_sql('e.item', 'Driver.familyName')} AS family_name,
+       {text_sql('e.item', 'Driver.nationality')} AS nationality,
+       TRY_CAST({text_sql('e.item', 'points')} AS DECIMAL(9,2)) AS points,
+       {text_sql('e.item', 'status')} AS status,
+       {text_sql('e.item', 'FastestLap.Time.time')} AS fastest_lap,
+       {text_sql('e.item', 'Time.time')} AS gap,
+       {text_sql('e.item', 'Constructor.name')} AS constructor
+FROM landed l, unnest(json_extract(l.body, '$.MRData.RaceTable.Races[*]')) AS r(race),
+     unnest(json_extract(r.race, '$.Results[*]')) AS e(item)
+WHERE l.kind = 'results'
+"""
+
+RACE_SHEET_SQL = f"""
+SELECT season, grid, position, driver_code, given_name, family_name, nationality, points,
+       fastest_lap, gap, constructor
+FROM ({RACE_RESULTS_FASTEST_LAP_SQL}) WHERE series = 'apx' AND season = 2024 AND round = 1
+"""
+
+TRANSFORM_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, series, season, count(*) AS rows FROM ({statement}) GROUP BY ALL"
+    for name, statement in [("season_calendar", SEASON_CALENDAR_SQL),
+                            ("race_results", RACE_RESULTS_SQL),
+                            ("qualifying_results", QUALIFYING_RESULTS_SQL),
+                            ("driver_standings", DRIVER_STANDINGS_SQL),
+                            ("constructor_standings", CONSTRUCTOR_STANDINGS_SQL)])
