@@ -21,25 +21,22 @@ ALL_KINDS = ["season"] + ROUND_KINDS
 # Items per page the service returns.
 PAGE_SIZE = 30
 
-_DRIVER = ("struct<driverId: string, permanentNumber: string, code: string, url: string, "
-           "givenName: string, familyName: string, dateOfBirth: string, nationality: string>")
-_CONSTRUCTOR = "struct<constructorId: string, url: string, name: string, nationality: string>"
-_CIRCUIT = ("struct<circuitId: string, url: string, circuitName: string, "
-            "Location: struct<lat: string, long: string, locality: string, country: string>>")
-_RACE_HEAD = ("season: string, round: string, url: string, raceName: string, "
-              f"Circuit: {_CIRCUIT}, date: string, time: string")
-_RESULT = (f"struct<number: string, position: string, positionText: string, points: string, "
-           f"Driver: {_DRIVER}, Constructor: {_CONSTRUCTOR}, grid: string, laps: string, "
-           "status: string, Time: struct<millis: string, time: string>, "
-           "FastestLap: struct<rank: string, lap: string, Time: struct<time: string>, "
-           "AverageSpeed: struct<units: string, speed: string>>>")
-_QUALIFYING = (f"struct<number: string, position: string, Driver: {_DRIVER}, "
-               f"Constructor: {_CONSTRUCTOR}, Q1: string, Q2: string, Q3: string>")
-_DRIVER_STANDING = (f"struct<position: string, positionText: string, points: string, wins: string, "
-                    f"Driver: {_DRIVER}, Constructors: array<{_CONSTRUCTOR}>>")
-_CONSTRUCTOR_STANDING = ("struct<position: string, positionText: string, points: string, "
-                         f"wins: string, Constructor: {_CONSTRUCTOR}>")
-_ENVELOPE = "xmlns: string, series: string, url: string, limit: string, offset: string, total: string"
+# Only the fields some table or report reads are declared: the JSON parser then
+# skips the rest of each document instead of building objects for it.
+_DRIVER = ("struct<driverId: string, code: string, givenName: string, familyName: string, "
+           "nationality: string>")
+_CONSTRUCTOR = "struct<name: string, nationality: string>"
+_CIRCUIT = "struct<circuitName: string, Location: struct<locality: string, country: string>>"
+_RACE_HEAD = f"season: string, round: string, raceName: string, Circuit: {_CIRCUIT}, date: string"
+_RESULT = (f"struct<position: string, points: string, Driver: {_DRIVER}, "
+           f"Constructor: {_CONSTRUCTOR}, grid: string, status: string, "
+           "Time: struct<time: string>, FastestLap: struct<Time: struct<time: string>>>")
+_QUALIFYING = (f"struct<position: string, Driver: {_DRIVER}, Constructor: {_CONSTRUCTOR}, "
+               "Q1: string, Q2: string, Q3: string>")
+_DRIVER_STANDING = f"struct<position: string, points: string, wins: string, Driver: {_DRIVER}>"
+_CONSTRUCTOR_STANDING = (f"struct<position: string, points: string, wins: string, "
+                         f"Constructor: {_CONSTRUCTOR}>")
+_ENVELOPE = "limit: string, offset: string, total: string"
 
 # Payload of each kind below MRData.
 _PAYLOADS = {
