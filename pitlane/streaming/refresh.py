@@ -25,7 +25,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,18 +62,16 @@ def _partition_path(spark: SparkSession, table_path: str, series: str, season) -
 def replace_seasons(rebuilt: DataFrame, table_path: str, touched: list[tuple]) -> None:
     """Replace the touched seasons of one table with ``rebuilt``; empty those without rows.
 
-    The rebuilt rows are kept in memory for the two passes (which seasons have
-    rows, then the write); if an executor is lost they are recomputed from the
-    stored responses.  Each partition is replaced in one commit.
+    Which seasons received rows is observed during the write itself (one job),
+    and each written partition is replaced in one commit.  A touched season
+    that still has files on disk but no rows any more is overwritten with an
+    empty partition.
     """
     spark = rebuilt.sparkSession
-    rebuilt = rebuilt.persist()
-    try:
-        produced = {(r.series, r.season) for r in rebuilt.select(*TOUCHED).distinct().collect()}
-        if produced:
-            write_partitioned(rebuilt, table_path, replace="touched")
-    finally:
-        rebuilt.unpersist()
+    seen = Observation(f"seasons_{uuid.uuid4().hex}")
+    observed = rebuilt.observe(seen, F.collect_set(F.struct(*TOUCHED)).alias("seasons"))
+    write_partitioned(observed, table_path, replace="touched")
+    produced = {(row["series"], row["season"]) for row in seen.get.get("seasons", [])}
     empty = spark.createDataFrame([], rebuilt.drop(*PARTITION_COLUMNS).schema)
     for series, season in touched:
         if (series, season) in produced:
