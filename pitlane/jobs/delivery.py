@@ -59,7 +59,7 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     steps = [("requests_sent", fetched.count()),
              ("responses_ok", fetched.where(F.col("status") == 200).count())]
     tables_root = posixpath.join(work, "tables")
-    for name, table in flat_tables(log).items():
+    for name, table in flat_tables(log, share_gate=True).items():
         write_partitioned(table, posixpath.join(tables_root, name))
         steps.append((f"rows_{name}", spark.read.parquet(posixpath.join(tables_root, name)).count()))
 

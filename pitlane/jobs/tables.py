@@ -66,7 +66,7 @@ def transform_all(spark: SparkSession, root: str, out_root: str | None = None) -
     stored tables, so the report describes what was written.
     """
     out_root = out_root or scratch_dir(spark, "flat-tables")
-    built = tables.flat_tables(read_responses(spark, root))
+    built = tables.flat_tables(read_responses(spark, root), share_gate=True)
     stored = {}
     for name, df in built.items():
         path = posixpath.join(out_root, name)

@@ -15,7 +15,8 @@ from pitlane.functions.columns import to_int
 from pitlane.operators.flatten import flatten
 from pitlane.schemas import (CONSTRUCTOR_STANDINGS, DRIVER_STANDINGS, QUALIFYING_RESULTS,
                              RACE_RESULTS, RACE_RESULTS_FASTEST_LAP, SEASON_CALENDAR)
-from pitlane.sources.responses import landed_documents
+from pitlane.session import shared_root
+from pitlane.sources.responses import accepted_round_keys, landed_documents
 
 # Qualifying sessions split into three parts from this season on; only the
 # first 15 take part in the second and the first 10 in the third.
@@ -55,17 +56,19 @@ def mask_sessions(rows: DataFrame) -> DataFrame:
     })
 
 
-def qualifying_documents(responses: DataFrame, min_season: int | None) -> DataFrame:
-    docs = landed_documents(responses, "qualifying")
+def qualifying_documents(responses: DataFrame, min_season: int | None,
+                         accepted: DataFrame | None = None) -> DataFrame:
+    docs = landed_documents(responses, "qualifying", accepted)
     if min_season is not None:
         docs = docs.where(to_int(F.col("doc.RaceTable.season")) >= min_season)
     return docs
 
 
 def qualifying_results(responses: DataFrame, min_season: int | None = QUALIFYING_MIN_SEASON,
-                       extra: dict | None = None, keep: list[str] | None = None) -> DataFrame:
+                       extra: dict | None = None, keep: list[str] | None = None,
+                       accepted: DataFrame | None = None) -> DataFrame:
     """One row per qualifier, from ``min_season`` on (every season when None), times masked."""
-    rows = flatten(qualifying_documents(responses, min_season), QUALIFYING_RESULTS,
+    rows = flatten(qualifying_documents(responses, min_season, accepted), QUALIFYING_RESULTS,
                    extra=extra, keep=keep)
     return mask_sessions(rows)
 
@@ -74,14 +77,15 @@ def qualifying_all_seasons(responses: DataFrame) -> DataFrame:
     return qualifying_results(responses, min_season=None)
 
 
-def driver_standings(responses: DataFrame) -> DataFrame:
+def driver_standings(responses: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """One row per driver after each round, exactly as the service ranked them."""
-    return flatten(landed_documents(responses, "driverStandings"), DRIVER_STANDINGS)
+    return flatten(landed_documents(responses, "driverStandings", accepted), DRIVER_STANDINGS)
 
 
-def constructor_standings(responses: DataFrame) -> DataFrame:
+def constructor_standings(responses: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """One row per team after each round, exactly as the service ranked them."""
-    return flatten(landed_documents(responses, "constructorStandings"), CONSTRUCTOR_STANDINGS)
+    return flatten(landed_documents(responses, "constructorStandings", accepted),
+                   CONSTRUCTOR_STANDINGS)
 
 
 def race_sheet(responses: DataFrame, series: str, season: int, round_: int) -> DataFrame:
@@ -91,15 +95,24 @@ def race_sheet(responses: DataFrame, series: str, season: int, round_: int) -> D
     return rows.drop("series", "round", "race_name", "status")
 
 
-def flat_tables(responses: DataFrame, min_season: int | None = QUALIFYING_MIN_SEASON
-                ) -> dict[str, DataFrame]:
-    """The five flat tables rebuilt from the whole log, by table name."""
+def flat_tables(responses: DataFrame, min_season: int | None = QUALIFYING_MIN_SEASON,
+                share_gate: bool = False) -> dict[str, DataFrame]:
+    """The five flat tables rebuilt from the whole log, by table name.
+
+    With ``share_gate`` the rounds with valid race results are found once and
+    checkpointed to the shared folder, so the three gated tables do not each
+    parse every race-results body again.
+    """
+    accepted = None
+    if share_gate:
+        shared_root(responses.sparkSession)
+        accepted = accepted_round_keys(responses).checkpoint(eager=True)
     return {
         "season_calendar": season_calendar(responses),
         "race_results": race_results(responses),
-        "qualifying_results": qualifying_results(responses, min_season),
-        "driver_standings": driver_standings(responses),
-        "constructor_standings": constructor_standings(responses),
+        "qualifying_results": qualifying_results(responses, min_season, accepted=accepted),
+        "driver_standings": driver_standings(responses, accepted),
+        "constructor_standings": constructor_standings(responses, accepted),
     }
 
 

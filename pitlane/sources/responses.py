@@ -71,17 +71,22 @@ def accepted_round_keys(responses: DataFrame) -> DataFrame:
             .select(*ROUND_KEY).distinct())
 
 
-def gate_by_results(docs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Keep round documents whose round has a valid race-results response."""
-    return docs.join(accepted_round_keys(responses), ROUND_KEY, "left_semi")
+def gate_by_results(docs: DataFrame, responses: DataFrame,
+                    accepted: DataFrame | None = None) -> DataFrame:
+    """Keep round documents whose round has a valid race-results response.
+
+    ``accepted`` may pass round keys computed once for several tables.
+    """
+    keys = accepted if accepted is not None else accepted_round_keys(responses)
+    return docs.join(keys, ROUND_KEY, "left_semi")
 
 
-def landed_documents(responses: DataFrame, kind: str) -> DataFrame:
+def landed_documents(responses: DataFrame, kind: str, accepted: DataFrame | None = None) -> DataFrame:
     """The landed documents of one kind, each with its parsed ``doc``."""
     docs = latest_per_request(valid_documents(responses, kind))
     if kind in ("season", "results"):
         return docs
-    return gate_by_results(docs, responses)
+    return gate_by_results(docs, responses, accepted)
 
 
 def item_count(doc, kind: str):

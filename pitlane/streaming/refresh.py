@@ -100,7 +100,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
         return
     touched_df = spark.createDataFrame(touched, "series string, season int")
     responses = read_store(spark, store, batch.schema).join(touched_df, TOUCHED, "left_semi")
-    for name, rebuilt in flat_tables(responses, min_season).items():
+    for name, rebuilt in flat_tables(responses, min_season, share_gate=True).items():
         replace_seasons(rebuilt, posixpath.join(out_root, name), touched)
         if hook:
             hook(batch_id, name)

@@ -160,3 +160,13 @@ def test_name_folding_laws():
     assert fold_text("  Ünal   de  VÁRLI ") == "unal de varli"
     assert fold_text("Søren Łukasz") == "søren łukasz"
     assert fold_text("ﬁnn") == "finn"
+
+
+def test_fetch_runs_cross_midnight(spark):
+    # 23:50 and 00:10 are one run; 00:41 starts the next one
+    base = 23 * 60 + 50 - 24 * 60
+    rows = log(spark, [response(1, "season", 2020, None, None, status=None, fetched=base),
+                       response(2, "season", 2021, None, calendar_body(2021, [1]), fetched=base + 20),
+                       response(3, "season", 2022, None, calendar_body(2022, [1]), fetched=base + 51)])
+    got = response_log.fetch_runs(rows).orderBy("run_start").collect()
+    assert [(r.responses, r.failed) for r in got] == [(2, 1), (1, 0)]
