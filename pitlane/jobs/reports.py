@@ -131,6 +131,10 @@ def championship_leader_changes(spark: SparkSession, root: str) -> DataFrame:
     return standings_reports.championship_leader_changes(_log(spark, root))
 
 
+def points_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return standings_reports.points_reconciliation(_log(spark, root))
+
+
 def latest_documents(spark: SparkSession, root: str) -> DataFrame:
     return response_log.latest_documents(_log(spark, root))
 

@@ -256,3 +256,21 @@ RESULTS_WITH_CHAMPIONSHIP_SQL = f"""
 SELECT r.series, r.season, r.round, r.driver_code, r.position, r.points, r.constructor,
        trim(c.series_name) AS series_name, c.category
 FROM ({RACE_RESULTS_SQL}) r LEFT JOIN championships c ON r.series = c.series_code"""
+
+POINTS_RECONCILIATION_SQL = f"""WITH {_RESULT_ELEMENTS},
+s AS ({DRIVER_STANDINGS_SQL}),
+race AS (SELECT series, season, driver_id, CAST(sum(coalesce(points, 0)) AS DECIMAL(12,2)) AS race_points
+         FROM entries GROUP BY ALL),
+last_round AS (SELECT series, season, max(round) AS round FROM s GROUP BY ALL),
+final AS (SELECT s.* FROM s JOIN last_round USING (series, season, round)
+          QUALIFY row_number() OVER (PARTITION BY series, season, driver_id
+                                     ORDER BY position ASC NULLS LAST, points DESC NULLS LAST) = 1),
+both_sides AS (SELECT coalesce(r.series, f.series) AS series, coalesce(r.season, f.season) AS season,
+                      coalesce(r.driver_id, f.driver_id) AS driver_id, f.round AS final_round,
+                      r.race_points, CAST(f.points AS DECIMAL(12,2)) AS standings_points
+               FROM race r FULL JOIN final f
+                 ON r.series = f.series AND r.season = f.season AND r.driver_id = f.driver_id)
+SELECT series, season, driver_id, final_round, race_points, standings_points,
+       CAST(standings_points - race_points AS DECIMAL(12,2)) AS difference,
+       coalesce(standings_points - race_points = 0, false) AS agrees
+FROM both_sides"""

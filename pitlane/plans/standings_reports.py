@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.operators.entries import result_entries
 from pitlane.plans.tables import constructor_standings, driver_standings
 
 SEASON = ["series", "season"]
@@ -86,3 +87,23 @@ def championship_leader_changes(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("_before").isNotNull() & (F.col("_before") != F.col("leader")))
         .alias("changes"),
         F.max_by("leader", "round").alias("final_leader"))
+
+
+def points_reconciliation(responses: DataFrame) -> DataFrame:
+    """Race points summed from results next to the final published standings, per driver.
+
+    Published standings are never replaced: this only shows where they and the
+    race results disagree (points from other sessions, corrections, missing
+    rounds).  A driver present on one side only has null on the other.
+    """
+    race = (result_entries(responses).groupBy(*SEASON, "driver_id")
+            .agg(F.sum(F.coalesce(F.col("points"), F.lit(0))).cast("decimal(12,2)").alias("race_points")))
+    final = _one_per(season_final_driver_standings(responses), SEASON + ["driver_id"],
+                     [F.col("position").asc_nulls_last(), F.col("points").desc_nulls_last()])
+    published = final.select(*SEASON, "driver_id", F.col("round").alias("final_round"),
+                             F.col("points").cast("decimal(12,2)").alias("standings_points"))
+    both = race.join(published, SEASON + ["driver_id"], "full")
+    difference = (F.col("standings_points") - F.col("race_points")).cast("decimal(12,2)")
+    return both.select(*SEASON, "driver_id", "final_round", "race_points", "standings_points",
+                       difference.alias("difference"),
+                       F.coalesce(difference == 0, F.lit(False)).alias("agrees"))

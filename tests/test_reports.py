@@ -38,6 +38,7 @@ CASES = [
      sql.CHAMPIONSHIP_LEADER_CHANGES_SQL),
     ("driver_standings_movement", sr.driver_standings_movement, sql.DRIVER_STANDINGS_MOVEMENT_SQL),
     ("standings_points_drops", sr.standings_points_drops, sql.STANDINGS_POINTS_DROPS_SQL),
+    ("points_reconciliation", sr.points_reconciliation, sql.POINTS_RECONCILIATION_SQL),
 ]
 
 
