@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.plans.response_log import landed_calendars, landed_summaries, summarized
+from pitlane.plans.response_log import landed_calendars, log_summary, summarized
+from pitlane.session import shared_root
 from pitlane.schemas import PAGE_SIZE, REQUEST_KEY, ROUND_KINDS
-from pitlane.sources.responses import ROUND_KEY
+from pitlane.sources.responses import ROUND_KEY, latest_per_request
 
 REQUEST_COLUMNS = ["kind", "series", "season", "round", "url"]
 # A championship still running has no last season; it is read as this one.
@@ -41,7 +42,16 @@ def round_requests(responses: DataFrame, championships: DataFrame) -> DataFrame:
     Rounds run from 1 to the calendar's announced total; the race list itself is
     not consulted.  ``sequence`` is guarded because ``sequence(1, 0)`` counts down.
     """
-    calendars = landed_calendars(responses).select("series", "season", "total")
+    return _round_requests(log_summary(responses), championships)
+
+
+def _calendars(summary: DataFrame) -> DataFrame:
+    valid = summary.where((F.col("kind") == "season") & F.col("valid"))
+    return latest_per_request(valid, ["series", "season"])
+
+
+def _round_requests(summary: DataFrame, championships: DataFrame) -> DataFrame:
+    calendars = _calendars(summary).select("series", "season", "total")
     rounds = calendars.where(F.col("total") >= 1).select(
         "series", "season", F.explode(F.sequence(F.lit(1), F.col("total"))).alias("round"))
     kinds = F.array(*[F.lit(kind) for kind in ROUND_KINDS])
@@ -53,13 +63,13 @@ def round_requests(responses: DataFrame, championships: DataFrame) -> DataFrame:
     return per_kind.join(bases, "series", "left").select(*REQUEST_COLUMNS[:-1], url.alias("url"))
 
 
-def _landed_first_pages(responses: DataFrame) -> DataFrame:
+def _landed_first_pages(summary: DataFrame) -> DataFrame:
     """Requests (kind, series, season, round) with a valid answer at offset 0 that counts.
 
     A round document other than race results only counts once its round has
     valid race results.
     """
-    valid = summarized(responses.where(F.col("status") == 200)).where(F.col("valid"))
+    valid = summary.where(F.col("valid"))
     first_pages = valid.where(F.col("page_offset") == 0).select(
         "kind", "series", "season", "round").distinct()
     results_rounds = valid.where(F.col("kind") == "results").select(*ROUND_KEY).distinct()
@@ -77,12 +87,26 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, key: list[str]) -> DataFr
 def pending_requests(responses: DataFrame, championships: DataFrame, first: int = 2000,
                      last: int = 2024) -> DataFrame:
     """Season and round requests whose document has not landed yet."""
+    return _pending(log_summary(responses), championships, first, last)
+
+
+def _pending(summary: DataFrame, championships: DataFrame, first: int, last: int) -> DataFrame:
     candidates = season_requests(championships, first, last).unionByName(
-        round_requests(responses, championships))
-    done = _landed_first_pages(responses)
+        _round_requests(summary, championships))
+    done = _landed_first_pages(summary)
     return _null_safe_anti(candidates, done, ["kind", "series", "season", "round"])
 
 
+def _landed(summary: DataFrame) -> DataFrame:
+    """Current valid document per request; round documents only with valid race results."""
+    valid = summary.where(F.col("valid"))
+    current = latest_per_request(valid)
+    accepted = valid.where(F.col("kind") == "results").select(*ROUND_KEY).distinct()
+    plain = current.where(F.col("kind").isin("season", "results"))
+    gated = current.where(~F.col("kind").isin("season", "results")).join(accepted, ROUND_KEY, "left_semi")
+    return plain.unionByName(gated)
+
+
 def _with_offset(url, offset):
     return F.when(offset > 0, F.concat(url, F.lit("?offset="), offset.cast("string"))).otherwise(url)
 
@@ -92,14 +116,18 @@ def next_fetch_plan(responses: DataFrame, championships: DataFrame, open_season:
     """The next weekly run: pending requests, missing next pages and the open season.
 
     One row per request and page; when several reasons apply the first of
-    pending, next_page, open_season is kept.
+    pending, next_page, open_season is kept.  The log is parsed once into a
+    narrow summary (no bodies), checkpointed to the shared folder, and every
+    part of the plan is derived from it.
     """
+    shared_root(responses.sparkSession)
+    summary = log_summary(responses).checkpoint(eager=True)
     requests = season_requests(championships, first, last).unionByName(
-        round_requests(responses, championships))
-    pending = (pending_requests(responses, championships, first, last)
+        _round_requests(summary, championships))
+    pending = (_pending(summary, championships, first, last)
                .withColumn("page_offset", F.lit(0)).withColumn("reason", F.lit("pending"))
                .withColumn("_rank", F.lit(1)))
-    landed = landed_summaries(responses).drop("body")
+    landed = _landed(summary)
     following = landed.select(
         *REQUEST_KEY, "total", F.regexp_replace("url", r"\?.*$", "").alias("url")
     ).withColumn("page_offset", F.col("page_offset") + PAGE_SIZE)

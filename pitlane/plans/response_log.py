@@ -58,6 +58,11 @@ def summarized(responses: DataFrame) -> DataFrame:
     ).withColumn("valid", F.coalesce(F.col("valid"), F.lit(False)))
 
 
+def log_summary(responses: DataFrame) -> DataFrame:
+    """Every response summarised without its body: a narrow table to plan requests from."""
+    return summarized(responses).drop("body")
+
+
 def valid_summaries(responses: DataFrame) -> DataFrame:
     return summarized(responses.where(F.col("status") == 200)).where(F.col("valid"))
 
@@ -125,16 +130,18 @@ def rejected_responses(responses: DataFrame, with_body: bool = False) -> DataFra
 def duplicate_deliveries(responses: DataFrame) -> DataFrame:
     """Responses delivered more than once, and whether every copy is identical.
 
-    Copies are compared on every column, the body through its SHA-256 digest so
-    that bodies are not shuffled.
+    Repeated ids are found from the id column alone; only their rows (a small
+    share) are then compared on every column, the body through its SHA-256
+    digest, so bodies are neither shuffled nor hashed for the other rows.
     """
+    repeated = (responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
     others = [c for c in responses.columns if c != "body"]
     fingerprint = F.struct(*others, F.sha2(F.col("body"), 256).alias("body_digest"))
-    return (responses.groupBy("response_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(fingerprint).alias("_variants"))
-        .where(F.col("copies") > 1)
-        .select("response_id", "copies", (F.col("_variants") == 1).alias("identical")))
+    variants = (responses.join(repeated.select("response_id"), "response_id", "left_semi")
+                .groupBy("response_id").agg(F.count_distinct(fingerprint).alias("_variants")))
+    return (repeated.join(variants, "response_id")
+            .select("response_id", "copies", (F.col("_variants") == 1).alias("identical")))
 
 
 def late_arrivals(responses: DataFrame, max_delay_seconds: int = 86400) -> DataFrame:

@@ -203,3 +203,33 @@ SELECT r.series, r.season, r.round, coalesce(p.results_landed, false) AS results
             ELSE 'unfetched' END AS state
 FROM rounds r LEFT JOIN per p USING (series, season, round)"""
 
+
+NEXT_FETCH_PLAN_SQL = f"""WITH {_CHECKED},
+current_docs AS (SELECT *, {_TOTAL} AS total FROM checked WHERE ok
+    QUALIFY row_number() OVER (PARTITION BY kind, series, season, round, page_offset
+                               ORDER BY fetched_at DESC, response_id DESC) = 1),
+landed_docs AS (SELECT * FROM current_docs c
+    WHERE c.kind IN ('season', 'results') OR EXISTS (
+        SELECT 1 FROM checked r WHERE r.ok AND r.kind = 'results' AND r.series = c.series
+          AND r.season = c.season AND r.round = c.round)),
+next_pages AS (
+    SELECT kind, series, season, round, page_offset + 30 AS page_offset,
+           regexp_replace(url, '\\?.*$', '') AS url
+    FROM landed_docs l
+    WHERE total > page_offset + 30 AND NOT EXISTS (
+        SELECT 1 FROM landed_docs o WHERE o.kind = l.kind AND o.series = l.series
+          AND o.season = l.season AND o.round IS NOT DISTINCT FROM l.round
+          AND o.page_offset = l.page_offset + 30)),
+requests AS (({SEASON_REQUESTS_SQL}) UNION ALL ({ROUND_REQUESTS_SQL})),
+everything AS (
+    SELECT kind, series, season, round, 0 AS page_offset, url, 'pending' AS reason, 1 AS rank
+    FROM ({PENDING_REQUESTS_SQL})
+    UNION ALL SELECT kind, series, season, round, page_offset, url, 'next_page', 2 FROM next_pages
+    UNION ALL SELECT kind, series, season, round, 0, url, 'open_season', 3 FROM requests
+              WHERE season = 2024)
+SELECT kind, series, season, round, page_offset,
+       CASE WHEN page_offset > 0 THEN url || '?offset=' || CAST(page_offset AS VARCHAR) ELSE url END AS url,
+       reason
+FROM everything
+QUALIFY row_number() OVER (PARTITION BY kind, series, season, round, page_offset
+                           ORDER BY rank, url) = 1"""

@@ -31,6 +31,7 @@ REQUEST_CASES = [
     ("series_coverage_report", rl.series_coverage_report, sql.SERIES_COVERAGE_REPORT_SQL),
     ("round_requests", rq.round_requests, sql.ROUND_REQUESTS_SQL),
     ("pending_requests", rq.pending_requests, sql.PENDING_REQUESTS_SQL),
+    ("next_fetch_plan", rq.next_fetch_plan, sql.NEXT_FETCH_PLAN_SQL),
 ]
 
 
