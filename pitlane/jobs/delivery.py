@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlane.ingest.fetch import Transport, fetch_once
 from pitlane.plans import requests
-from pitlane.plans.export_tree import relative_paths
+from pitlane.plans.export_tree import read_export_tree
 from pitlane.plans.tables import flat_tables
 from pitlane.schemas import ROUND_TABLES
 from pitlane.session import scratch_dir
@@ -73,8 +73,7 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
         {name: ordered_table(log, name) for name in ROUND_TABLES}, export_root)
     steps.append(("all_season_files", merged.count()))
 
-    written = relative_paths(spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                             .load(export_root), export_root)
+    written = read_export_tree(spark, export_root)
     earlier = read_export_files(spark, root)
     every_file = written.select("path", "length", "content").unionByName(
         earlier.select("path", "length", "content"))

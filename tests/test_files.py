@@ -143,3 +143,14 @@ def test_fetch_retries_then_records(spark):
     got = {r.url: r.status for r in fetch(requests, transport=transport, tasks=1, pause=0.0).collect()}
     assert got == {"http://example.invalid/ok": 200, "http://example.invalid/flaky": 200,
                    "http://example.invalid/gone": 404}
+
+
+def test_export_folder_reads_like_the_table(spark, scratch):
+    tree = os.path.join(scratch, "export")
+    name = "transformed/s1/Results/2006/Round-1/ConstructorStandings/2006-Round-1-ConstructorStandings.csv"
+    os.makedirs(os.path.dirname(os.path.join(tree, name)))
+    with open(os.path.join(tree, name), "w") as out:
+        out.write("Season,Round,Constructor-Position,Constructor,Nation,Points,Wins\n2006,1,1,A,B,3,0\n")
+    files = export_tree.read_export_tree(spark, tree)
+    assert [r.path for r in files.collect()] == [name]
+    assert export_tree.consolidate(files, "ConstructorStandings").count() == 1
