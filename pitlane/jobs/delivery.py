@@ -16,7 +16,7 @@ from pitlane.session import scratch_dir
 from pitlane.sinks import exports
 from pitlane.sinks.exports import ordered_table
 from pitlane.sinks.publish import publish
-from pitlane.sinks.tables import write_partitioned
+from pitlane.sinks.tables import read_partitioned, write_partitioned
 from pitlane.sources.tables import read_championships, read_export_files, read_responses
 
 
@@ -61,7 +61,8 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     tables_root = posixpath.join(work, "tables")
     for name, table in flat_tables(log, share_gate=True).items():
         write_partitioned(table, posixpath.join(tables_root, name))
-        steps.append((f"rows_{name}", spark.read.parquet(posixpath.join(tables_root, name)).count()))
+        stored = read_partitioned(spark, posixpath.join(tables_root, name), table.schema)
+        steps.append((f"rows_{name}", stored.count()))
 
     export_root = posixpath.join(work, "export")
     tree = posixpath.join(export_root, "transformed")

@@ -154,9 +154,9 @@ def truncated_responses(spark: SparkSession, root: str) -> DataFrame:
 def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine invalid responses, bodies included, then report them."""
     quarantine = posixpath.join(scratch_dir(spark, "quarantine"), "rejected_responses")
-    (response_log.rejected_responses(_log(spark, root), with_body=True)
-     .write.mode("overwrite").partitionBy("kind").parquet(quarantine))
-    stored = spark.read.parquet(quarantine)
+    rejected = response_log.rejected_responses(_log(spark, root), with_body=True)
+    rejected.write.mode("overwrite").partitionBy("kind").parquet(quarantine)
+    stored = spark.read.schema(rejected.schema).parquet(quarantine)
     return stored.select("response_id", "kind", "series", "season", "round", "status", "reason")
 
 

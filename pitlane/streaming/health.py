@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+HEALTH_SCHEMA = "window_start timestamp, kind string, responses bigint, ok bigint, failed bigint"
+
+
 def hourly_health(stream: DataFrame) -> DataFrame:
     """Streaming plan: per hour window and kind, distinct responses, ok and failed."""
     windows = (stream.select("response_id", "kind", "status", "fetched_at")

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitlane.plans.tables import QUALIFYING_MIN_SEASON, flat_tables, row_counts
 from pitlane.schemas import FLAT_TABLES
 from pitlane.sinks.tables import PARTITION_COLUMNS, read_partitioned, write_partitioned
+from pitlane.sinks.paths import exists
 from pitlane.sources.responses import parse_body
 
 TOUCHED = ["series", "season"]
@@ -77,16 +78,10 @@ def replace_seasons(rebuilt: DataFrame, table_path: str, touched: list[tuple]) -
         if (series, season) in produced:
             continue
         partition = _partition_path(spark, table_path, series, season)
-        if _exists(spark, partition):
+        if exists(spark, partition):
             empty.write.mode("overwrite").parquet(partition)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
                   min_season: int | None = QUALIFYING_MIN_SEASON,
                   hook: BatchHook | None = None) -> None:
@@ -106,13 +101,6 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
             hook(batch_id, name)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def start_refresh(stream: DataFrame, out_root: str, checkpoint: str,
                   min_season: int | None = QUALIFYING_MIN_SEASON, hook: BatchHook | None = None,
                   available_now: bool = True) -> StreamingQuery:
@@ -133,7 +121,7 @@ def read_tables(spark: SparkSession, out_root: str, schemas: dict) -> dict[str,
     tables = {}
     for name in FLAT_TABLES:
         path = posixpath.join(out_root, name)
-        tables[name] = (read_partitioned(spark, path, schemas[name]) if _exists(spark, path)
+        tables[name] = (read_partitioned(spark, path, schemas[name]) if exists(spark, path)
                         else spark.createDataFrame([], schemas[name]))
     return tables
 
