@@ -274,3 +274,6 @@ SELECT series, season, driver_id, final_round, race_points, standings_points,
        CAST(standings_points - race_points AS DECIMAL(12,2)) AS difference,
        coalesce(standings_points - race_points = 0, false) AS agrees
 FROM both_sides"""
+
+# The counted race entries (one per driver and race) as a CTE list ending in ``entries``.
+RESULT_ENTRIES_CTE = _RESULT_ELEMENTS
