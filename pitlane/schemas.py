@@ -98,10 +98,6 @@ class TableSpec:
     file_table: str | None
     columns: tuple[Column, ...]
 
-    @property
-    def column_names(self) -> list[str]:
-        return ["series"] + [c.name for c in self.columns]
-
     def round_headers(self) -> list[str]:
         return [c.round_header or c.name for c in self.columns]
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlane.schemas import ENVELOPE_SCHEMA, ITEM_ARRAYS, REQUEST_KEY, document_schema
+from pitlane.schemas import ENVELOPE_SCHEMA, REQUEST_KEY, document_schema
 
 ROUND_KEY = ["series", "season", "round"]
 
@@ -34,10 +34,6 @@ def parse_body(body, kind: str | None):
     return F.from_json(body, schema).getField("MRData")
 
 
-def is_valid(status, doc):
-    return (status == 200) & doc.isNotNull()
-
-
 def valid_documents(responses: DataFrame, kind: str | None, full: bool = True) -> DataFrame:
     """Valid responses of one kind (or of every kind when ``kind`` is None).
 
@@ -87,16 +83,3 @@ def landed_documents(responses: DataFrame, kind: str, accepted: DataFrame | None
     if kind in ("season", "results"):
         return docs
     return gate_by_results(docs, responses, accepted)
-
-
-def item_count(doc, kind: str):
-    """Number of innermost list elements in a parsed document (0 when absent)."""
-    outer, inner = ITEM_ARRAYS[kind]
-    outer_col = doc
-    for part in outer.split("."):
-        outer_col = outer_col.getField(part)
-    if inner is None:
-        return F.coalesce(F.size(outer_col), F.lit(0)).cast("int")
-    sizes = F.transform(outer_col, lambda element: F.coalesce(F.size(element.getField(inner)), F.lit(0)))
-    total = F.aggregate(sizes, F.lit(0), lambda acc, x: acc + F.greatest(x, F.lit(0)))
-    return F.coalesce(total, F.lit(0)).cast("int")
