@@ -144,27 +144,42 @@ def duplicate_deliveries(responses: DataFrame) -> DataFrame:
             .select("response_id", "copies", (F.col("_variants") == 1).alias("identical")))
 
 
+def _bucket_join(rows: DataFrame, buckets: DataFrame, key: list[str]) -> DataFrame:
+    """Join per-bucket values onto rows; the request key may hold a null round."""
+    condition = [rows[c].eqNullSafe(buckets[c]) for c in key + ["_bucket"]]
+    extra = [c for c in buckets.columns if c not in key + ["_bucket"]]
+    return rows.join(buckets, condition, "left").select(rows["*"], *[buckets[c] for c in extra])
+
+
 def late_arrivals(responses: DataFrame, max_delay_seconds: int = 86400) -> DataFrame:
     """Responses that reached the table more than a day after they were fetched.
 
     ``superseded`` marks those for which the same request got a status-200
-    answer that was fetched later but landed earlier.  It is the minimum
-    ``landed_at`` over the strictly later fetches of the request, a range
-    window per request, so no pairs of responses are formed.
+    answer that was fetched later but landed earlier, i.e. the earliest landing
+    among the request's strictly later status-200 fetches.  It is found in two
+    phases so a request fetched very often is not sorted in one task: within
+    each (request, hour of fetch) by a range window, and across hours from one
+    summary row per (request, hour).
     """
     rows = (responses.select(*REQUEST_KEY, "response_id", "status", "fetched_at", "landed_at")
-            .dropDuplicates(["response_id"]))
-    fetched_us = F.unix_micros(F.col("fetched_at"))
-    later = (Window.partitionBy(*REQUEST_KEY).orderBy(fetched_us)
-             .rangeBetween(1, Window.unboundedFollowing))
-    first_later_landing = F.min(F.when(F.col("status") == 200, F.col("landed_at"))).over(later)
-    delay_us = F.unix_micros(F.col("landed_at")) - fetched_us
-    flagged = rows.withColumn("delay_us", delay_us).withColumn("_later_landed", first_later_landing)
-    return (flagged.where(F.col("delay_us") > max_delay_seconds * 1_000_000)
-            .select("response_id", "kind", "series", "season", "round", "fetched_at", "landed_at",
-                    F.floor(F.col("delay_us") / 1_000_000).cast("bigint").alias("delay_seconds"),
-                    F.coalesce(F.col("_later_landed") < F.col("landed_at"), F.lit(False))
-                    .alias("superseded")))
+            .dropDuplicates(["response_id"])
+            .withColumns({"_t": F.unix_micros("fetched_at"),
+                          "_bucket": F.date_trunc("hour", "fetched_at"),
+                          "_ok_landing": F.when(F.col("status") == 200, F.col("landed_at"))}))
+    same_hour_later = (Window.partitionBy(*REQUEST_KEY, "_bucket").orderBy("_t")
+                       .rangeBetween(1, Window.unboundedFollowing))
+    rows = rows.withColumn("_later_here", F.min("_ok_landing").over(same_hour_later))
+    hours = rows.groupBy(*REQUEST_KEY, "_bucket").agg(F.min("_ok_landing").alias("_hour_min"))
+    later_hours = Window.partitionBy(*REQUEST_KEY).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    hours = hours.withColumn("_later_hours", F.min("_hour_min").over(later_hours)).drop("_hour_min")
+    late = rows.where(F.unix_micros("landed_at") - F.col("_t") > max_delay_seconds * 1_000_000)
+    flagged = _bucket_join(late, hours, REQUEST_KEY)
+    first_later_landing = F.least("_later_here", "_later_hours")
+    delay_us = F.unix_micros(F.col("landed_at")) - F.col("_t")
+    return flagged.select(
+        "response_id", "kind", "series", "season", "round", "fetched_at", "landed_at",
+        F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"),
+        F.coalesce(first_later_landing < F.col("landed_at"), F.lit(False)).alias("superseded"))
 
 
 def fetch_runs(responses: DataFrame, silence_minutes: int = 30) -> DataFrame:
@@ -203,22 +218,31 @@ def fetch_runs(responses: DataFrame, silence_minutes: int = 30) -> DataFrame:
 def document_changes(responses: DataFrame) -> DataFrame:
     """Valid fetches whose body differs from the request's previous valid fetch.
 
-    Bodies are compared by SHA-256 digest, so only digests travel through the
-    per-request window.
+    Bodies are compared by SHA-256 digest, so only digests travel.  The
+    previous fetch is found in two phases so that a request fetched very often
+    is not ordered in one task: within each (request, hour of fetch) by ``lag``,
+    and for the first fetch of an hour from the last fetch of the request's
+    previous hour that had one (one summary row per request and hour).
     """
     valid = (valid_summaries(responses).dropDuplicates(["response_id"])
-             .select(*REQUEST_KEY, "response_id", "fetched_at", "total_text",
-                     F.sha2(F.col("body"), 256).alias("digest")))
-    history = Window.partitionBy(*REQUEST_KEY).orderBy("fetched_at", "response_id")
-    stepped = valid.withColumns({
-        "previous_response_id": F.lag("response_id").over(history),
-        "_previous_digest": F.lag("digest").over(history),
-        "_previous_total": F.lag("total_text").over(history),
-    })
-    return (stepped.where(F.col("previous_response_id").isNotNull()
-                          & (F.col("digest") != F.col("_previous_digest")))
-            .select(*REQUEST_KEY, "response_id", "fetched_at", "previous_response_id",
-                    F.coalesce(F.col("_previous_total") == "0", F.lit(False)).alias("was_empty")))
+             .select(*REQUEST_KEY, "response_id", "fetched_at",
+                     F.struct(F.col("response_id").alias("id"),
+                              F.sha2(F.col("body"), 256).alias("digest"),
+                              F.col("total_text").alias("total")).alias("_this"),
+                     F.date_trunc("hour", "fetched_at").alias("_bucket")))
+    in_hour = Window.partitionBy(*REQUEST_KEY, "_bucket").orderBy("fetched_at", "response_id")
+    valid = valid.withColumn("_before", F.lag("_this").over(in_hour))
+    hours = (valid.groupBy(*REQUEST_KEY, "_bucket")
+             .agg(F.max_by("_this", F.struct("fetched_at", "response_id")).alias("_last")))
+    by_hour = Window.partitionBy(*REQUEST_KEY).orderBy("_bucket")
+    hours = hours.withColumn("_before_hour", F.lag("_last").over(by_hour)).drop("_last")
+    stepped = _bucket_join(valid, hours, REQUEST_KEY).withColumn(
+        "_previous", F.coalesce("_before", "_before_hour"))
+    return (stepped.where(F.col("_previous").isNotNull()
+                          & (F.col("_this.digest") != F.col("_previous.digest")))
+            .select(*REQUEST_KEY, "response_id", "fetched_at",
+                    F.col("_previous.id").alias("previous_response_id"),
+                    F.coalesce(F.col("_previous.total") == "0", F.lit(False)).alias("was_empty")))
 
 
 def data_freshness(responses: DataFrame) -> DataFrame:

@@ -170,3 +170,36 @@ def test_fetch_runs_cross_midnight(spark):
                        response(3, "season", 2022, None, calendar_body(2022, [1]), fetched=base + 51)])
     got = response_log.fetch_runs(rows).orderBy("run_start").collect()
     assert [(r.responses, r.failed) for r in got] == [(2, 1), (1, 0)]
+
+
+def test_superseded_late_arrivals_across_hours(spark):
+    body = results_body(2020, 1, [result("a", "1")])
+    day = 24 * 60
+    rows = log(spark, [
+        # fetched first, arrives two days later: a later fetch (same hour) arrived before it
+        response(1, "results", 2020, 1, body, fetched=0, landed=2 * day),
+        response(2, "results", 2020, 1, body, fetched=10, landed=20),
+        # another request: the later fetch is hours later and also arrives earlier
+        response(3, "results", 2020, 2, body, fetched=0, landed=3 * day),
+        response(4, "results", 2020, 2, body, fetched=5 * 60, landed=5 * 60 + 1),
+        # a third request: the later fetch arrives after the late one
+        response(5, "results", 2020, 3, body, fetched=0, landed=2 * day),
+        response(6, "results", 2020, 3, body, fetched=90, landed=4 * day),
+    ])
+    got = {r.response_id: r.superseded for r in response_log.late_arrivals(rows).collect()}
+    assert got == {1: True, 3: True, 5: False, 6: False}
+
+
+def test_document_changes_across_hours(spark):
+    full = results_body(2020, 1, [result("a", "1")])
+    other = results_body(2020, 1, [result("b", "1")])
+    empty = results_body(2020, 1, [])
+    rows = log(spark, [
+        response(1, "results", 2020, 1, empty, fetched=0),
+        response(2, "results", 2020, 1, full, fetched=3 * 60),      # later hour: change from empty
+        response(3, "results", 2020, 1, full, fetched=3 * 60 + 5),  # same body: no change
+        response(4, "results", 2020, 1, other, fetched=9 * 60),     # change from full
+    ])
+    got = {r.response_id: (r.previous_response_id, r.was_empty)
+           for r in response_log.document_changes(rows).collect()}
+    assert got == {2: (1, True), 4: (3, False)}
