@@ -70,7 +70,8 @@ def write_grouped_files(lines: DataFrame, root: str, headers: dict[str, str],
         relative = group["path"].iloc[0]
         target = posixpath.join(base, relative)
         ordered = group.sort_values(order, kind="stable")
-        body = headers[group["header_key"].iloc[0]] + line_end
+        header = headers[group["header_key"].iloc[0]]
+        body = header + line_end if header else ""
         body += "".join(line + line_end for line in ordered["line"].tolist())
         filesystem.create_dir(posixpath.dirname(target), recursive=True)
         staging = f"{target}.{uuid.uuid4().hex}.tmp"

@@ -34,26 +34,41 @@ def read_documents(spark: SparkSession, path: str, kind: str, multi_line: bool =
             .select(F.col("MRData").alias("doc"), F.col("_metadata.file_path").alias("file_path")))
 
 
-def read_tree_calendars(spark: SparkSession, root: str, series: str) -> DataFrame:
-    """Calendars ``year/{season}.json`` of one championship, keyed like landed documents."""
-    docs = read_documents(spark, posixpath.join(root, "year", "*.json"), "season")
-    pattern = r"/year/([0-9]+)\.json$"
+def _series_column(series: str | None, pattern: str):
+    return F.lit(series) if series is not None else F.regexp_extract("file_path", pattern, 1)
+
+
+def read_tree_calendars(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:
+    """Calendars ``year/{season}.json``, keyed like landed documents.
+
+    With ``series`` the root is one championship's folder; without it the root
+    holds one folder per championship and the series is taken from the path.
+    """
+    base = root if series is not None else posixpath.join(root, "*")
+    docs = read_documents(spark, posixpath.join(base, "year", "*.json"), "season")
+    pattern = r"/([^/]+)/year/([0-9]+)(-offset([0-9]+))?\.json$"
     return (docs.where(F.col("file_path").rlike(pattern))
-            .select(F.lit("season").alias("kind"), F.lit(series).alias("series"),
-                    F.regexp_extract("file_path", pattern, 1).cast("int").alias("season"),
-                    F.lit(None).cast("int").alias("round"), F.lit(0).alias("page_offset"), "doc"))
+            .select(F.lit("season").alias("kind"), _series_column(series, pattern).alias("series"),
+                    F.regexp_extract("file_path", pattern, 2).cast("int").alias("season"),
+                    F.lit(None).cast("int").alias("round"),
+                    F.coalesce(F.regexp_extract("file_path", pattern, 4).try_cast("int"), F.lit(0))
+                    .alias("page_offset"), "doc"))
 
 
-def read_tree_round_documents(spark: SparkSession, root: str, kind: str, series: str) -> DataFrame:
-    """One kind's round documents of one championship in a single scan of the tree."""
+def read_tree_round_documents(spark: SparkSession, root: str, kind: str,
+                              series: str | None = None) -> DataFrame:
+    """One kind's round documents in a single scan of the tree (see :func:`read_tree_calendars`)."""
     name = TREE_FILE_NAMES[kind]
+    base = root if series is not None else posixpath.join(root, "*")
     docs = (spark.read.schema(document_schema(kind)).option("multiLine", True)
             .option("mode", "FAILFAST").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", f"*-{name}.json").json(posixpath.join(root, "Results"))
+            .option("pathGlobFilter", f"*-{name}*.json").json(posixpath.join(base, "Results"))
             .select(F.col("MRData").alias("doc"), F.col("_metadata.file_path").alias("file_path")))
-    pattern = rf"/Results/([0-9]+)/Round-([0-9]+)/\1-Round\2-{name}\.json$"
+    pattern = (rf"/([^/]+)/Results/([0-9]+)/Round-([0-9]+)/\2-Round\3-{name}"
+               rf"(-offset([0-9]+))?\.json$")
     return (docs.where(F.col("file_path").rlike(pattern))
-            .select(F.lit(kind).alias("kind"), F.lit(series).alias("series"),
-                    F.regexp_extract("file_path", pattern, 1).cast("int").alias("season"),
-                    F.regexp_extract("file_path", pattern, 2).cast("int").alias("round"),
-                    F.lit(0).alias("page_offset"), "doc"))
+            .select(F.lit(kind).alias("kind"), _series_column(series, pattern).alias("series"),
+                    F.regexp_extract("file_path", pattern, 2).cast("int").alias("season"),
+                    F.regexp_extract("file_path", pattern, 3).cast("int").alias("round"),
+                    F.coalesce(F.regexp_extract("file_path", pattern, 5).try_cast("int"), F.lit(0))
+                    .alias("page_offset"), "doc"))

@@ -48,3 +48,20 @@ def test_truncated_tree_document_fails(spark, scratch):
         out.write(body[: len(body) // 2])
     with pytest.raises(Exception):
         read_tree_round_documents(spark, scratch, "results", "tst").collect()
+
+
+def test_landed_documents_round_trip_through_the_tree(spark, data_root, scratch):
+    from pitlane.plans.response_log import landed_summaries
+    from pitlane.plans.tables import race_results, season_calendar
+    from pitlane.sinks.landing import write_document_tree
+    from pitlane.sources.tables import read_responses
+
+    responses = read_responses(spark, os.path.join(data_root, "sf0.01"))
+    written = write_document_tree(landed_summaries(responses), scratch).collect()
+    assert written and all(r.data_rows == 1 for r in written)
+    results = read_tree_round_documents(spark, scratch, "results")
+    assert sorted(map(tuple, flatten(results, RACE_RESULTS).collect())) == \
+        sorted(map(tuple, race_results(responses).collect()))
+    calendars = read_tree_calendars(spark, scratch)
+    assert sorted(map(tuple, flatten(calendars, SEASON_CALENDAR).collect())) == \
+        sorted(map(tuple, season_calendar(responses).collect()))
