@@ -154,3 +154,16 @@ def test_export_folder_reads_like_the_table(spark, scratch):
     files = export_tree.read_export_tree(spark, tree)
     assert [r.path for r in files.collect()] == [name]
     assert export_tree.consolidate(files, "ConstructorStandings").count() == 1
+
+
+def test_calendar_landing_skips_landed_seasons(spark, scratch):
+    from pitlane.plans.response_log import landed_calendars
+    from tests.builders import calendar_body
+
+    path = os.path.join(scratch, "calendars")
+    first = log(spark, [response(1, "season", 2020, None, calendar_body(2020, [1]), fetched=1)])
+    assert land(landed_calendars(first), path, skip_landed=["series", "season"]) == 1
+    later = log(spark, [response(2, "season", 2020, None, calendar_body(2020, [1, 2]), fetched=9),
+                        response(3, "season", 2021, None, calendar_body(2021, [1]), fetched=9)])
+    assert land(landed_calendars(later), path, skip_landed=["series", "season"]) == 1
+    assert sorted(r.response_id for r in landed_listing(spark, path).collect()) == [1, 3]
