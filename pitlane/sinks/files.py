@@ -61,27 +61,44 @@ def write_grouped_files(lines: DataFrame, root: str, headers: dict[str, str],
     """Write one text file per distinct ``path`` below ``root``.
 
     ``lines`` has ``path`` (relative), ``header_key`` (a key of ``headers``),
-    ``line`` and the ``order`` columns giving the order of lines in the file.  Returns
-    ``(path, data_rows)`` per file written; the result is computed by the
-    action that consumes it, so callers should materialise it once.
+    ``line`` and the ``order`` columns giving the order of lines in the file.
+    Rows are hash-partitioned by path and sorted by (path, order), so each
+    task streams through its files one after another and holds only the
+    current file's lines.  Each file is written under a temporary name and
+    moved into place, so a retried task simply rewrites it.  Returns
+    ``(path, data_rows)`` per file; the result is computed by the action that
+    consumes it, so callers should materialise it once.
     """
-    def write_group(group: pd.DataFrame) -> pd.DataFrame:
+    def write_partition(batches):
         filesystem, base = _filesystem(root)
-        relative = group["path"].iloc[0]
-        target = posixpath.join(base, relative)
-        ordered = group.sort_values(order, kind="stable")
-        header = headers[group["header_key"].iloc[0]]
-        body = header + line_end if header else ""
-        body += "".join(line + line_end for line in ordered["line"].tolist())
-        filesystem.create_dir(posixpath.dirname(target), recursive=True)
-        staging = f"{target}.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(staging) as out:
-            out.write(body.encode("utf-8"))
-        filesystem.move(staging, target)
-        return pd.DataFrame({"path": [relative], "data_rows": [len(ordered)]})
+        written_paths, counts = [], []
+        current, header, buffered = None, None, []
+
+        def flush():
+            if current is None:
+                return
+            target = posixpath.join(base, current)
+            body = (header + line_end if header else "") + "".join(x + line_end for x in buffered)
+            filesystem.create_dir(posixpath.dirname(target), recursive=True)
+            staging = f"{target}.{uuid.uuid4().hex}.tmp"
+            with filesystem.open_output_stream(staging) as out:
+                out.write(body.encode("utf-8"))
+            filesystem.move(staging, target)
+            written_paths.append(current)
+            counts.append(len(buffered))
+
+        for batch in batches:
+            for path, key, line in zip(batch["path"], batch["header_key"], batch["line"]):
+                if path != current:
+                    flush()
+                    current, header, buffered = path, headers[key], []
+                buffered.append(line)
+        flush()
+        yield pd.DataFrame({"path": written_paths, "data_rows": counts})
 
     return (lines.select("path", "header_key", "line", *order)
-            .groupBy("path").applyInPandas(write_group, "path string, data_rows bigint"))
+            .repartition("path").sortWithinPartitions("path", *order)
+            .mapInPandas(write_partition, "path string, data_rows bigint"))
 
 
 def _hadoop_path(spark: SparkSession, path: str):
