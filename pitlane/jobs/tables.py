@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.plans import tables
+from pitlane.plans.concurrency import run_together
 from pitlane.schemas import RACE_RESULTS_FASTEST_LAP
 from pitlane.session import scratch_dir
 from pitlane.sinks.tables import read_partitioned, write_partitioned
@@ -62,14 +63,17 @@ def race_sheet(spark: SparkSession, root: str, series: str = "apx", season: int
 def transform_all(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rebuild and store all five flat tables in one run; report rows per table and season.
 
-    Each table replaces its earlier output.  The counts are read back from the
-    stored tables, so the report describes what was written.
+    Each table replaces its earlier output; the five writes run side by side.
+    The counts are read back from the stored tables, so the report describes
+    what was written.
     """
     out_root = out_root or scratch_dir(spark, "flat-tables")
     built = tables.flat_tables(read_responses(spark, root), share_gate=True)
-    stored = {}
-    for name, df in built.items():
-        path = posixpath.join(out_root, name)
-        write_partitioned(df, path)
-        stored[name] = read_partitioned(spark, path, df.schema)
+
+    def writer(name, df):
+        return lambda: write_partitioned(df, posixpath.join(out_root, name))
+
+    run_together({name: writer(name, df) for name, df in built.items()})
+    stored = {name: read_partitioned(spark, posixpath.join(out_root, name), df.schema)
+              for name, df in built.items()}
     return tables.row_counts(stored)

@@ -6,8 +6,8 @@ Each micro-batch:
    batch id and partitioned by (series, season).  Rewriting the same batch after
    a failure replaces that folder, so no response is stored twice;
 2. finds the (series, season) pairs the batch touched;
-3. rebuilds the five tables for exactly those seasons from *all* stored
-   responses of those seasons (the store is pruned to them by partition), so a
+3. rebuilds the five tables (side by side) for exactly those seasons from *all*
+   stored responses of those seasons (the store is pruned to them by partition), so a
    late-arriving older answer never wins over a newer one and an empty newer
    answer does replace a full one;
 4. replaces only those seasons' partitions in each table, and empties the
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitlane.plans.concurrency import run_together
 from pitlane.plans.tables import QUALIFYING_MIN_SEASON, flat_tables, row_counts
 from pitlane.schemas import FLAT_TABLES
 from pitlane.sinks.tables import PARTITION_COLUMNS, read_partitioned, write_partitioned
@@ -95,10 +96,15 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
         return
     touched_df = spark.createDataFrame(touched, "series string, season int")
     responses = read_store(spark, store, batch.schema).join(touched_df, TOUCHED, "left_semi")
-    for name, rebuilt in flat_tables(responses, min_season, share_gate=True).items():
-        replace_seasons(rebuilt, posixpath.join(out_root, name), touched)
-        if hook:
-            hook(batch_id, name)
+    def rebuild(name: str, rebuilt: DataFrame):
+        def step() -> None:
+            replace_seasons(rebuilt, posixpath.join(out_root, name), touched)
+            if hook:
+                hook(batch_id, name)
+        return step
+
+    tables = flat_tables(responses, min_season, share_gate=True)
+    run_together({name: rebuild(name, rebuilt) for name, rebuilt in tables.items()})
 
 
 def start_refresh(stream: DataFrame, out_root: str, checkpoint: str,
