@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlane.ingest.fetch import Transport, fetch_once
 from pitlane.plans import requests
+from pitlane.plans.concurrency import run_together
 from pitlane.plans.export_tree import read_export_tree
 from pitlane.plans.tables import flat_tables
 from pitlane.schemas import ROUND_TABLES
@@ -59,10 +60,16 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     steps = [("requests_sent", fetched.count()),
              ("responses_ok", fetched.where(F.col("status") == 200).count())]
     tables_root = posixpath.join(work, "tables")
-    for name, table in flat_tables(log, share_gate=True).items():
-        write_partitioned(table, posixpath.join(tables_root, name))
-        stored = read_partitioned(spark, posixpath.join(tables_root, name), table.schema)
-        steps.append((f"rows_{name}", stored.count()))
+    built = flat_tables(log, share_gate=True)
+
+    def rebuild(name, table):
+        def step() -> int:
+            write_partitioned(table, posixpath.join(tables_root, name))
+            return read_partitioned(spark, posixpath.join(tables_root, name), table.schema).count()
+        return step
+
+    counts = run_together({name: rebuild(name, table) for name, table in built.items()})
+    steps += [(f"rows_{name}", counts[name]) for name in built]
 
     export_root = posixpath.join(work, "export")
     tree = posixpath.join(export_root, "transformed")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.columns import plain_decimal_text
 from pitlane.operators.flatten import flatten
+from pitlane.plans.concurrency import run_together
 from pitlane.plans.tables import QUALIFYING_MIN_SEASON, mask_sessions, qualifying_documents
 from pitlane.schemas import ROUND_TABLES, SEASON_CALENDAR, TableSpec
 from pitlane.sinks.files import csv_header, csv_line, write_grouped_files, write_single_csv
@@ -116,13 +117,18 @@ def write_all_season_file(table: DataFrame, spec: TableSpec, target: str,
 def consolidated_csv_export(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Export the four round tables as four all-season CSV files; one row per file.
 
-    ``tables`` maps the file table name (``RaceResults`` ...) to its rows.
+    ``tables`` maps the file table name (``RaceResults`` ...) to its rows.  The
+    four files are written side by side, each by one task.
     """
     spark = next(iter(tables.values())).sparkSession
-    reports = []
-    for table_file, spec in ROUND_TABLES.items():
-        target = posixpath.join(root, f"{table_file}.csv")
-        write_all_season_file(tables[table_file], spec, target)
-        lines = spark.read.text(target).where(F.length("value") > 0).count()
-        reports.append((f"{table_file}.csv", ",".join(merged_header(spec)), max(lines - 1, 0)))
-    return spark.createDataFrame(reports, "file_name string, header string, data_rows bigint")
+
+    def export(table_file: str, spec: TableSpec):
+        def step() -> tuple:
+            target = posixpath.join(root, f"{table_file}.csv")
+            write_all_season_file(tables[table_file], spec, target)
+            lines = spark.read.text(target).where(F.length("value") > 0).count()
+            return (f"{table_file}.csv", ",".join(merged_header(spec)), max(lines - 1, 0))
+        return step
+
+    done = run_together({name: export(name, spec) for name, spec in ROUND_TABLES.items()})
+    return spark.createDataFrame(list(done.values()), "file_name string, header string, data_rows bigint")
