@@ -68,18 +68,26 @@ def qualifying_race_join(responses: DataFrame) -> DataFrame:
 def teammate_qualifying_head_to_head(responses: DataFrame) -> DataFrame:
     """How often each driver out-qualified each teammate, per season and team.
 
-    Teammates are the drivers qualifying for the same team in the same round, a
-    handful per team, so the equi-join on (race, team) pairs only those few.
+    Each driver's season with a team is first reduced to one row holding a map
+    of round to qualifying position (at most one entry per round).  Drivers
+    are then paired once per (series, season, team), so the join emits exactly
+    the driver-teammate pairs of the result rather than pairs per round; shared
+    rounds and wins are counted on the maps.
     """
+    team_season = ["series", "season", "constructor"]
     entries = (qualifying_entries(responses).where(F.col("position").isNotNull())
-               .select(*RACE, "constructor", "driver_id", "position"))
-    mates = entries.select(*RACE, "constructor", F.col("driver_id").alias("teammate_id"),
-                           F.col("position").alias("teammate_position"))
-    pairs = entries.join(mates, RACE + ["constructor"], "inner").where(
-        F.col("driver_id") != F.col("teammate_id"))
-    return (pairs.groupBy("series", "season", "constructor", "driver_id", "teammate_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("position") < F.col("teammate_position")).alias("ahead")))
+               .where(F.col("round").isNotNull())
+               .groupBy(*team_season, "driver_id")
+               .agg(F.map_from_entries(F.collect_list(F.struct("round", "position"))).alias("rounds")))
+    mates = entries.select(*team_season, F.col("driver_id").alias("teammate_id"),
+                           F.col("rounds").alias("mate_rounds"))
+    pairs = entries.join(mates, team_season, "inner").where(F.col("driver_id") != F.col("teammate_id"))
+    shared = F.array_intersect(F.map_keys("rounds"), F.map_keys("mate_rounds"))
+    ahead = F.filter(shared, lambda r: F.col("rounds")[r] < F.col("mate_rounds")[r])
+    counted = pairs.select(*team_season, "driver_id", "teammate_id",
+                           F.size(shared).cast("bigint").alias("sessions"),
+                           F.size(ahead).cast("bigint").alias("ahead"))
+    return counted.where(F.col("sessions") > 0)
 
 
 def pole_to_win_rate(responses: DataFrame) -> DataFrame:
@@ -211,8 +219,8 @@ def driver_name_lookup(responses: DataFrame, query: str) -> DataFrame:
 
 def invalid_positions(responses: DataFrame) -> DataFrame:
     """Result and qualifying entries whose position is absent or not a whole number."""
-    def positions(kind: str, inner_kind_docs: DataFrame) -> DataFrame:
-        rows = unnest(inner_kind_docs, kind, ["series"])
+    def positions(kind: str, docs: DataFrame) -> DataFrame:
+        rows = unnest(docs, kind, ["series"])
         return rows.select(
             F.lit(kind).alias("kind"), "series",
             field("table", "season").try_cast("int").alias("season"),
