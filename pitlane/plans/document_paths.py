@@ -23,9 +23,11 @@ MAX_DEPTH = 12
 def document_paths(responses: DataFrame) -> DataFrame:
     """Per kind and leaf path: the number of landed documents that carry it.
 
-    Every step explodes the objects and arrays of the previous one and passes
-    leaves through unchanged, so the walk is one pipeline over parsed bodies.
-    An empty object or array is reported as a leaf at its own path.
+    Every step explodes the objects and arrays of the previous one;
+    ``variant_explode_outer`` yields a single empty row for a scalar (and for an
+    empty object or array), which passes that value through unchanged, so the
+    walk is one pipeline over parsed bodies.  An empty object or array is
+    reported as a leaf at its own path.
     """
     spark = responses.sparkSession
     level = landed_summaries(responses).select(
@@ -33,13 +35,12 @@ def document_paths(responses: DataFrame) -> DataFrame:
     for _ in range(MAX_DEPTH):
         view = f"document_level_{uuid.uuid4().hex}"
         level.createOrReplaceTempView(view)
-        nested = f"substr(schema_of_variant({view}.v), 1, 6) IN ('OBJECT', 'ARRAY<')"
         level = spark.sql(
             f"SELECT kind, response_id, "
             f"CASE WHEN e.pos IS NULL THEN path "
             f"WHEN e.key IS NULL THEN concat(path, '[]') "
             f"ELSE concat(path, CASE WHEN path = '' THEN '' ELSE '.' END, e.key) END AS path, "
-            f"CASE WHEN e.pos IS NOT NULL THEN e.value WHEN {nested} THEN NULL ELSE {view}.v END AS v "
-            f"FROM {view}, LATERAL variant_explode_outer(CASE WHEN {nested} THEN {view}.v END) AS e")
+            f"CASE WHEN e.pos IS NULL THEN {view}.v ELSE e.value END AS v "
+            f"FROM {view}, LATERAL variant_explode_outer({view}.v) AS e")
     per_document = level.select("kind", "response_id", "path").distinct()
     return per_document.groupBy("kind", "path").agg(F.count(F.lit(1)).alias("documents"))
