@@ -179,3 +179,27 @@ def test_approximate_quantiles_within_rank_bounds(spark, tables_dir):
         for estimate, q in ((row.median_q1_ms, 0.5), (row.p90_q1_ms, 0.9)):
             ranks = [i + 1 for i, t in enumerate(times) if t == estimate]
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1), (key, q)
+
+
+def _leaf_paths(value, path=""):
+    if isinstance(value, dict) and value:
+        for key, child in value.items():
+            yield from _leaf_paths(child, f"{path}.{key}" if path else key)
+    elif isinstance(value, list) and value:
+        for child in value:
+            yield from _leaf_paths(child, f"{path}[]")
+    else:
+        yield path
+
+
+def test_document_paths_match_plain_python(spark, tables_dir):
+    from pitlane.plans.document_paths import document_paths
+
+    con = duck(tables_dir)
+    rows = con.execute(f"WITH {LANDED_DOCUMENTS_CTE} SELECT kind, body FROM landed").fetchall()
+    expected = Counter()
+    for kind, body in rows:
+        for path in set(_leaf_paths(json.loads(body))):
+            expected[(kind, path)] += 1
+    got = {(r.kind, r.path): r.documents for r in document_paths(read_responses(spark, tables_dir)).collect()}
+    assert got == dict(expected)
