@@ -55,6 +55,10 @@ def fastest_lap_leaders(spark: SparkSession, root: str) -> DataFrame:
     return race_reports.fastest_lap_leaders(_log(spark, root))
 
 
+def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    return race_reports.circuit_lap_records(_log(spark, root))
+
+
 def qualifying_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
     return race_reports.qualifying_gap_to_pole(_log(spark, root))
 
@@ -176,6 +180,10 @@ def document_changes(spark: SparkSession, root: str) -> DataFrame:
     return response_log.document_changes(_log(spark, root))
 
 
+def fetch_latency_by_host(spark: SparkSession, root: str) -> DataFrame:
+    return response_log.fetch_latency_by_host(_log(spark, root))
+
+
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
     return response_log.data_freshness(_log(spark, root))
 

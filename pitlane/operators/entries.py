@@ -19,6 +19,7 @@ from pitlane.sources.responses import landed_documents
 
 ENTRY_KEY = ["series", "season", "round", "driver_id"]
 _DRIVER_ID = {"driver_id": ("item", "Driver.driverId")}
+_RESULT_EXTRA = {**_DRIVER_ID, "circuit_name": ("outer", "Circuit.circuitName")}
 
 
 def first_per_driver(rows: DataFrame) -> DataFrame:
@@ -31,9 +32,9 @@ def first_per_driver(rows: DataFrame) -> DataFrame:
 
 
 def result_elements(responses: DataFrame) -> DataFrame:
-    """Every results element with race-result columns, fastest lap and ``driver_id``."""
+    """Every results element with race-result columns, fastest lap, ``driver_id`` and circuit."""
     return flatten(landed_documents(responses, "results"), RACE_RESULTS_FASTEST_LAP,
-                   extra=_DRIVER_ID, keep=["page_offset"], order_columns=True)
+                   extra=_RESULT_EXTRA, keep=["page_offset"], order_columns=True)
 
 
 def result_entries(responses: DataFrame) -> DataFrame:

@@ -126,6 +126,21 @@ def fastest_lap_leaders(responses: DataFrame) -> DataFrame:
     return best.select(*RACE, "best.driver_id", "best.fastest_lap", "best.lap_ms")
 
 
+def circuit_lap_records(responses: DataFrame) -> DataFrame:
+    """The quickest race lap ever reported at each circuit (name trimmed) of a championship.
+
+    Ties go to the earlier season and round, then the smaller driver id.
+    """
+    laps = (result_entries(responses)
+            .withColumns({"lap_ms": lap_ms(F.col("fastest_lap")),
+                          "circuit_name": F.trim("circuit_name")})
+            .where(F.col("lap_ms").isNotNull()))
+    best = laps.groupBy("series", "circuit_name").agg(
+        F.min(F.struct("lap_ms", "season", "round", "driver_id", "fastest_lap")).alias("best"))
+    return best.select("series", "circuit_name", "best.season", "best.round", "best.driver_id",
+                       "best.fastest_lap", "best.lap_ms")
+
+
 def qualifying_gap_to_pole(responses: DataFrame) -> DataFrame:
     """Each qualifier's best session time and its gap to the fastest of the round."""
     entries = qualifying_entries(responses).withColumn(

@@ -38,6 +38,7 @@ result_elements AS (
            {text_sql('item', 'status')} AS status,
            {text_sql('item', 'FastestLap.Time.time')} AS fastest_lap,
            {text_sql('item', 'Constructor.name')} AS constructor,
+           {text_sql('race', 'Circuit.circuitName')} AS circuit_name,
            page_offset, ri, ei
     FROM result_items
 ),
@@ -277,3 +278,10 @@ FROM both_sides"""
 
 # The counted race entries (one per driver and race) as a CTE list ending in ``entries``.
 RESULT_ENTRIES_CTE = _RESULT_ELEMENTS
+
+CIRCUIT_LAP_RECORDS_SQL = f"""WITH {_RESULT_ELEMENTS},
+laps AS (SELECT *, trim(circuit_name) AS circuit, {_lap_ms('fastest_lap')} AS lap_ms FROM entries)
+SELECT series, circuit AS circuit_name, season, round, driver_id, fastest_lap, lap_ms
+FROM laps WHERE lap_ms IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY series, circuit
+                           ORDER BY lap_ms, season, round, driver_id NULLS FIRST) = 1"""

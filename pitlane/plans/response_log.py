@@ -245,6 +245,28 @@ def document_changes(responses: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_previous.total") == "0", F.lit(False)).alias("was_empty")))
 
 
+def fetch_latency_by_host(responses: DataFrame) -> DataFrame:
+    """Per service host and week of fetching: responses, failures and arrival delay.
+
+    Helps tune fetch concurrency per host: a host that fails often or whose
+    answers reach the table late needs gentler fetching.  Weeks start on Monday
+    (UTC); delays are whole seconds between fetch and arrival.
+    """
+    rows = (responses.select("response_id", "url", "status", "fetched_at", "landed_at")
+            .dropDuplicates(["response_id"])
+            .withColumns({"host": F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1),
+                          "week_start": F.date_trunc("week", "fetched_at"),
+                          "_delay": F.floor((F.unix_micros("landed_at") - F.unix_micros("fetched_at"))
+                                            / 1_000_000).cast("bigint")}))
+    return rows.groupBy("host", "week_start").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.coalesce(F.col("status") != 200, F.lit(True))).alias("failed"),
+        (F.count_if(F.coalesce(F.col("status") != 200, F.lit(True))) / F.count(F.lit(1)))
+        .cast("double").alias("failure_rate"),
+        F.avg("_delay").cast("double").alias("mean_delay_seconds"),
+        F.max("_delay").alias("max_delay_seconds"))
+
+
 def data_freshness(responses: DataFrame) -> DataFrame:
     """Per championship and kind: last valid arrival, and the latest season and round covered."""
     valid = valid_summaries(responses)

@@ -233,3 +233,14 @@ SELECT kind, series, season, round, page_offset,
 FROM everything
 QUALIFY row_number() OVER (PARTITION BY kind, series, season, round, page_offset
                            ORDER BY rank, url) = 1"""
+
+FETCH_LATENCY_BY_HOST_SQL = """
+WITH r AS (SELECT DISTINCT response_id, url, status, fetched_at, landed_at FROM api_responses)
+SELECT regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)', 1) AS host,
+       date_trunc('week', fetched_at) AS week_start,
+       count(*) AS responses,
+       count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failed,
+       CAST(count(*) FILTER (WHERE status IS NULL OR status <> 200) AS DOUBLE) / count(*) AS failure_rate,
+       avg(CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT)) AS mean_delay_seconds,
+       max(CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT)) AS max_delay_seconds
+FROM r GROUP BY ALL"""

@@ -39,6 +39,7 @@ CASES = [
     ("driver_standings_movement", sr.driver_standings_movement, sql.DRIVER_STANDINGS_MOVEMENT_SQL),
     ("standings_points_drops", sr.standings_points_drops, sql.STANDINGS_POINTS_DROPS_SQL),
     ("points_reconciliation", sr.points_reconciliation, sql.POINTS_RECONCILIATION_SQL),
+    ("circuit_lap_records", rr.circuit_lap_records, sql.CIRCUIT_LAP_RECORDS_SQL),
 ]
 
 

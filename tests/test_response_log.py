@@ -23,6 +23,7 @@ LOG_CASES = [
     ("data_freshness", rl.data_freshness, sql.DATA_FRESHNESS_SQL),
     ("stitch_pages", rl.stitch_pages, sql.STITCH_PAGES_SQL),
     ("calendar_round_gaps", rl.calendar_round_gaps, sql.CALENDAR_ROUND_GAPS_SQL),
+    ("fetch_latency_by_host", rl.fetch_latency_by_host, sql.FETCH_LATENCY_BY_HOST_SQL),
     ("ingest_season_calendars", rq.ingest_season_calendars, sql.INGEST_SEASON_CALENDARS_SQL),
     ("ingest_round_documents", rq.ingest_round_documents, sql.INGEST_ROUND_DOCUMENTS_SQL),
 ]
