@@ -39,6 +39,10 @@ def teammate_qualifying_head_to_head(spark: SparkSession, root: str) -> DataFram
     return race_reports.teammate_qualifying_head_to_head(_log(spark, root))
 
 
+def driver_head_to_head_races(spark: SparkSession, root: str) -> DataFrame:
+    return race_reports.driver_head_to_head_races(_log(spark, root))
+
+
 def pole_to_win_rate(spark: SparkSession, root: str) -> DataFrame:
     return race_reports.pole_to_win_rate(_log(spark, root))
 

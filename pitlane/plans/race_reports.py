@@ -65,23 +65,22 @@ def qualifying_race_join(responses: DataFrame) -> DataFrame:
         *RACE, "driver_id", "qualifying_position", "grid", "race_position")
 
 
-def teammate_qualifying_head_to_head(responses: DataFrame) -> DataFrame:
-    """How often each driver out-qualified each teammate, per season and team.
+def _head_to_head(entries: DataFrame) -> DataFrame:
+    """Ordered teammate pairs per (series, season, team): shared rounds and rounds ahead.
 
     Each driver's season with a team is first reduced to one row holding a map
-    of round to qualifying position (at most one entry per round).  Drivers
-    are then paired once per (series, season, team), so the join emits exactly
-    the driver-teammate pairs of the result rather than pairs per round; shared
-    rounds and wins are counted on the maps.
+    of round to position (entries are one per driver and round).  Drivers are
+    then paired once per (series, season, team), so the join emits exactly the
+    driver-teammate pairs of the result rather than pairs per round; shared
+    rounds and rounds ahead are counted on the maps.
     """
     team_season = ["series", "season", "constructor"]
-    entries = (qualifying_entries(responses).where(F.col("position").isNotNull())
-               .where(F.col("round").isNotNull())
+    seasons = (entries.where(F.col("position").isNotNull() & F.col("round").isNotNull())
                .groupBy(*team_season, "driver_id")
                .agg(F.map_from_entries(F.collect_list(F.struct("round", "position"))).alias("rounds")))
-    mates = entries.select(*team_season, F.col("driver_id").alias("teammate_id"),
+    mates = seasons.select(*team_season, F.col("driver_id").alias("teammate_id"),
                            F.col("rounds").alias("mate_rounds"))
-    pairs = entries.join(mates, team_season, "inner").where(F.col("driver_id") != F.col("teammate_id"))
+    pairs = seasons.join(mates, team_season, "inner").where(F.col("driver_id") != F.col("teammate_id"))
     shared = F.array_intersect(F.map_keys("rounds"), F.map_keys("mate_rounds"))
     ahead = F.filter(shared, lambda r: F.col("rounds")[r] < F.col("mate_rounds")[r])
     counted = pairs.select(*team_season, "driver_id", "teammate_id",
@@ -90,6 +89,22 @@ def teammate_qualifying_head_to_head(responses: DataFrame) -> DataFrame:
     return counted.where(F.col("sessions") > 0)
 
 
+def teammate_qualifying_head_to_head(responses: DataFrame) -> DataFrame:
+    """How often each driver out-qualified each teammate, per season and team."""
+    return _head_to_head(qualifying_entries(responses))
+
+
+def driver_head_to_head_races(responses: DataFrame) -> DataFrame:
+    """How often each driver finished ahead of each teammate, per season and team.
+
+    Races count when both drivers of the pair have a classified (numeric)
+    position in them for that team; ``races`` is their number, ``ahead`` those
+    where the driver finished in front.
+    """
+    pairs = _head_to_head(result_entries(responses))
+    return pairs.withColumnRenamed("sessions", "races")
+
+
 def pole_to_win_rate(responses: DataFrame) -> DataFrame:
     """Share of each season's races won from pole position."""
     winners = result_entries(responses).where(F.col("position") == 1)

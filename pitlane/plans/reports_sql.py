@@ -285,3 +285,11 @@ SELECT series, circuit AS circuit_name, season, round, driver_id, fastest_lap, l
 FROM laps WHERE lap_ms IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY series, circuit
                            ORDER BY lap_ms, season, round, driver_id NULLS FIRST) = 1"""
+
+DRIVER_HEAD_TO_HEAD_RACES_SQL = f"""WITH {_RESULT_ELEMENTS},
+q AS (SELECT * FROM entries WHERE position IS NOT NULL)
+SELECT a.series, a.season, a.constructor, a.driver_id, b.driver_id AS teammate_id,
+       count(*) AS races, count(*) FILTER (WHERE a.position < b.position) AS ahead
+FROM q a JOIN q b ON a.series = b.series AND a.season = b.season AND a.round = b.round
+  AND a.constructor = b.constructor AND a.driver_id <> b.driver_id
+GROUP BY ALL"""
