@@ -58,10 +58,10 @@ def _body(rng, season, round_):
     return text[: len(text) // 2] if rng.random() < 0.08 else text
 
 
-def _responses(rng, count=300):
+def _responses(rng, count=500):
     rows = []
     for rid in range(1, count + 1):
-        season, round_ = 2020, rng.randint(1, 6)
+        season, round_ = 2020, rng.randint(1, 60)
         status = rng.choice([200, 200, 200, 200, 500, None])
         body = _body(rng, season, round_) if status == 200 else None
         rows.append((rid, "results", "s", season, round_, rng.choice([0, 0, 30]),
