@@ -73,7 +73,7 @@ def replace_seasons(rebuilt: DataFrame, table_path: str, touched: list[tuple]) -
     seen = Observation(f"seasons_{uuid.uuid4().hex}")
     observed = rebuilt.observe(seen, F.collect_set(F.struct(*TOUCHED)).alias("seasons"))
     write_partitioned(observed, table_path, replace="touched")
-    produced = {(row["series"], row["season"]) for row in seen.get.get("seasons", [])}
+    produced = _observed_seasons(seen, rebuilt)
     empty = spark.createDataFrame([], rebuilt.drop(*PARTITION_COLUMNS).schema)
     for series, season in touched:
         if (series, season) in produced:
@@ -83,6 +83,21 @@ def replace_seasons(rebuilt: DataFrame, table_path: str, touched: list[tuple]) -
             empty.write.mode("overwrite").parquet(partition)
 
 
+def _observed_seasons(seen: Observation, rebuilt: DataFrame) -> set[tuple]:
+    """Seasons the write received rows for.
+
+    When adaptive execution finds a stage empty it drops the rest of the plan,
+    observation included, and no metrics arrive; that only happens for an
+    empty result, which is confirmed before answering "none".
+    """
+    try:
+        return {(row["series"], row["season"]) for row in seen.get.get("seasons", [])}
+    except Exception:
+        if not rebuilt.isEmpty():
+            raise
+        return set()
+
+
 def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
                   min_season: int | None = QUALIFYING_MIN_SEASON,
                   hook: BatchHook | None = None) -> None:

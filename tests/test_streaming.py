@@ -87,3 +87,23 @@ def test_hourly_health_counts_every_response(spark, arrivals, scratch):
     hourly = spark.read.parquet(out)
     assert hourly.agg(F.sum("responses")).first()[0] == responses.select("response_id").distinct().count()
     assert hourly.where(F.col("responses") != F.col("ok") + F.col("failed")).count() == 0
+
+
+def test_refresh_clears_a_season_whose_rows_vanished(spark, scratch):
+    from tests.builders import log, response, result, results_body
+
+    folder = os.path.join(scratch, "log")
+    full = results_body(2020, 1, [result("a", "1"), result("b", "2")])
+    other = results_body(2021, 1, [result("c", "1")])
+    empty = results_body(2020, 1, [])
+    first = log(spark, [response(1, "results", 2020, 1, full, fetched=0),
+                        response(2, "results", 2021, 1, other, fetched=0)])
+    second = log(spark, [response(3, "results", 2020, 1, empty, fetched=60, landed=61)])
+    first.coalesce(1).write.parquet(os.path.join(folder, "slice=01"))
+    second.coalesce(1).write.parquet(os.path.join(folder, "slice=02"))
+    out, checkpoint = os.path.join(scratch, "tables"), os.path.join(scratch, "checkpoint")
+    start_refresh(_stream(spark, folder, first.schema), out, checkpoint).awaitTermination()
+    schemas = {name: df.schema for name, df in flat_tables(first).items()}
+    refreshed = read_tables(spark, out, schemas)["race_results"]
+    assert sorted((r.season, r.driver_code or r.given_name) for r in refreshed.collect()) == [(2021, "C")]
+    assert os.path.isdir(os.path.join(out, "race_results", "series=tst", "season=2021"))
