@@ -86,8 +86,17 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, key: list[str]) -> DataFr
 
 def pending_requests(responses: DataFrame, championships: DataFrame, first: int = 2000,
                      last: int = 2024) -> DataFrame:
-    """Season and round requests whose document has not landed yet."""
-    return _pending(log_summary(responses), championships, first, last)
+    """Season and round requests whose document has not landed yet.
+
+    The log is parsed once into a narrow summary, checkpointed to the shared
+    folder, from which both the round requests and the landed first pages come.
+    """
+    return _pending(_checkpointed_summary(responses), championships, first, last)
+
+
+def _checkpointed_summary(responses: DataFrame) -> DataFrame:
+    shared_root(responses.sparkSession)
+    return log_summary(responses).checkpoint(eager=True)
 
 
 def _pending(summary: DataFrame, championships: DataFrame, first: int, last: int) -> DataFrame:
@@ -120,8 +129,7 @@ def next_fetch_plan(responses: DataFrame, championships: DataFrame, open_season:
     narrow summary (no bodies), checkpointed to the shared folder, and every
     part of the plan is derived from it.
     """
-    shared_root(responses.sparkSession)
-    summary = log_summary(responses).checkpoint(eager=True)
+    summary = _checkpointed_summary(responses)
     requests = season_requests(championships, first, last).unionByName(
         _round_requests(summary, championships))
     pending = (_pending(summary, championships, first, last)
