@@ -11,6 +11,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitlane.ingest.fetch import fetch
 from pitlane.plans import export_tree
@@ -167,3 +168,27 @@ def test_calendar_landing_skips_landed_seasons(spark, scratch):
                         response(3, "season", 2021, None, calendar_body(2021, [1]), fetched=9)])
     assert land(landed_calendars(later), path, skip_landed=["series", "season"]) == 1
     assert sorted(r.response_id for r in landed_listing(spark, path).collect()) == [1, 3]
+
+
+def test_calendar_files_named_ordered_and_replaced(spark, scratch):
+    from pitlane.sinks.exports import named_csv_export, write_sorted_calendars
+    from tests.builders import calendar_body
+
+    rows = log(spark, [response(1, "season", 2020, None, calendar_body(2020, [10, 2, 1])),
+                       response(2, "season", 2019, None, calendar_body(2019, [1]))])
+    for _ in range(2):
+        written = named_csv_export(rows, scratch).collect()
+    assert [(r.series, r.path, r.data_rows) for r in written] == [("tst", "tst/Year-Summary/yearSummary.csv", 4)]
+    folder = os.path.join(scratch, "tst", "Year-Summary")
+    assert os.listdir(folder) == ["yearSummary.csv"]
+    lines = open(os.path.join(folder, "yearSummary.csv"), encoding="utf-8").read().split("\n")
+    assert lines[0] == "Season,roundNumber,raceName,circuitName,Country,City,Date"
+    assert [line.split(",")[:2] for line in lines[1:5]] == [["2019", "1"], ["2020", "1"], ["2020", "2"], ["2020", "10"]]
+
+    tree = export_tree.read_export_tree(spark, scratch)
+    typed = export_tree.sorted_calendar(
+        tree.withColumn("path", F.concat(F.lit("transformed/"), F.col("path"))))
+    out = os.path.join(scratch, "sorted")
+    write_sorted_calendars(typed, out).collect()
+    sorted_lines = open(os.path.join(out, "tst", "Year-Summary", "reformattedYearSummary.csv")).read().split("\n")
+    assert [line.split(",")[1] for line in sorted_lines[1:5]] == ["1", "1", "2", "10"]
