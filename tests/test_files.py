@@ -192,3 +192,17 @@ def test_calendar_files_named_ordered_and_replaced(spark, scratch):
     write_sorted_calendars(typed, out).collect()
     sorted_lines = open(os.path.join(out, "tst", "Year-Summary", "reformattedYearSummary.csv")).read().split("\n")
     assert [line.split(",")[1] for line in sorted_lines[1:5]] == ["1", "1", "2", "10"]
+
+
+def test_consolidation_job_writes_one_complete_file(spark, data_root, scratch):
+    from pitlane.jobs.exports import consolidate_constructor_standings, consolidate_qualifying_results
+
+    rows = consolidate_constructor_standings(spark, os.path.join(data_root, "sf0.01"), out=scratch)
+    text = open(os.path.join(scratch, "ConstructorStandings.csv"), "rb").read().decode("utf-8")
+    header, *lines = list(csv.reader(io.StringIO(text, newline="")))
+    assert header == ["Series", "Season", "Round", "Constructor-Position", "Constrcutor", "Nation",
+                      "Points", "Wins"]
+    assert len(lines) == rows.count()
+    assert any('"' in line[4] for line in lines)
+    consolidate_qualifying_results(spark, os.path.join(data_root, "sf0.001"), out=scratch)
+    assert os.path.exists(os.path.join(scratch, "QualiResults.csv"))
