@@ -167,7 +167,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
                         lambda i: F.xxhash64(i, F.substring("sketch", i * width + 1, F.lit(width))))
     members = nodes.select("node", F.explode(bands).alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stored(members.join(shared, "band"), "bands")
+    members = stored(members.join(stored(shared, "shared-bands"), "band"), "bands")
     candidates = members.select(F.col("node").alias("id")).distinct()
     first_texts = texts.join(candidates, "id", "left_semi")
     sets = stored(map_batches(first_texts, _set_rows(shingle), "id long, shingles binary").where("length(shingles) > 0"),
@@ -196,7 +196,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
                 break
         if turn < CENTRE_ROUNDS:
             rank = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), "node")
-            centre = open_members.groupBy("band").agg(F.min_by(F.struct("node", "label"), rank).alias("centre"))
+            centre = stored(open_members.groupBy("band").agg(F.min_by(F.struct("node", "label"), rank).alias("centre")),
+                            "centres")
             pairs = open_members.join(centre, "band").where("label <> centre.label").select(
                 F.col("centre.node").alias("one"), F.col("node").alias("other"))
         else:

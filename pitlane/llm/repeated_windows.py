@@ -144,7 +144,8 @@ def repeated_windows(texts: DataFrame, tokenise: Tokens, window: int, gram: int)
     runs = map_batches(texts, _run_rows(tokenise, window, gram),
                        "gram long, context long, id long, place long, n int")
     runs = stored(runs.join(stored(repeated, "grams"), "gram"), "runs")
-    contexts = runs.groupBy("gram", "context").agg(F.min("id").alias("owner"))
+    # stored, so that a very common passage can be split over tasks when it is joined
+    contexts = stored(runs.groupBy("gram", "context").agg(F.min("id").alias("owner")), "contexts")
     varied = contexts.groupBy("gram").agg(F.count("*").alias("contexts")).where("contexts > 1").select("gram", F.lit(True).alias("varied"))
     judged = stored(runs.join(contexts, ["gram", "context"]).join(varied, "gram", "left")
                     .where("id > owner OR varied"), "runs")
@@ -152,7 +153,8 @@ def repeated_windows(texts: DataFrame, tokenise: Tokens, window: int, gram: int)
     unsure = judged.where("id = owner").groupBy("id").agg(F.collect_list(F.struct("place", "n", "gram")).alias("runs"))
     opened = stored(map_batches(texts.join(unsure, "id"), _window_rows(tokenise, window),
                                 "gram long, whole long, id long, place long"), "windows")
-    earliest = opened.groupBy("gram", "whole").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    earliest = stored(opened.groupBy("gram", "whole").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                      .where("low < high"), "earliest")
     single = (opened.join(earliest, ["gram", "whole"]).where("id > low").select("id", "place", F.lit(1).alias("n")))
     return whole.unionByName(single)
 
