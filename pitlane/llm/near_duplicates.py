@@ -9,9 +9,10 @@ and drops poor candidates; the full shingle sets confirm the others.
 
 Linking every two members of a band would make a group's size squared links.
 Copies with equal sets are one node from the start.  In a band, all members are
-compared with one centre; members of one component need no further comparison,
-so the next rounds only look at bands that still hold several components, first
-again through a centre, then pair by pair.
+compared with one centre; members of one component need no further comparison.
+The next rounds only look at bands that still hold several components: small ones
+pair by pair, large ones through another centre each time, until that finds no
+link any more.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ REGISTERS, BAND = 128, 4          # 32 bands: a pair at similarity 0.8 is missed
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
 ESTIMATE_SLACK = 0.2              # over five standard deviations of the estimate from 128 registers
-CENTRE_ROUNDS = 3
+CENTRE_ROUNDS = 2                 # more follow as long as they find links
+SMALL_BAND = 40                   # members that are compared pair by pair
 
 _tries: dict[int, np.ndarray] = {}
 
@@ -166,8 +168,11 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
                         lambda i: F.xxhash64(i, F.substring("sketch", i * width + 1, F.lit(width))))
     members = nodes.select("node", F.explode(bands).alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stored(members.join(stored(shared, "shared-bands"), "band"), "bands")
+    shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
+    members = stored(members.join(shared, "band"), "bands")
+    # the text that copies were made from shares bands with most of them, which makes it the best centre
+    weights = stored(members.groupBy("node").agg(F.sum("n").alias("weight")), "weights")
+    members = stored(members.select("band", "node").join(weights, "node"), "bands")
     candidates = members.select(F.col("node").alias("id")).distinct()
     first_texts = texts.join(candidates, "id", "left_semi")
     sets = stored(map_batches(first_texts, _set_rows(shingle), "id long, shingles binary").where("length(shingles) > 0"),
@@ -182,32 +187,36 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
         full = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         return map_batches(full.select("a", "b", "set_a", "set_b"), _confirm(threshold), "a long, b long")
 
-    links, labels = None, None
-    for turn in range(CENTRE_ROUNDS + 1):
-        if labels is None:
-            open_members = members.withColumn("label", F.col("node"))
-        else:
-            known = labels.toDF("node", "label")
-            open_members = members.join(known, "node", "left").withColumn("label", F.coalesce("label", "node"))
-            several = (open_members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                       .where("low < high").select("band"))
-            open_members = stored(open_members.join(several, "band"), "bands")
-            if open_members.isEmpty():
-                break
-        if turn < CENTRE_ROUNDS:
-            rank = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), "node")
-            centre = stored(open_members.groupBy("band").agg(F.min_by(F.struct("node", "label"), rank).alias("centre")),
-                            "centres")
-            pairs = open_members.join(centre, "band").where("label <> centre.label").select(
-                F.col("centre.node").alias("one"), F.col("node").alias("other"))
-        else:
-            pairs = open_members.toDF("band", "one", "label_one").join(
-                open_members.toDF("band", "other", "label_other"), "band").where(
-                "label_one < label_other").select("one", "other")
-        found = confirmed(pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-                          .distinct())
-        links = stored(found if links is None else links.union(found), "links")
+    open_members = members.withColumn("label", F.col("node"))
+    links, turn = None, 0
+    while True:
+        sizes_open = open_members.groupBy("band").agg(
+            F.count("*").alias("n"), F.max_by(F.struct("node", "label"), F.struct(
+                F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "node"), "node")).alias("centre"))
+        open_members = open_members.join(stored(sizes_open, "centres"), "band")
+        small = (F.col("n") <= SMALL_BAND) & F.lit(turn > 0)
+        pairs = open_members.where(~small & (F.col("label") != F.col("centre.label"))).select(
+            F.col("centre.node").alias("one"), F.col("node").alias("other"))
+        if turn:
+            settled = open_members.where(small).select("band", "node", "label")
+            pairs = pairs.union(settled.toDF("band", "one", "label_one").join(
+                settled.toDF("band", "other", "label_other"), "band").where("label_one < label_other")
+                .select("one", "other"))
+            members = members.join(stored(settled.select("band").distinct(), "small-bands"), "band", "left_anti")
+        found = stored(confirmed(pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+                                 .distinct()), "links")
+        turn += 1
+        if turn > CENTRE_ROUNDS and found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
         labels = connected_components(links)
+        open_members = members.join(labels.toDF("node", "label"), "node", "left").withColumn(
+            "label", F.coalesce("label", "node"))
+        several = stored(open_members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                         .where("low < high").select("band"), "open-bands")
+        open_members = stored(open_members.join(several, "band"), "bands")
+        if open_members.isEmpty():
+            break
     named = nodes.select("key_a", "key_b", "node").join(labels.toDF("node", "label"), "node", "left").select(
         "key_a", "key_b", F.coalesce("label", "node").alias("component"))
     return (sketches.select("id", "n_shingles", "key_a", "key_b").join(named, ["key_a", "key_b"], "left")

@@ -10,7 +10,9 @@ for a run of windows.
 2. For the others, runs with the same context (all tokens their windows touch)
    are equal throughout: the windows of all but the earliest document repeat.
 3. Where one gram has several contexts, their earliest documents may still share
-   some of the windows.  Only these runs are opened window by window.
+   some of the windows.  Only these contexts are compared window by window, in
+   groups by gram that fit in memory; a gram with too many contexts is grouped by
+   whole windows instead.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ PLACE_MASK = (1 << PLACE_BITS) - 1
 GRAM_BITS = 48                        # a chance collision of grams only adds candidates
 _LOW = np.uint64((1 << 28) - 1)
 
-#: Tokens of a piece: a hash each, and the first token of each row.
-Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+MAX_CONTEXTS = 50_000                 # of a gram, compared in one task: some 10 MB
+
+#: Tokens of a piece: start, end and hash of each, and the first token of each row.
+Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -96,7 +100,7 @@ def text_marks(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _gram_rows(tokenise: Tokens, window: int, gram: int):
     def grams(batch):
         for _, _, data, offsets in pieces(batch.column("text")):
-            tokens, bounds = tokenise(data, offsets)
+            _, _, tokens, bounds = tokenise(data, offsets)
             _, _, found, _, rows = anchored_runs(tokens, bounds, window, gram)
             once = np.unique(mixed(found + rows.astype(np.uint64) * MIX), return_index=True)[1]
             yield [found[once].view(np.int64)]
@@ -106,7 +110,7 @@ def _gram_rows(tokenise: Tokens, window: int, gram: int):
 def _run_rows(tokenise: Tokens, window: int, gram: int):
     def run_rows(batch):
         for first, end, data, offsets in pieces(batch.column("text")):
-            tokens, bounds = tokenise(data, offsets)
+            _, _, tokens, bounds = tokenise(data, offsets)
             starts, lengths, found, contexts, rows = anchored_runs(tokens, bounds, window, gram)
             ids = batch.column("id")[first:end].to_numpy()
             yield [found.view(np.int64), contexts.view(np.int64), ids[rows],
@@ -114,23 +118,85 @@ def _run_rows(tokenise: Tokens, window: int, gram: int):
     return run_rows
 
 
-def _window_rows(tokenise: Tokens, window: int):
-    def window_rows(batch):
+def _context_rows(tokenise: Tokens, window: int):
+    """The text that the windows of each wanted run touch."""
+    def context_rows(batch):
         for first, end, data, offsets in pieces(batch.column("text")):
-            tokens, bounds = tokenise(data, offsets)
-            marks, wholes = text_marks(tokens, bounds), span_hashes(tokens, (window,))[0]
-            ids, found = batch.column("id")[first:end].to_numpy(), []
+            begins, ends, tokens, bounds = tokenise(data, offsets)
             runs = batch.column("runs")[first:end]
-            inner = runs.flatten()
-            rows = np.repeat(np.arange(end - first), runs.value_lengths().to_numpy())
-            places, lengths, grams = (inner.field(name).to_numpy() for name in ("place", "n", "gram"))
-            own = (places & ~PLACE_MASK) == marks[rows]
-            places, lengths, grams, rows = places[own], lengths[own].astype(np.int64), grams[own], rows[own]
-            shift = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            places, rows = np.repeat(places, lengths) + shift, np.repeat(rows, lengths)
-            found = wholes[bounds[rows] + (places & PLACE_MASK)]
-            yield [np.repeat(grams, lengths), found.view(np.int64), ids[rows], places]
-    return window_rows
+            inner, rows = runs.flatten(), np.repeat(np.arange(end - first), runs.value_lengths().to_numpy())
+            places, lengths = inner.field("place").to_numpy(), inner.field("n").to_numpy()
+            own = np.flatnonzero((places & ~PLACE_MASK) == text_marks(tokens, bounds)[rows])
+            at = bounds[rows[own]] + (places[own] & PLACE_MASK)
+            held = memoryview(data)
+            yield [inner.field("gram").take(pa.array(own)), batch.column("id")[first:end].take(pa.array(rows[own])),
+                   places[own],
+                   pa.array([held[a:b] for a, b in zip(begins[at].tolist(), ends[at + lengths[own] + window - 2].tolist())],
+                            pa.binary())]
+    return context_rows
+
+
+def _windows_of(contexts: pa.Table, tokenise: Tokens, window: int):
+    """Hash of each window in the contexts, and which context it is from."""
+    held = contexts.column("context").combine_chunks().cast(pa.string(), safe=False) if len(contexts) else None
+    for first, end, data, offsets in pieces(held) if held is not None else ():
+        _, _, tokens, bounds = tokenise(data, offsets)
+        found = span_hashes(tokens, (window,))[0]
+        rows = np.repeat(np.arange(end - first), np.diff(bounds))
+        inside = np.flatnonzero(rows[:len(found)] == rows[window - 1:]) if len(found) else np.zeros(0, np.int64)
+        yield found[inside], first + rows[inside], inside - bounds[rows[inside]]
+
+
+def _compare(tokenise: Tokens, window: int):
+    """Compare the contexts of each gram: rows come sorted by gram, and a gram's
+    last rows wait for the next batch."""
+    def judged(table: pa.Table):
+        found = list(_windows_of(table, tokenise, window))
+        if not found:
+            return
+        wholes, rows, shifts = (np.concatenate(part) for part in zip(*found))
+        ids, places, grams = (table.column(name).to_numpy() for name in ("id", "place", "gram"))
+        keys = _join(wholes, grams[rows].view(np.uint64))
+        order = np.lexsort((ids[rows], keys))
+        keys, rows, shifts = keys[order], rows[order], shifts[order]
+        opens = np.ones(len(keys), bool)
+        opens[1:] = keys[1:] != keys[:-1]
+        earliest = ids[rows[np.flatnonzero(opens)]][np.cumsum(opens) - 1]
+        later = ids[rows] > earliest
+        # neighbouring windows make one run
+        rows, shifts = rows[later], shifts[later]
+        order = np.lexsort((shifts, rows))
+        rows, shifts = rows[order], shifts[order]
+        opens = np.ones(len(rows), bool)
+        opens[1:] = (rows[1:] != rows[:-1]) | (shifts[1:] != shifts[:-1] + 1)
+        begin = np.flatnonzero(opens)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[rows[begin]]), pa.array(places[rows[begin]] + shifts[begin]),
+             pa.array(np.diff(np.append(begin, len(rows))).astype(np.int32))], ["id", "place", "n"])
+
+    def compare(batches):
+        waiting = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            grams = batch.column("gram").to_numpy()
+            last = int(np.searchsorted(grams, grams[-1]))
+            if last or waiting and waiting[-1].column("gram")[-1].as_py() != grams[-1]:
+                yield from judged(pa.Table.from_batches([*waiting, batch[:last]]))
+                waiting = []
+            waiting.append(batch[last:])
+        if waiting:
+            yield from judged(pa.Table.from_batches(waiting))
+    return compare
+
+
+def _open_windows(tokenise: Tokens, window: int):
+    def open_windows(batch):
+        table = pa.Table.from_batches([batch])
+        ids, places, grams = (table.column(name).to_numpy() for name in ("id", "place", "gram"))
+        for wholes, rows, shifts in _windows_of(table, tokenise, window):
+            yield [grams[rows], wholes.view(np.int64), ids[rows], places[rows] + shifts]
+    return open_windows
 
 
 def repeated_windows(texts: DataFrame, tokenise: Tokens, window: int, gram: int) -> DataFrame:
@@ -146,17 +212,25 @@ def repeated_windows(texts: DataFrame, tokenise: Tokens, window: int, gram: int)
     runs = stored(runs.join(stored(repeated, "grams"), "gram"), "runs")
     # stored, so that a very common passage can be split over tasks when it is joined
     contexts = stored(runs.groupBy("gram", "context").agg(F.min("id").alias("owner")), "contexts")
-    varied = contexts.groupBy("gram").agg(F.count("*").alias("contexts")).where("contexts > 1").select("gram", F.lit(True).alias("varied"))
+    varied = stored(contexts.groupBy("gram").agg(F.count("*").alias("contexts")).where("contexts > 1"), "varied")
     judged = stored(runs.join(contexts, ["gram", "context"]).join(varied, "gram", "left")
-                    .where("id > owner OR varied"), "runs")
+                    .where("id > owner OR contexts IS NOT NULL"), "runs")
     whole = judged.where("id > owner").select("id", "place", "n")
     unsure = judged.where("id = owner").groupBy("id").agg(F.collect_list(F.struct("place", "n", "gram")).alias("runs"))
-    opened = stored(map_batches(texts.join(unsure, "id"), _window_rows(tokenise, window),
-                                "gram long, whole long, id long, place long"), "windows")
-    earliest = stored(opened.groupBy("gram", "whole").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    opened = stored(map_batches(texts.join(unsure, "id"), _context_rows(tokenise, window),
+                                "gram long, id long, place long, context binary"), "contexts")
+    few, many = varied.where(F.col("contexts") <= MAX_CONTEXTS), varied.where(F.col("contexts") > MAX_CONTEXTS)
+    compared = (opened.join(few, "gram", "left_semi").repartition("gram").sortWithinPartitions("gram")
+                .mapInArrow(_compare(tokenise, window), "id long, place long, n int"))
+    found = whole.unionByName(compared)
+    if many.isEmpty():
+        return found
+    windows = stored(map_batches(opened.join(many, "gram", "left_semi"), _open_windows(tokenise, window),
+                                 "gram long, whole long, id long, place long"), "windows")
+    earliest = stored(windows.groupBy("gram", "whole").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                       .where("low < high"), "earliest")
-    single = (opened.join(earliest, ["gram", "whole"]).where("id > low").select("id", "place", F.lit(1).alias("n")))
-    return whole.unionByName(single)
+    return found.unionByName(windows.join(earliest, ["gram", "whole"]).where("id > low")
+                             .select("id", "place", F.lit(1).alias("n")))
 
 
 def covered_tokens(hits: pa.Array, marks: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:

@@ -11,12 +11,7 @@ from pitlane.llm.batches import blank_id, map_batches, per_row, pieces, words
 from pitlane.llm.repeated_windows import covered_tokens, repeated_windows, text_marks, with_hits
 from pitlane.sources.tables import read_table
 
-GRAM = 5  # words
-
-
-def _word_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    _, _, hashes, bounds = words(data, offsets)
-    return hashes, bounds
+GRAM = 7  # words: shorter ones repeat by chance, longer ones need more anchors
 
 
 def drop_repeated_words(documents: DataFrame, length: int = 13) -> DataFrame:
@@ -29,7 +24,7 @@ def drop_repeated_words(documents: DataFrame, length: int = 13) -> DataFrame:
     id below all others; rows with one doc_id do not repeat each other.
     """
     texts = documents.select(F.coalesce("doc_id", blank_id()).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    hits = repeated_windows(texts, _word_tokens, length, min(GRAM, length))
+    hits = repeated_windows(texts, words, length, min(GRAM, length))
 
     def cut(batch):
         for first, end, data, offsets in pieces(batch.column("text")):

@@ -11,11 +11,12 @@ from pitlane.llm.batches import MIX, blank_id, map_batches, mixed, per_row, piec
 from pitlane.llm.repeated_windows import covered_tokens, repeated_windows, text_marks, with_hits
 from pitlane.sources.tables import read_table
 
-GRAM = 12  # bytes
+GRAM = 20  # bytes: shorter ones repeat by chance, longer ones need more anchors
 
 
-def _byte_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return mixed(np.arange(1, 257, dtype=np.uint64) * MIX)[data], offsets
+def _byte_tokens(data: np.ndarray, offsets: np.ndarray):
+    places = np.arange(len(data) + 1)
+    return places[:-1], places[1:], mixed(np.arange(1, 257, dtype=np.uint64) * MIX)[data], offsets
 
 
 def drop_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def cut(batch):
         for first, end, data, offsets in pieces(batch.column("text")):
-            tokens, _ = _byte_tokens(data, offsets)
+            _, _, tokens, _ = _byte_tokens(data, offsets)
             gone = covered_tokens(batch.column("hits")[first:end], text_marks(tokens, offsets), offsets, length)
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
