@@ -1,7 +1,7 @@
 """Arrow and numpy helpers shared by the text operators.
 
 Texts stay in Arrow's UTF-8 buffers: whole runs of documents are scanned with
-numpy at once, in pieces of a few megabytes so that memory does not follow the
+numpy at once, in pieces of half a megabyte so that memory does not follow the
 size of an Arrow batch.  A single text longer than a piece is scanned whole.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pitlane.session import scratch_dir
 
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

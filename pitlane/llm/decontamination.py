@@ -86,7 +86,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10,
         raise ValueError(f"unknown removal: {remove}")
     gaps = F.split("text", WORDS, -1)
     pieces = F.zip_with(F.regexp_extract_all("text", F.lit(f"({WORDS})"), F.lit(1)),
-                        F.slice(gaps, F.lit(2), F.size(gaps)), F.concat)
+                        F.slice(gaps, F.lit(2), F.size(gaps)), lambda word, gap: F.concat(word, gap))
     cut = F.concat(F.get(gaps, F.lit(0)), F.array_join(without_places(pieces, F.col("places")), ""))
     return (rows.join(found, ["id", "text_key"], "left")
             .select("row.*", F.when(F.col("places").isNull(), F.col("row.text")).otherwise(cut).alias("__text"))

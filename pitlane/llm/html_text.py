@@ -138,7 +138,8 @@ def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none.
 
     An open block takes the label both nearest decided neighbours share; between
-    text and boilerplate the nearer one decides, and a tie goes to text.
+    text and boilerplate the nearer one decides, and a tie goes to text, as does a
+    page on which nothing is decided.
     """
     blocks = blocks_of(page or "")
     labels = [_decide(*block) for block in blocks]
@@ -150,7 +151,7 @@ def main_text(page: str | None) -> str:
             while after < len(decided) and decided[after] < i:
                 after += 1
             near = [(abs(i - k), not labels[k]) for k in decided[max(after - 1, 0):after + 1]]
-            label = bool(near) and not min(near)[1]
+            label = not near or not min(near)[1]
         if label:
             kept.append(text)
     return "\n".join(kept)
