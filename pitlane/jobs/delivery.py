@@ -35,18 +35,24 @@ def fetch_responses(spark: SparkSession, root: str, transport: Transport | None
 
 
 def weekly_refresh(spark: SparkSession, root: str, destination: str | None = None,
-                   transport: Transport | None = None) -> DataFrame:
+                   transport: Transport | None = None, first_season: int = 2000,
+                   last_season: int | None = None) -> DataFrame:
     """One scheduled run: fetch what the plan asks for, rebuild, export, merge and publish.
 
     The new responses are appended to a copy of the log with fresh ids; the five
     tables are rebuilt from it, the per-round, calendar and all-season CSV files
     are written into an export tree, and that tree together with the earlier
-    export's files is published.  Returns one row per step with its item count.
+    export's files is published.  Returns one row per step with its item count;
+    if a file cannot be published, the run fails once the manifest is written.
+    Seasons from ``first_season`` to ``last_season`` (default: the newest season
+    in the log) are fetched, and the last of them is open.
     """
     work = scratch_dir(spark, "weekly")
     responses = read_responses(spark, root)
     championships = read_championships(spark, root)
-    plan = requests.next_fetch_plan(responses, championships)
+    last_season = last_season or responses.agg(F.max("season")).first()[0] or first_season
+    plan = requests.next_fetch_plan(responses, championships, open_season=last_season,
+                                    first=first_season, last=last_season)
     fetched = fetch_once(plan, work, transport=transport)
     last_id = responses.agg(F.max("response_id")).first()[0] or 0
     arrived = fetched.select(
@@ -88,5 +94,8 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     manifest = publish(every_file, destination or posixpath.join(work, "container"),
                        posixpath.join(work, "manifest"), raise_on_failure=False)
     steps.append(("files_published", manifest.where(F.col("status") == "ok").count()))
-    steps.append(("files_failed", manifest.where(F.col("status") != "ok").count()))
+    failed = manifest.where(F.col("status") != "ok").count()
+    if failed:
+        raise RuntimeError(f"{failed} files were not published; see the manifest below {work}")
+    steps.append(("files_failed", failed))
     return spark.createDataFrame(steps, "step string, items bigint")

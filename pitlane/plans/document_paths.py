@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from pitlane.plans.response_log import landed_summaries
 
-# Deepest nesting walked; the service's documents are seven levels deep.
-MAX_DEPTH = 12
+# Levels walked between two looks at whether anything is left to open; the
+# service's documents are seven levels deep, so one look is usual.
+LEVELS_PER_LOOK = 8
 
 
 def document_paths(responses: DataFrame) -> DataFrame:
@@ -26,21 +27,27 @@ def document_paths(responses: DataFrame) -> DataFrame:
     Every step explodes the objects and arrays of the previous one;
     ``variant_explode_outer`` yields a single empty row for a scalar (and for an
     empty object or array), which passes that value through unchanged, so the
-    walk is one pipeline over parsed bodies.  An empty object or array is
-    reported as a leaf at its own path.
+    walk is one pipeline over parsed bodies.  It goes on until no object or array
+    with content is left, however deep.  A leaf is a string, number, boolean or
+    null; an empty object or array gives no path.
     """
     spark = responses.sparkSession
     level = landed_summaries(responses).select(
         "kind", "response_id", F.lit("").alias("path"), F.parse_json("body").alias("v"))
-    for _ in range(MAX_DEPTH):
-        view = f"document_level_{uuid.uuid4().hex}"
-        level.createOrReplaceTempView(view)
-        level = spark.sql(
-            f"SELECT kind, response_id, "
-            f"CASE WHEN e.pos IS NULL THEN path "
-            f"WHEN e.key IS NULL THEN concat(path, '[]') "
-            f"ELSE concat(path, CASE WHEN path = '' THEN '' ELSE '.' END, e.key) END AS path, "
-            f"CASE WHEN e.pos IS NULL THEN {view}.v ELSE e.value END AS v "
-            f"FROM {view}, LATERAL variant_explode_outer({view}.v) AS e")
+    container = F.expr("schema_of_variant(v) LIKE 'OBJECT<%' OR schema_of_variant(v) LIKE 'ARRAY<%'")
+    while True:
+        for _ in range(LEVELS_PER_LOOK):
+            view = f"document_level_{uuid.uuid4().hex}"
+            level.createOrReplaceTempView(view)
+            level = spark.sql(
+                f"SELECT kind, response_id, "
+                f"CASE WHEN e.pos IS NULL THEN path "
+                f"WHEN e.key IS NULL THEN concat(path, '[]') "
+                f"ELSE concat(path, CASE WHEN path = '' THEN '' ELSE '.' END, e.key) END AS path, "
+                f"CASE WHEN e.pos IS NULL THEN {view}.v ELSE e.value END AS v "
+                f"FROM {view}, LATERAL variant_explode_outer({view}.v) AS e")
+        if level.where(container & ~F.to_json("v").isin("{}", "[]")).isEmpty():
+            break
+    level = level.where(~F.coalesce(container, F.lit(False)))
     per_document = level.select("kind", "response_id", "path").distinct()
     return per_document.groupBy("kind", "path").agg(F.count(F.lit(1)).alias("documents"))

@@ -224,12 +224,13 @@ def document_changes(responses: DataFrame) -> DataFrame:
     and for the first fetch of an hour from the last fetch of the request's
     previous hour that had one (one summary row per request and hour).
     """
-    valid = (valid_summaries(responses).dropDuplicates(["response_id"])
+    valid = (valid_summaries(responses)
              .select(*REQUEST_KEY, "response_id", "fetched_at",
                      F.struct(F.col("response_id").alias("id"),
                               F.sha2(F.col("body"), 256).alias("digest"),
                               F.col("total_text").alias("total")).alias("_this"),
-                     F.date_trunc("hour", "fetched_at").alias("_bucket")))
+                     F.date_trunc("hour", "fetched_at").alias("_bucket"))
+             .dropDuplicates(["response_id"]))
     in_hour = Window.partitionBy(*REQUEST_KEY, "_bucket").orderBy("fetched_at", "response_id")
     valid = valid.withColumn("_before", F.lag("_this").over(in_hour))
     hours = (valid.groupBy(*REQUEST_KEY, "_bucket")
@@ -270,7 +271,7 @@ def fetch_latency_by_host(responses: DataFrame) -> DataFrame:
 def data_freshness(responses: DataFrame) -> DataFrame:
     """Per championship and kind: last valid arrival, and the latest season and round covered."""
     valid = valid_summaries(responses)
-    nonempty = F.col("total_text") != "0"
+    nonempty = ~F.col("total_text").eqNullSafe("0")
     latest = valid.groupBy("series", "kind").agg(
         F.max("fetched_at").alias("last_fetched_at"),
         F.max(F.when(nonempty, F.struct("season", "round"))).alias("_last"))

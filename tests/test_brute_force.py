@@ -182,10 +182,10 @@ def test_approximate_quantiles_within_rank_bounds(spark, tables_dir):
 
 
 def _leaf_paths(value, path=""):
-    if isinstance(value, dict) and value:
+    if isinstance(value, dict):
         for key, child in value.items():
             yield from _leaf_paths(child, f"{path}.{key}" if path else key)
-    elif isinstance(value, list) and value:
+    elif isinstance(value, list):
         for child in value:
             yield from _leaf_paths(child, f"{path}[]")
     else:
@@ -203,3 +203,5 @@ def test_document_paths_match_plain_python(spark, tables_dir):
             expected[(kind, path)] += 1
     got = {(r.kind, r.path): r.documents for r in document_paths(read_responses(spark, tables_dir)).collect()}
     assert got == dict(expected)
+
+
