@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import MIX, PIECE_BYTES, map_batches, mixed, per_row, runs
+from pitlane.llm.batches import MIX, map_batches, mixed, per_row, runs
 from pitlane.sources.tables import read_table
 
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
 MAX_LANGUAGES = 256
+PIECE_CHARS = 2_000_000  # texts whose words advance together; more of them mean fewer steps in all
 
 # First code points of Unicode blocks whose letters belong to one script; a range ends where the next begins.
 SCRIPT_STARTS = [
@@ -55,7 +56,7 @@ def _code_points(texts: pa.Array):
     for i, text in enumerate(values):
         held.append(text or "")
         size += len(held[-1])
-        if size * 2 > PIECE_BYTES or i + 1 == len(values):
+        if size > PIECE_CHARS or i + 1 == len(values):
             points = np.frombuffer("".join(held).encode("utf-32-le", "replace"), np.uint32)
             points = np.minimum(points, np.uint32(0x32000))
             yield first, i + 1, lower[points], letter[points], np.cumsum([0, *map(len, held)])
