@@ -10,16 +10,17 @@ and drops poor candidates; the full shingle sets confirm the others.
 Linking every two members of a band would make a group's size squared links.
 Copies with equal sets are one node from the start.  In a band, all members are
 compared with one centre; members of one component need no further comparison.
-The next rounds only look at bands that still hold several components: small ones
-pair by pair, large ones through another centre each time, until that finds no
-link any more.
+The next round only looks at bands that still hold several components: small ones
+pair by pair, large ones through another centre.  What large bands then still hold
+is compared by rare shingles (see :func:`pairs_by_rare_shingles`), which misses no
+link between two components.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.batches import MIX, blank_id, map_batches, mixed, pieces, stored, windows, words
@@ -30,7 +31,7 @@ REGISTERS, BAND = 128, 4          # 32 bands: a pair at similarity 0.8 is missed
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
 ESTIMATE_SLACK = 0.2              # over five standard deviations of the estimate from 128 registers
-CENTRE_ROUNDS = 2                 # more follow as long as they find links
+CENTRE_ROUNDS = 2
 SMALL_BAND = 40                   # members that are compared pair by pair
 
 _tries: dict[int, np.ndarray] = {}
@@ -147,6 +148,39 @@ def _promising(threshold: int):
     return promising
 
 
+def _shingle_rows(batch):
+    for first in range(0, len(batch), 50):
+        part = batch.slice(first, 50)
+        values = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column("shingles")]
+        yield [np.repeat(part.column("id").to_numpy(), [len(v) for v in values]), np.concatenate(values)]
+
+
+def pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Candidate pairs (one, other) among ``nodes`` (node, label, n) with different labels.
+
+    Shingles found under one label only cannot be shared by such a pair.  The others
+    are put in one order for all texts, rare ones first.  The first shingle that two
+    texts share has all their common ones at or after it; if too few are left there in
+    either text, the pair cannot reach the threshold.  So a text is looked up by its
+    first few shingles only, and texts with many words of their own by none.
+    """
+    values = stored(map_batches(sets.join(nodes.select(F.col("node").alias("id")), "id", "left_semi"), _shingle_rows,
+                                "node long, value long").join(nodes, "node"), "open-shingles")
+    across = values.groupBy("value").agg(F.count("*").alias("uses"), F.min("label").alias("low"),
+                                         F.max("label").alias("high")).where("low < high").select("value", "uses")
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("value"))
+    first = stored(values.join(across, "value").withColumn("left", F.row_number().over(from_the_end))
+                   .where(F.col("left") * 100 >= F.col("n") * threshold)
+                   .select("value", "node", "label", "n", "left"), "first-shingles")
+    shorter = (first.where(F.col("left") * (100 + threshold) >= F.col("n") * 2 * threshold)
+               .toDF("value", "one", "label_one", "n_one", "left_one"))
+    longer = first.toDF("value", "other", "label_other", "n_other", "left_other")
+    return shorter.join(longer, (shorter["value"] == longer["value"]) & (F.col("label_one") != F.col("label_other"))
+                        & (F.col("n_one") <= F.col("n_other"))
+                        & (F.least("left_one", "left_other") * (100 + threshold)
+                           >= (F.col("n_one") + F.col("n_other")) * threshold)).select("one", "other")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int = 80) -> DataFrame:
     """``n_shingles`` and ``component_id`` (the smallest doc_id of the group) for each doc_id.
 
@@ -180,7 +214,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
     sizes = nodes.select("node", "n", "sketch")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """Links among candidate pairs (a, b): sizes, then the estimate, then the full sets."""
+        """Links among candidate pairs (one, other): sizes, then the estimate, then the full sets."""
+        pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
         near = (pairs.join(sizes.toDF("a", "n_a", "sketch_a"), "a").join(sizes.toDF("b", "n_b", "sketch_b"), "b")
                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * threshold))
         near = map_batches(near.select("a", "b", "sketch_a", "sketch_b"), _promising(threshold), "a long, b long")
@@ -188,8 +223,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
         return map_batches(full.select("a", "b", "set_a", "set_b"), _confirm(threshold), "a long, b long")
 
     open_members = members.withColumn("label", F.col("node"))
-    links, turn = None, 0
-    while True:
+    links = None
+    for turn in range(CENTRE_ROUNDS):
         sizes_open = open_members.groupBy("band").agg(
             F.count("*").alias("n"), F.max_by(F.struct("node", "label"), F.struct(
                 F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "node"), "node")).alias("centre"))
@@ -203,11 +238,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
                 settled.toDF("band", "other", "label_other"), "band").where("label_one < label_other")
                 .select("one", "other"))
             members = members.join(stored(settled.select("band").distinct(), "small-bands"), "band", "left_anti")
-        found = stored(confirmed(pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-                                 .distinct()), "links")
-        turn += 1
-        if turn > CENTRE_ROUNDS and found.isEmpty():
-            break
+        found = stored(confirmed(pairs), "links")
         links = found if links is None else links.union(found)
         labels = connected_components(links)
         open_members = members.join(labels.toDF("node", "label"), "node", "left").withColumn(
@@ -217,6 +248,11 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
         open_members = stored(open_members.join(several, "band"), "bands")
         if open_members.isEmpty():
             break
+    else:
+        rest = stored(open_members.select("node", "label").distinct().join(sizes.select("node", "n"), "node"), "open-nodes")
+        found = stored(confirmed(pairs_by_rare_shingles(rest, sets, threshold)), "links")
+        if not found.isEmpty():
+            labels = connected_components(links.union(found))
     named = nodes.select("key_a", "key_b", "node").join(labels.toDF("node", "label"), "node", "left").select(
         "key_a", "key_b", F.coalesce("label", "node").alias("component"))
     return (sketches.select("id", "n_shingles", "key_a", "key_b").join(named, ["key_a", "key_b"], "left")

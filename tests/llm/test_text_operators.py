@@ -110,25 +110,48 @@ def test_repeated_lines_stay_in_the_last_document(documents, texts, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(documents, texts, nothing):
-    sets = {}
+def groups_by_all_pairs(texts):
+    """Set size and smallest linked id of each text, comparing every pair of word pairs' sets."""
+    sets, component = {}, {i: i for i in texts}
     for i, text in texts.items():
         words = re.findall(WORD, lowered(text or ""))
         sets[i] = set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} - {()}
-    component = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
-        if all(component[component[i]] == component[i] for i in component):
-            break
-    got = {row.doc_id: (row.n_shingles, row.component_id)
-           for row in near_duplicates.near_duplicate_groups(documents, shingle=2).collect()}
-    assert got == {i: (len(sets[i]), component[i]) for i in sets}
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+def near_duplicate_rows(documents):
+    return {row.doc_id: (row.n_shingles, row.component_id)
+            for row in near_duplicates.near_duplicate_groups(documents, shingle=2).collect()}
+
+
+def test_near_duplicates_match_all_pairs(documents, texts, nothing):
+    assert near_duplicate_rows(documents) == groups_by_all_pairs(texts)
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_pairs_hidden_among_many_similar_texts_are_linked(spark):
+    """Made-up texts from one template, most too different to be linked, some in pairs of their own."""
+    draw = random.Random(3)
+    template = [f"w{i}" for i in range(400)]
+    texts = {}
+    for i in range(260):
+        words = list(template)
+        for place in draw.sample(range(400), draw.randint(20, 36)):
+            words[place] = f"own{i}-{place}"
+        texts[i] = " ".join(words)
+        if i % 13 == 0:
+            words[draw.randrange(400)] = "changed"
+            texts[1000 + i] = " ".join(words)
+    expected = groups_by_all_pairs(texts)
+    assert len({component for _, component in expected.values()}) > 40
+    assert near_duplicate_rows(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(200, 200)]
     got = {row.id: row.component for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
