@@ -67,6 +67,11 @@ def round_csv_export(spark: SparkSession, root: str, out: str | None = None) ->
     return _materialized(spark, written, "round_csv_export")
 
 
+def round_csv_fastest_lap(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    written = exports.fastest_lap_csv_export(read_responses(spark, root), out or scratch_dir(spark, "lap-csv"))
+    return _materialized(spark, written, "round_csv_fastest_lap")
+
+
 def named_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     written = exports.named_csv_export(read_responses(spark, root),
                                        out or scratch_dir(spark, "named-csv"))

@@ -7,8 +7,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.plans import race_reports, requests, response_log, standings_reports
+from pitlane.plans import calendar_changes as calendars
+from pitlane.plans.table_sql import SEASON_REVIEW_SQL, sql
+from pitlane.plans.tables import flat_tables
 from pitlane.session import scratch_dir
-from pitlane.sources.tables import read_championships, read_responses
+from pitlane.sources.tables import read_championships, read_responses, read_table
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -204,6 +207,23 @@ def calendar_round_gaps(spark: SparkSession, root: str) -> DataFrame:
     return response_log.calendar_round_gaps(_log(spark, root))
 
 
+def points_gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
+    return standings_reports.points_gap_to_leader(_log(spark, root))
+
+
+def grid_penalty_report(spark: SparkSession, root: str) -> DataFrame:
+    return race_reports.grid_penalty_report(_log(spark, root))
+
+
+def calendar_changes(spark: SparkSession, root: str) -> DataFrame:
+    return calendars.calendar_changes(read_table(spark, root, "calendar_fetches"))
+
+
+def sql_across_tables(spark: SparkSession, root: str, query: str = SEASON_REVIEW_SQL) -> DataFrame:
+    """Answer any SQL query over the five flat tables; by default, how each season went."""
+    return sql(spark, query, **flat_tables(_log(spark, root), share_gate=True))
+
+
 def season_requests(spark: SparkSession, root: str) -> DataFrame:
     return requests.season_requests(read_championships(spark, root))
 

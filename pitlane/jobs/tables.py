@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import posixpath
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.plans import tables
 from pitlane.plans.concurrency import run_together
-from pitlane.schemas import RACE_RESULTS_FASTEST_LAP
+from pitlane.schemas import FLAT_TABLES, RACE_RESULTS_FASTEST_LAP
 from pitlane.session import scratch_dir
-from pitlane.sinks.tables import read_partitioned, write_partitioned
+from pitlane.sinks.tables import REQUESTED, read_partitioned, write_partitioned
+from pitlane.sources.documents import read_tree_calendars, read_tree_round_documents
 from pitlane.sources.tables import read_responses
 
 
@@ -77,3 +80,30 @@ def transform_all(spark: SparkSession, root: str, out_root: str | None = None) -
     stored = {name: read_partitioned(spark, posixpath.join(out_root, name), df.schema)
               for name, df in built.items()}
     return tables.row_counts(stored)
+
+
+def tables_from_json_tree(spark: SparkSession, tree: str, out_root: str | None = None) -> DataFrame:
+    """Build and store the five flat tables from a folder tree of JSON documents.
+
+    Reports files and rows per table, championship and season of the file names.  A
+    truncated file fails the run; files under other names are left out.
+    """
+    out_root = out_root or scratch_dir(spark, "tree-tables")
+
+    def documents(kind: str) -> DataFrame:
+        found = (read_tree_calendars(spark, tree) if kind == "season"
+                 else read_tree_round_documents(spark, tree, kind))
+        return found.withColumn("requested_season", F.col("season"))
+
+    built = tables.tables_of_documents(documents, keep=["requested_season"])
+    run_together({name: partial(write_partitioned, df, posixpath.join(out_root, name), REQUESTED)
+                  for name, df in built.items()})
+    reports = []
+    for name, df in built.items():
+        rows = (read_partitioned(spark, posixpath.join(out_root, name), df.schema)
+                .groupBy(*REQUESTED).agg(F.count("*").alias("rows")))
+        files = documents(FLAT_TABLES[name].kind).groupBy(*REQUESTED).agg(F.count("*").alias("files"))
+        reports.append(files.join(rows, REQUESTED, "left").select(
+            F.lit(name).alias("table_name"), "series", F.col("requested_season").alias("season"), "files",
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    return reduce(DataFrame.unionByName, reports)

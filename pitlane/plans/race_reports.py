@@ -65,6 +65,15 @@ def qualifying_race_join(responses: DataFrame) -> DataFrame:
         *RACE, "driver_id", "qualifying_position", "grid", "race_position")
 
 
+def grid_penalty_report(responses: DataFrame) -> DataFrame:
+    """Entries that did not start from where they qualified; a pit-lane start (grid 0) always counts."""
+    pit_lane = F.col("grid") == 0
+    moved = qualifying_race_join(responses).where(
+        F.col("qualifying_position").isNotNull() & (pit_lane | (F.col("grid") != F.col("qualifying_position"))))
+    return moved.withColumns({
+        "places_lost": F.when(~pit_lane, F.col("grid") - F.col("qualifying_position")), "pit_lane": pit_lane})
+
+
 def _head_to_head(entries: DataFrame) -> DataFrame:
     """Ordered teammate pairs per (series, season, team): shared rounds and rounds ahead.
 

@@ -56,6 +56,22 @@ def driver_standings_movement(responses: DataFrame) -> DataFrame:
         (F.col("points") - F.col("previous_points")).cast("decimal(9,2)").alias("points_change"))
 
 
+def points_gap_to_leader(responses: DataFrame) -> DataFrame:
+    """Each driver's published points behind the published leader after every standings round.
+
+    The gap is negative where the service ranks a driver with more points lower, and
+    null in a round without a position 1.
+    """
+    rows = _one_per(driver_standings(responses), SEASON + ["round", "driver_id"],
+                    [F.col("position").asc_nulls_last(), F.col("points").desc_nulls_last()])
+    leader = F.min(F.when(F.col("position") == 1, F.struct(
+        F.col("driver_id").isNull().alias("unnamed"), "driver_id", "points"))).over(Window.partitionBy(*SEASON, "round"))
+    return rows.withColumn("_leader", leader).select(
+        *SEASON, "round", "driver_id", "position", "points", F.col("_leader.driver_id").alias("leader_id"),
+        F.col("_leader.points").alias("leader_points"),
+        (F.col("_leader.points") - F.col("points")).cast("decimal(10,2)").alias("gap"))
+
+
 def standings_points_drops(responses: DataFrame) -> DataFrame:
     """Teams whose championship points fell from one standings round to the next."""
     rows = _one_per(constructor_standings(responses), SEASON + ["round", "constructor"],

@@ -8,12 +8,14 @@ not re-ranked, and repeated entries stay repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import to_int
 from pitlane.operators.flatten import flatten
-from pitlane.schemas import (CONSTRUCTOR_STANDINGS, DRIVER_STANDINGS, QUALIFYING_RESULTS,
+from pitlane.schemas import (CONSTRUCTOR_STANDINGS, DRIVER_STANDINGS, FLAT_TABLES, QUALIFYING_RESULTS,
                              RACE_RESULTS, RACE_RESULTS_FASTEST_LAP, SEASON_CALENDAR)
 from pitlane.session import shared_root
 from pitlane.sources.responses import accepted_round_keys, landed_documents
@@ -33,9 +35,9 @@ def season_calendar(responses: DataFrame) -> DataFrame:
     return flatten(landed_documents(responses, "season"), SEASON_CALENDAR)
 
 
-def race_results(responses: DataFrame) -> DataFrame:
+def race_results(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per entrant in each race of every landed race-results page."""
-    return flatten(landed_documents(responses, "results"), RACE_RESULTS)
+    return flatten(landed_documents(responses, "results"), RACE_RESULTS, keep=keep)
 
 
 def race_results_fastest_lap(responses: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def race_sheet(responses: DataFrame, series: str, season: int, round_: int) -> D
 
 
 def flat_tables(responses: DataFrame, min_season: int | None = QUALIFYING_MIN_SEASON,
-                share_gate: bool = False) -> dict[str, DataFrame]:
+                share_gate: bool = False, keep: list[str] | None = None) -> dict[str, DataFrame]:
     """The five flat tables rebuilt from the whole log, by table name.
 
     With ``share_gate`` the rounds with valid race results are found once and
@@ -107,13 +109,19 @@ def flat_tables(responses: DataFrame, min_season: int | None = QUALIFYING_MIN_SE
     if share_gate:
         shared_root(responses.sparkSession)
         accepted = accepted_round_keys(responses).checkpoint(eager=True)
-    return {
-        "season_calendar": season_calendar(responses),
-        "race_results": race_results(responses),
-        "qualifying_results": qualifying_results(responses, min_season, accepted=accepted),
-        "driver_standings": driver_standings(responses, accepted),
-        "constructor_standings": constructor_standings(responses, accepted),
-    }
+    return tables_of_documents(lambda kind: landed_documents(responses, kind, accepted), min_season, keep)
+
+
+def tables_of_documents(documents: Callable[[str], DataFrame], min_season: int | None = QUALIFYING_MIN_SEASON,
+                        keep: list[str] | None = None) -> dict[str, DataFrame]:
+    """The five flat tables, by name, from the parsed documents that ``documents`` gives for a kind.
+
+    ``keep`` names document columns to carry along, such as ``requested_season``.
+    """
+    tables = {name: flatten(documents(spec.kind), spec, keep=keep) for name, spec in FLAT_TABLES.items()}
+    qualifying = mask_sessions(tables["qualifying_results"])
+    tables["qualifying_results"] = qualifying if min_season is None else qualifying.where(F.col("season") >= min_season)
+    return tables
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

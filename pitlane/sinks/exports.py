@@ -16,7 +16,7 @@ from pitlane.functions.columns import plain_decimal_text
 from pitlane.operators.flatten import flatten
 from pitlane.plans.concurrency import run_together
 from pitlane.plans.tables import QUALIFYING_MIN_SEASON, mask_sessions, qualifying_documents
-from pitlane.schemas import ROUND_TABLES, SEASON_CALENDAR, TableSpec
+from pitlane.schemas import RACE_RESULTS_FASTEST_LAP, ROUND_TABLES, SEASON_CALENDAR, TableSpec
 from pitlane.sinks.files import csv_header, csv_line, write_grouped_files, write_single_csv
 from pitlane.sources.responses import landed_documents
 
@@ -72,6 +72,23 @@ def round_csv_export(responses: DataFrame, root: str) -> DataFrame:
     return written.select("path", table_name.alias("table_name"), "data_rows")
 
 
+def fastest_lap_csv_export(responses: DataFrame, root: str) -> DataFrame:
+    """Write each round's race results with fastest laps as a CSV of its own, beside the other tables.
+
+    Lists the files with their header, rows, and rows that have a lap time.
+    """
+    spec = RACE_RESULTS_FASTEST_LAP
+    header = csv_header(spec.round_headers())
+    rows = (flatten(landed_documents(responses, spec.kind), spec, keep=["page_offset"], order_columns=True)
+            .where(F.col("series").isNotNull() & F.col("season").isNotNull() & F.col("round").isNotNull())
+            .withColumn("path", round_file_path(spec.file_table)))
+    lines = rows.select("path", F.lit("laps").alias("header_key"),
+                        csv_line([_export_value(spec, c.name) for c in spec.columns]).alias("line"), *_ORDER)
+    laps = rows.groupBy("path").agg(F.count_if(F.col("fastest_lap") != "").alias("lap_rows"))
+    return (write_grouped_files(lines, root, {"laps": header}, _ORDER).join(laps, "path")
+            .select("path", F.lit(header).alias("header"), "data_rows", "lap_rows"))
+
+
 def calendar_file_lines(calendar: DataFrame, file_name: str, order: list[str]) -> DataFrame:
     values = [_export_value(SEASON_CALENDAR, c.name) for c in SEASON_CALENDAR.columns]
     path = F.concat_ws("/", F.col("series"), F.lit("Year-Summary"), F.lit(file_name))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 PARTITION_COLUMNS = ["series", "season"]
+REQUESTED = ["series", "requested_season"]
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -12,6 +12,7 @@ repeats their folders exactly, in all-digit season folders, are read.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +57,18 @@ def read_tree_calendars(spark: SparkSession, root: str, series: str | None = Non
 
 
 def read_tree_round_documents(spark: SparkSession, root: str, kind: str,
-                              series: str | None = None) -> DataFrame:
-    """One kind's round documents in a single scan of the tree (see :func:`read_tree_calendars`)."""
+                              series: str | None = None, folder: str = "Results") -> DataFrame:
+    """One kind's round documents in a single scan of the tree (see :func:`read_tree_calendars`).
+
+    ``folder`` holds the season folders of a championship; it may be empty.
+    """
     name = TREE_FILE_NAMES[kind]
     base = root if series is not None else posixpath.join(root, "*")
     docs = (spark.read.schema(document_schema(kind)).option("multiLine", True)
             .option("mode", "FAILFAST").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", f"*-{name}*.json").json(posixpath.join(base, "Results"))
+            .option("pathGlobFilter", f"*-{name}*.json").json(posixpath.join(base, folder))
             .select(F.col("MRData").alias("doc"), F.col("_metadata.file_path").alias("file_path")))
-    pattern = (rf"/([^/]+)/Results/([0-9]+)/Round-([0-9]+)/\2-Round\3-{name}"
+    pattern = (rf"/([^/]+)/{folder + '/' if folder else ''}([0-9]+)/Round-([0-9]+)/\2-Round\3-{name}"
                rf"(-offset([0-9]+))?\.json$")
     return (docs.where(F.col("file_path").rlike(pattern))
             .select(F.lit(kind).alias("kind"), _series_column(series, pattern).alias("series"),
@@ -72,3 +76,11 @@ def read_tree_round_documents(spark: SparkSession, root: str, kind: str,
                     F.regexp_extract("file_path", pattern, 3).cast("int").alias("round"),
                     F.coalesce(F.regexp_extract("file_path", pattern, 5).try_cast("int"), F.lit(0))
                     .alias("page_offset"), "doc"))
+
+
+def scan_round_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Announced totals of the first pages in a tree ``{series}/{season}/Round-{round}/...json``."""
+    scans = [read_tree_round_documents(spark, root, kind, folder="").where(F.col("page_offset") == 0)
+             .select("kind", "series", "season", "round", F.col("doc.total").try_cast("int").alias("total"))
+             for kind in TREE_FILE_NAMES]
+    return reduce(DataFrame.unionByName, scans)

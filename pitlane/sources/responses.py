@@ -20,7 +20,7 @@ as the scan; only the fields a table needs are materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.schemas import ENVELOPE_SCHEMA, REQUEST_KEY, document_schema
@@ -34,36 +34,40 @@ def parse_body(body, kind: str | None):
     return F.from_json(body, schema).getField("MRData")
 
 
-def valid_documents(responses: DataFrame, kind: str | None, full: bool = True) -> DataFrame:
-    """Valid responses of one kind (or of every kind when ``kind`` is None).
+def parsed_responses(responses: DataFrame, kind: str | None, full: bool = True) -> DataFrame:
+    """Responses with status 200 of one kind (or of every kind when ``kind`` is None).
 
     Adds ``doc``: the parsed ``MRData`` with the declared schema of the kind, or
-    only the envelope when ``full`` is false or ``kind`` is None.
+    only the envelope when ``full`` is false or ``kind`` is None; null when the
+    body is no valid document.
     """
     rows = responses.where(F.col("status") == 200)
     if kind is not None:
         rows = rows.where(F.col("kind") == kind)
     doc = parse_body(F.col("body"), kind if full else None)
-    return (rows.select(*REQUEST_KEY, "response_id", "fetched_at", "landed_at", "url", "body",
-                        doc.alias("doc"))
-            .where(F.col("doc").isNotNull()))
+    return rows.select(*REQUEST_KEY, "response_id", "fetched_at", "landed_at", "url", "body",
+                       doc.alias("doc"))
 
 
-def latest_per_request(docs: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Keep one row per request key: latest ``fetched_at``, ties to the larger ``response_id``.
+def latest_per_request(docs: DataFrame, valid: Column | None = None) -> DataFrame:
+    """Keep one row per request: latest ``fetched_at``, ties to the larger ``response_id``.
 
     ``row_number() = 1`` lets Spark insert a partial group limit before the
     shuffle, so each map task already keeps only its own winner per key.
+
+    ``valid`` says which rows count.  It is tested after the pick, for which valid
+    rows come first: a filter before it would be copied below the projection that
+    parses the bodies, and parse each of them a second time.
     """
-    key = key or REQUEST_KEY
-    order = Window.partitionBy(*key).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
-    return (docs.withColumn("_pick", F.row_number().over(order))
-            .where(F.col("_pick") == 1).drop("_pick"))
+    latest = [F.col("fetched_at").desc(), F.col("response_id").desc()]
+    order = Window.partitionBy(*REQUEST_KEY).orderBy(*([] if valid is None else [valid.desc()]), *latest)
+    picked = docs.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") == 1).drop("_pick")
+    return picked if valid is None else picked.where(valid)
 
 
 def accepted_round_keys(responses: DataFrame) -> DataFrame:
     """Rounds ``(series, season, round)`` with at least one valid race-results response."""
-    return (valid_documents(responses, "results", full=False)
+    return (parsed_responses(responses, "results", full=False).where(F.col("doc").isNotNull())
             .select(*ROUND_KEY).distinct())
 
 
@@ -78,8 +82,12 @@ def gate_by_results(docs: DataFrame, responses: DataFrame,
 
 
 def landed_documents(responses: DataFrame, kind: str, accepted: DataFrame | None = None) -> DataFrame:
-    """The landed documents of one kind, each with its parsed ``doc``."""
-    docs = latest_per_request(valid_documents(responses, kind))
+    """The landed documents of one kind, each with its parsed ``doc``.
+
+    ``requested_season`` is the season asked for; a document may name another one.
+    """
+    docs = (latest_per_request(parsed_responses(responses, kind), F.col("doc").isNotNull())
+            .withColumn("requested_season", F.col("season")))
     if kind in ("season", "results"):
         return docs
     return gate_by_results(docs, responses, accepted)

@@ -13,6 +13,10 @@ Each micro-batch:
 4. replaces only those seasons' partitions in each table, and empties the
    partition of a touched season that no longer has rows.
 
+The tables are partitioned by the season that was asked for.  A document may name
+another season, or none; keyed by that, the rows of several requests would share a
+partition, and rebuilding one of them would delete the others.
+
 Every step is idempotent, so a batch that fails half-way is simply run again
 when the query restarts from its checkpoint: nothing is applied twice and
 nothing is skipped.  Progress (which input files were read) lives in the
@@ -28,11 +32,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitlane.plans.concurrency import run_together
 from pitlane.plans.tables import QUALIFYING_MIN_SEASON, flat_tables, row_counts
 from pitlane.schemas import FLAT_TABLES
-from pitlane.sinks.tables import PARTITION_COLUMNS, read_partitioned, write_partitioned
+from pitlane.sinks.tables import REQUESTED, read_partitioned, write_partitioned
 from pitlane.sinks.paths import exists
 from pitlane.sources.responses import parse_body
 
@@ -58,7 +63,7 @@ def _partition_path(spark: SparkSession, table_path: str, series: str, season) -
     escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
     season_text = "__HIVE_DEFAULT_PARTITION__" if season is None else str(season)
     return posixpath.join(table_path, f"series={escape.escapePathName(series)}",
-                          f"season={escape.escapePathName(season_text)}")
+                          f"requested_season={escape.escapePathName(season_text)}")
 
 
 def replace_seasons(rebuilt: DataFrame, table_path: str, touched: list[tuple]) -> None:
@@ -71,10 +76,10 @@ def replace_seasons(rebuilt: DataFrame, table_path: str, touched: list[tuple]) -
     """
     spark = rebuilt.sparkSession
     seen = Observation(f"seasons_{uuid.uuid4().hex}")
-    observed = rebuilt.observe(seen, F.collect_set(F.struct(*TOUCHED)).alias("seasons"))
-    write_partitioned(observed, table_path, replace="touched")
+    observed = rebuilt.observe(seen, F.collect_set(F.struct(*REQUESTED)).alias("seasons"))
+    write_partitioned(observed, table_path, REQUESTED, replace="touched")
     produced = _observed_seasons(seen, rebuilt)
-    empty = spark.createDataFrame([], rebuilt.drop(*PARTITION_COLUMNS).schema)
+    empty = spark.createDataFrame([], rebuilt.drop(*REQUESTED).schema)
     for series, season in touched:
         if (series, season) in produced:
             continue
@@ -91,7 +96,7 @@ def _observed_seasons(seen: Observation, rebuilt: DataFrame) -> set[tuple]:
     empty result, which is confirmed before answering "none".
     """
     try:
-        return {(row["series"], row["season"]) for row in seen.get.get("seasons", [])}
+        return {(row["series"], row["requested_season"]) for row in seen.get.get("seasons", [])}
     except Exception:
         if not rebuilt.isEmpty():
             raise
@@ -118,7 +123,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
                 hook(batch_id, name)
         return step
 
-    tables = flat_tables(responses, min_season, share_gate=True)
+    tables = flat_tables(responses, min_season, share_gate=True, keep=["requested_season"])
     run_together({name: rebuild(name, rebuilt) for name, rebuilt in tables.items()})
 
 
@@ -137,12 +142,18 @@ def start_refresh(stream: DataFrame, out_root: str, checkpoint: str,
     return writer.start()
 
 
+def read_by_request(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table partitioned by requested season, with the columns of ``schema``."""
+    stored = StructType([*schema.fields, StructField("requested_season", IntegerType())])
+    return read_partitioned(spark, path, stored).select(*schema.fieldNames())
+
+
 def read_tables(spark: SparkSession, out_root: str, schemas: dict) -> dict[str, DataFrame]:
     """The five refreshed tables, read with their declared schemas (empty if never written)."""
     tables = {}
     for name in FLAT_TABLES:
         path = posixpath.join(out_root, name)
-        tables[name] = (read_partitioned(spark, path, schemas[name]) if exists(spark, path)
+        tables[name] = (read_by_request(spark, path, schemas[name]) if exists(spark, path)
                         else spark.createDataFrame([], schemas[name]))
     return tables
 

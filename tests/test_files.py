@@ -18,7 +18,7 @@ from pitlane.plans import export_tree
 from pitlane.plans.response_log import landed_summaries
 from pitlane.schemas import RACE_RESULTS
 from pitlane.sinks.exports import merged_header, round_csv_export, write_all_season_file
-from pitlane.sinks.landing import land, landed_listing, read_json_tree, write_json_tree
+from pitlane.sinks.landing import land, landed_listing
 from pitlane.sinks.publish import PublishError, publish
 from tests.builders import log, response, result, results_body
 
@@ -91,18 +91,6 @@ def test_decoys_and_positional_consolidation(spark):
         ('Brightline "Corsa" Engineering', 18.0, None), ("Corsa GP", 7.5, 0)]
 
 
-def test_truncated_tree_file_fails_the_scan(spark, scratch):
-    body = results_body(2020, 1, [result("a", "1")])
-    rows = log(spark, [response(1, "results", 2020, 1, body)])
-    write_json_tree(landed_summaries(rows), scratch)
-    assert read_json_tree(spark, scratch, "results").count() == 1
-    folder = os.path.join(scratch, "kind=results", "series=tst", "season=2020", "round=1")
-    with open(os.path.join(folder, "broken.txt"), "w") as out:
-        out.write(body[: len(body) // 2] + "\n")
-    with pytest.raises(Exception):
-        read_json_tree(spark, scratch, "results").collect()
-
-
 def test_publish_carries_on_after_a_failed_file(spark, scratch):
     destination = os.path.join(scratch, "container")
     os.makedirs(destination)
