@@ -38,3 +38,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         turn += 1
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
     return labels.join(smallest, "label").select("id", "component")
+
+
+def with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, component) after ``links`` (a, b) were added; only what they join is worked on."""
+    one, other = labels.toDF("a", "component_a"), labels.toDF("b", "component_b")
+    between = links.join(one, "a", "left").join(other, "b", "left").select(
+        F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b"))
+    merged = connected_components(between)
+    known = labels.join(merged.toDF("component", "whole"), "component", "left").select(
+        "id", F.coalesce("whole", "component").alias("component"))
+    return stored(known.union(merged.join(labels, "id", "left_anti")), "labels")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.batches import MIX, blank_id, map_batches, mixed, pieces, stored, windows, words
-from pitlane.llm.components import connected_components
+from pitlane.llm.components import connected_components, with_links
 from pitlane.sources.tables import read_table
 
 REGISTERS, BAND = 128, 4          # 32 bands: a pair at similarity 0.8 is missed once in 10^7
@@ -223,7 +223,6 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
         return map_batches(full.select("a", "b", "set_a", "set_b"), _confirm(threshold), "a long, b long")
 
     open_members = members.withColumn("label", F.col("node"))
-    links = None
     for turn in range(CENTRE_ROUNDS):
         sizes_open = open_members.groupBy("band").agg(
             F.count("*").alias("n"), F.max_by(F.struct("node", "label"), F.struct(
@@ -239,8 +238,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
                 .select("one", "other"))
             members = members.join(stored(settled.select("band").distinct(), "small-bands"), "band", "left_anti")
         found = stored(confirmed(pairs), "links")
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
+        labels = with_links(labels, found) if turn else connected_components(found)
         open_members = members.join(labels.toDF("node", "label"), "node", "left").withColumn(
             "label", F.coalesce("label", "node"))
         several = stored(open_members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
@@ -252,7 +250,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
         rest = stored(open_members.select("node", "label").distinct().join(sizes.select("node", "n"), "node"), "open-nodes")
         found = stored(confirmed(pairs_by_rare_shingles(rest, sets, threshold)), "links")
         if not found.isEmpty():
-            labels = connected_components(links.union(found))
+            labels = with_links(labels, found)
     named = nodes.select("key_a", "key_b", "node").join(labels.toDF("node", "label"), "node", "left").select(
         "key_a", "key_b", F.coalesce("label", "node").alias("component"))
     return (sketches.select("id", "n_shingles", "key_a", "key_b").join(named, ["key_a", "key_b"], "left")

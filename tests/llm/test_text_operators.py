@@ -11,7 +11,7 @@ import pytest
 
 from pitlane.llm import (chat_format, decontamination, html_text, language_id, line_dedup, near_duplicates,
                          quality_rules, substring_dedup, suffix_dedup)
-from pitlane.llm.components import connected_components
+from pitlane.llm.components import connected_components, with_links
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -158,6 +158,13 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 40)}
 
 
+def test_links_added_to_components(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "id long, component long")
+    links = spark.createDataFrame([(2, 1), (6, 9), (3, 2), (20, 21)], "a long, b long")
+    assert {tuple(row) for row in with_links(labels, links).collect()} == {
+        (1, 1), (2, 1), (3, 1), (5, 5), (6, 5), (8, 5), (9, 5), (20, 20), (21, 20)}
+
+
 def test_benchmark_words_are_found(spark, documents, texts):
     words = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text or "")) for i, text in texts.items()}
     items = {1: " ".join(words[5][20:45]), 2: "One!", 3: None, 4: " ".join(words[7][:10]), 5: "..."}
