@@ -73,7 +73,7 @@ def landed_summaries(responses: DataFrame) -> DataFrame:
     Current valid document per request; round documents other than race
     results only when their round has a valid race-results response.
     """
-    current = latest_per_request(summarized(responses.where(F.col("status") == 200)), F.col("valid"))
+    current = latest_per_request(summarized(responses.where(F.col("status") == 200)), valid=F.col("valid"))
     plain = current.where(F.col("kind").isin("season", "results"))
     gated = gate_by_results(current.where(~F.col("kind").isin("season", "results")), responses)
     return plain.unionByName(gated)
@@ -81,7 +81,7 @@ def landed_summaries(responses: DataFrame) -> DataFrame:
 
 def latest_documents(responses: DataFrame) -> DataFrame:
     """The current document of every request, with its announced total and item count."""
-    current = latest_per_request(log_summary(responses.where(F.col("status") == 200)), F.col("valid"))
+    current = latest_per_request(log_summary(responses.where(F.col("status") == 200)), valid=F.col("valid"))
     return current.select(*REQUEST_KEY, "response_id", "fetched_at", "total", "items",
                           (F.col("items") == 0).alias("empty"))
 

@@ -49,8 +49,9 @@ def parsed_responses(responses: DataFrame, kind: str | None, full: bool = True)
                        doc.alias("doc"))
 
 
-def latest_per_request(docs: DataFrame, valid: Column | None = None) -> DataFrame:
-    """Keep one row per request: latest ``fetched_at``, ties to the larger ``response_id``.
+def latest_per_request(docs: DataFrame, key: list[str] | None = None,
+                       valid: Column | None = None) -> DataFrame:
+    """Keep one row per request key: latest ``fetched_at``, ties to the larger ``response_id``.
 
     ``row_number() = 1`` lets Spark insert a partial group limit before the
     shuffle, so each map task already keeps only its own winner per key.
@@ -60,7 +61,7 @@ def latest_per_request(docs: DataFrame, valid: Column | None = None) -> DataFram
     parses the bodies, and parse each of them a second time.
     """
     latest = [F.col("fetched_at").desc(), F.col("response_id").desc()]
-    order = Window.partitionBy(*REQUEST_KEY).orderBy(*([] if valid is None else [valid.desc()]), *latest)
+    order = Window.partitionBy(*(key or REQUEST_KEY)).orderBy(*([] if valid is None else [valid.desc()]), *latest)
     picked = docs.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") == 1).drop("_pick")
     return picked if valid is None else picked.where(valid)
 
@@ -86,7 +87,7 @@ def landed_documents(responses: DataFrame, kind: str, accepted: DataFrame | None
 
     ``requested_season`` is the season asked for; a document may name another one.
     """
-    docs = (latest_per_request(parsed_responses(responses, kind), F.col("doc").isNotNull())
+    docs = (latest_per_request(parsed_responses(responses, kind), valid=F.col("doc").isNotNull())
             .withColumn("requested_season", F.col("season")))
     if kind in ("season", "results"):
         return docs

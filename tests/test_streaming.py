@@ -106,4 +106,4 @@ def test_refresh_clears_a_season_whose_rows_vanished(spark, scratch):
     schemas = {name: df.schema for name, df in flat_tables(first).items()}
     refreshed = read_tables(spark, out, schemas)["race_results"]
     assert sorted((r.season, r.driver_code or r.given_name) for r in refreshed.collect()) == [(2021, "C")]
-    assert os.path.isdir(os.path.join(out, "race_results", "series=tst", "season=2021"))
+    assert os.path.isdir(os.path.join(out, "race_results", "series=tst", "requested_season=2021"))
