@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from pitlane.ingest.fetch import Transport, fetch_once
 from pitlane.plans import requests
-from pitlane.plans.concurrency import run_together
 from pitlane.plans.export_tree import read_export_tree
 from pitlane.plans.tables import flat_tables
 from pitlane.schemas import ROUND_TABLES
 from pitlane.session import scratch_dir
 from pitlane.sinks import exports
 from pitlane.sinks.exports import ordered_table
-from pitlane.sinks.publish import publish
-from pitlane.sinks.tables import read_partitioned, write_partitioned
+from pitlane.sinks.paths import exists
+from pitlane.sinks.publish import PublishError, publish
 from pitlane.sources.tables import read_championships, read_export_files, read_responses
+from pitlane.streaming.refresh import of_seasons, read_store, read_tables, refresh_batch, touched_seasons
 
 
 def publish_outputs(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
@@ -36,66 +36,72 @@ def fetch_responses(spark: SparkSession, root: str, transport: Transport | None
 
 def weekly_refresh(spark: SparkSession, root: str, destination: str | None = None,
                    transport: Transport | None = None, first_season: int = 2000,
-                   last_season: int | None = None) -> DataFrame:
-    """One scheduled run: fetch what the plan asks for, rebuild, export, merge and publish.
-
-    The new responses are appended to a copy of the log with fresh ids; the five
-    tables are rebuilt from it, the per-round, calendar and all-season CSV files
-    are written into an export tree, and that tree together with the earlier
-    export's files is published.  Returns one row per step with its item count;
-    if a file cannot be published, the run fails once the manifest is written.
-    Seasons from ``first_season`` to ``last_season`` (default: the newest season
-    in the log) are fetched, and the last of them is open.
+                   last_season: int | None = None, home: str | None = None) -> DataFrame:
+    """One scheduled run: fetch what the plan asks for, rebuild the seasons it touched, export and publish them.
+
+    ``home`` keeps what runs share: the answers fetched so far, the five tables, and
+    up to which response everything was published.  The first run in a home (or a
+    run without one) takes the whole stored log and the earlier export's files.
+    Later runs only rebuild and export seasons with new answers, the calendars of
+    their championships and the all-season files; without new answers nothing is
+    rewritten.  A run that failed is made up for by the next one.
+
+    Returns one row per step with its item count; if a file cannot be published,
+    the run fails once the manifest is written.  Seasons from ``first_season`` to
+    ``last_season`` (default: the newest season in the log) are fetched, and the
+    last of them is open.
     """
     work = scratch_dir(spark, "weekly")
-    responses = read_responses(spark, root)
-    championships = read_championships(spark, root)
-    last_season = last_season or responses.agg(F.max("season")).first()[0] or first_season
-    plan = requests.next_fetch_plan(responses, championships, open_season=last_season,
+    home = home or posixpath.join(work, "home")
+    answers, tables, published = (posixpath.join(home, name) for name in ("answers", "tables", "published"))
+    log = read_responses(spark, root)
+    if exists(spark, answers):
+        log = log.unionByName(spark.read.schema(log.schema).parquet(answers))
+    newest = log.agg(F.max("season"), F.max("response_id")).first()
+    last_season = last_season or newest[0] or first_season
+    plan = requests.next_fetch_plan(log, read_championships(spark, root), open_season=last_season,
                                     first=first_season, last=last_season)
     fetched = fetch_once(plan, work, transport=transport)
-    last_id = responses.agg(F.max("response_id")).first()[0] or 0
-    arrived = fetched.select(
-        (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("response_id"),
-        "kind", "series", "season", "round", "page_offset", "url", "status", "body", "error",
-        "fetched_at", F.current_timestamp().alias("landed_at"))
-    log_path = posixpath.join(work, "api_responses")
-    responses.unionByName(arrived).write.mode("overwrite").parquet(log_path)
-    log = spark.read.parquet(log_path)
-
+    (fetched.withColumns({"response_id": F.monotonically_increasing_id() + F.lit((newest[1] or 0) + 1),
+                          "landed_at": F.current_timestamp()})
+     .select(*log.columns).write.mode("append").parquet(answers))
     steps = [("requests_sent", fetched.count()),
              ("responses_ok", fetched.where(F.col("status") == 200).count())]
-    tables_root = posixpath.join(work, "tables")
-    built = flat_tables(log, share_gate=True)
-
-    def rebuild(name, table):
-        def step() -> int:
-            write_partitioned(table, posixpath.join(tables_root, name))
-            return read_partitioned(spark, posixpath.join(tables_root, name), table.schema).count()
-        return step
 
-    counts = run_together({name: rebuild(name, table) for name, table in built.items()})
-    steps += [(f"rows_{name}", counts[name]) for name in built]
-
-    export_root = posixpath.join(work, "export")
-    tree = posixpath.join(export_root, "transformed")
-    round_files = exports.round_csv_export(log, tree)
-    steps.append(("round_files", round_files.count()))
-    calendars = exports.named_csv_export(log, tree)
-    steps.append(("calendar_files", calendars.count()))
-    merged = exports.consolidated_csv_export(
-        {name: ordered_table(log, name) for name in ROUND_TABLES}, export_root)
-    steps.append(("all_season_files", merged.count()))
-
-    written = read_export_tree(spark, export_root)
-    earlier = read_export_files(spark, root)
-    every_file = written.select("path", "length", "content").unionByName(
-        earlier.select("path", "length", "content"))
-    manifest = publish(every_file, destination or posixpath.join(work, "container"),
+    log = read_responses(spark, root).unionByName(spark.read.schema(log.schema).parquet(answers))
+    done = (spark.read.schema("response_id long").parquet(published).agg(F.max("response_id")).first()[0]
+            if exists(spark, published) else None)
+    fresh = (log if done is None else log.where(F.col("response_id") > done)).where(F.col("status") == 200)
+    store = posixpath.join(tables, "_responses")
+    files = read_export_files(spark, root).select("path", "length", "content")
+    if done is not None:
+        files = files.limit(0)
+    exported = {"round_files": 0, "calendar_files": 0, "all_season_files": 0}
+    if not fresh.isEmpty():
+        refresh_batch(fresh, done or 0, store, tables)
+        export_root = posixpath.join(work, "export")
+        exported = _export_seasons(read_store(spark, store, log.schema), touched_seasons(fresh), export_root)
+        files = files.unionByName(read_export_tree(spark, export_root).select("path", "length", "content"))
+    schemas = {name: table.schema for name, table in flat_tables(log.limit(0)).items()}
+    steps += [(f"rows_{name}", table.count()) for name, table in read_tables(spark, tables, schemas).items()]
+    steps += exported.items()
+
+    manifest = publish(files, destination or posixpath.join(work, "container"),
                        posixpath.join(work, "manifest"), raise_on_failure=False)
     steps.append(("files_published", manifest.where(F.col("status") == "ok").count()))
     failed = manifest.where(F.col("status") != "ok").count()
     if failed:
-        raise RuntimeError(f"{failed} files were not published; see the manifest below {work}")
+        raise PublishError(f"{failed} files were not published; see the manifest below {work}")
     steps.append(("files_failed", failed))
+    log.agg(F.max("response_id").alias("response_id")).write.mode("append").parquet(published)
     return spark.createDataFrame(steps, "step string, items bigint")
+
+
+def _export_seasons(stored: DataFrame, touched: DataFrame, export_root: str) -> dict[str, int]:
+    """Write the CSV files that the touched seasons appear in; the number of files by step."""
+    tree = posixpath.join(export_root, "transformed")
+    championships = stored.join(touched.select("series").distinct(), "series", "left_semi")
+    all_seasons = {name: ordered_table(stored, name) for name in ROUND_TABLES}
+    return {"round_files": exports.round_csv_export(of_seasons(stored, touched), tree).count(),
+            "calendar_files": exports.named_csv_export(championships, tree).count(),
+            "all_season_files": exports.consolidated_csv_export(all_seasons, export_root).count()}

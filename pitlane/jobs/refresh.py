@@ -12,7 +12,7 @@ from pitlane.plans.tables import race_results
 from pitlane.session import scratch_dir
 from pitlane.sinks.tables import REQUESTED, write_partitioned
 from pitlane.sources.tables import read_responses
-from pitlane.streaming.refresh import read_by_request, replace_seasons
+from pitlane.streaming.refresh import of_seasons, read_by_request, replace_seasons, touched_seasons
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -32,9 +32,7 @@ def merge_touched_seasons(spark: SparkSession, root: str, cutoff: dt.datetime =
     base = race_results(responses.where(landed_at < F.lit(cutoff)), keep=["requested_season"])
     write_partitioned(base, table_path, REQUESTED)
     updates = responses.where((landed_at >= F.lit(cutoff)) & (F.col("kind") == "results"))
-    touched = [(r.series, r.season) for r in updates.select("series", "season").distinct().collect()]
-    if touched:
-        touched_df = spark.createDataFrame(touched, "series string, season int")
-        rebuilt = race_results(responses.join(touched_df, ["series", "season"], "left_semi"), keep=["requested_season"])
-        replace_seasons(rebuilt, table_path, touched)
+    touched = touched_seasons(updates)
+    if not touched.isEmpty():
+        replace_seasons(race_results(of_seasons(responses, touched), keep=["requested_season"]), table_path, touched)
     return read_by_request(spark, table_path, base.drop("requested_season").schema)

@@ -186,25 +186,25 @@ def fetch_runs(responses: DataFrame, silence_minutes: int = 30) -> DataFrame:
     """Each championship's fetches grouped into runs separated by more than ``silence_minutes``.
 
     Two phases keep a championship with most of the fetches from landing in one
-    task: runs are first found inside each (series, day) in parallel, then the
+    task: runs are first found inside each (series, hour) in parallel, then the
     few partial runs of a series are merged where the silence between them
-    (across a day boundary) is not longer than the limit.  The result equals
+    (across the hours) is not longer than the limit.  The result equals
     one pass over the whole ordered history.
     """
     silence_us = silence_minutes * 60 * 1_000_000
     fetches = (responses.select("series", "response_id", "fetched_at", "status")
                .dropDuplicates(["response_id"])
                .withColumns({"_t": F.unix_micros("fetched_at"),
-                             "_day": F.date_trunc("day", "fetched_at"),
+                             "_hour": F.date_trunc("hour", "fetched_at"),
                              "_failed": F.coalesce(F.col("status") != 200, F.lit(True)).cast("int")}))
-    in_day = Window.partitionBy("series", "_day").orderBy("_t", "response_id")
-    starts = F.coalesce(F.col("_t") - F.lag("_t").over(in_day) > silence_us, F.lit(True))
+    in_hour = Window.partitionBy("series", "_hour").orderBy("_t", "response_id")
+    starts = F.coalesce(F.col("_t") - F.lag("_t").over(in_hour) > silence_us, F.lit(True))
     numbered = (fetches.withColumn("_start", starts.cast("int"))
-                .withColumn("_run", F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    partial = numbered.groupBy("series", "_day", "_run").agg(
+                .withColumn("_run", F.sum("_start").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))))
+    partial = numbered.groupBy("series", "_hour", "_run").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"),
         F.count(F.lit(1)).alias("responses"), F.sum("_failed").alias("failed"))
-    in_series = Window.partitionBy("series").orderBy("_first", "_day", "_run")
+    in_series = Window.partitionBy("series").orderBy("_first", "_hour", "_run")
     joins = F.coalesce(F.col("_first") - F.lag("_last").over(in_series) > silence_us, F.lit(True))
     merged = (partial.withColumn("_start", joins.cast("int"))
               .withColumn("_merged", F.sum("_start").over(in_series.rowsBetween(Window.unboundedPreceding, 0))))

@@ -8,7 +8,7 @@ when the session runs in local mode and nothing is configured (tests, laptops).
 
 from __future__ import annotations
 
-import os
+import posixpath
 import tempfile
 import uuid
 
@@ -58,19 +58,14 @@ def shared_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="pitlane-")
     spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().replace("file:", "", 1).rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the shared root for one job run."""
-    path = os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The name of a new folder below the shared root for one job run; whoever writes first creates it."""
+    return posixpath.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.shipping import ship_with_tasks
+from pitlane.sinks.paths import full_path, open_folder, path_and_fs
 
 ship_with_tasks(__name__)
 
@@ -35,14 +36,6 @@ EXPORT_CSV_OPTIONS = {
 }
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-
-    if "://" not in uri and not uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
-
-
 def csv_line(columns: list[Column]) -> Column:
     """One CSV line (without line end) for the given columns, formatted in the JVM."""
     return F.to_csv(F.struct(*columns), EXPORT_CSV_OPTIONS)
@@ -69,8 +62,10 @@ def write_grouped_files(lines: DataFrame, root: str, headers: dict[str, str],
     ``(path, data_rows)`` per file; the result is computed by the action that
     consumes it, so callers should materialise it once.
     """
+    folder = full_path(lines.sparkSession, root)
+
     def write_partition(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_folder(folder)
         written_paths, counts = [], []
         current, header, buffered = None, None, []
 
@@ -101,12 +96,6 @@ def write_grouped_files(lines: DataFrame, root: str, headers: dict[str, str],
             .mapInPandas(write_partition, "path string, data_rows bigint"))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def write_single_csv(df: DataFrame, target: str, header: list[str], line_end: str = "\n") -> None:
     """Write ``df`` as exactly one CSV file at ``target``, with one header line even when empty.
 
@@ -122,10 +111,10 @@ def write_single_csv(df: DataFrame, target: str, header: list[str], line_end: st
                      F.lit(1).alias("_part"))
     (head.unionByName(rows).repartition(1).sortWithinPartitions("_part").select("value")
      .write.mode("overwrite").option("lineSep", line_end).text(staging))
-    staging_path, fs = _hadoop_path(spark, staging)
+    staging_path, fs = path_and_fs(spark, staging)
     source = next(status.getPath() for status in fs.listStatus(staging_path)
                   if status.getPath().getName().startswith("part-"))
-    target_path, _ = _hadoop_path(spark, target)
+    target_path, _ = path_and_fs(spark, full_path(spark, target))
     fs.mkdirs(target_path.getParent())
     jvm = spark.sparkContext._jvm
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions.shipping import ship_with_tasks
+from pitlane.sinks.paths import full_path, open_folder
 
 ship_with_tasks(__name__)
 
@@ -28,14 +29,6 @@ class PublishError(RuntimeError):
     """Raised after publishing when at least one file could not be written."""
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-
-    if "://" not in uri and not uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
-
-
 def publishable(files: DataFrame) -> DataFrame:
     """Files to publish: every path ending in ``csv`` (zero-byte files and stray copies included)."""
     return files.where(F.col("path").endswith("csv"))
@@ -43,8 +36,10 @@ def publishable(files: DataFrame) -> DataFrame:
 
 def copy_files(files: DataFrame, destination: str) -> DataFrame:
     """Copy ``(path, length, content)`` rows below ``destination``; one manifest row per file."""
+    folder = full_path(files.sparkSession, destination)
+
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(destination)
+        filesystem, base = open_folder(folder)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             statuses, errors = [], []

@@ -7,8 +7,7 @@ Each micro-batch:
    a failure replaces that folder, so no response is stored twice;
 2. finds the (series, season) pairs the batch touched;
 3. rebuilds the five tables (side by side) for exactly those seasons from *all*
-   stored responses of those seasons (the store is pruned to them by partition), so a
-   late-arriving older answer never wins over a newer one and an empty newer
+   stored responses of those seasons, so a late-arriving older answer never wins over a newer one and an empty newer
    answer does replace a full one;
 4. replaces only those seasons' partitions in each table, and empties the
    partition of a touched season that no longer has rows.
@@ -29,19 +28,23 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from pitlane.plans.concurrency import run_together
 from pitlane.plans.tables import QUALIFYING_MIN_SEASON, flat_tables, row_counts
 from pitlane.schemas import FLAT_TABLES
+from pitlane.session import shared_root
 from pitlane.sinks.tables import REQUESTED, read_partitioned, write_partitioned
 from pitlane.sinks.paths import exists
 from pitlane.sources.responses import parse_body
 
 TOUCHED = ["series", "season"]
+REFRESH = "refresh_id"
+
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"      # the folder Spark gives a missing partition value
 
 BatchHook = Callable[[int, str], None]
 
@@ -61,46 +64,41 @@ def read_store(spark: SparkSession, store: str, schema) -> DataFrame:
 
 def _partition_path(spark: SparkSession, table_path: str, series: str, season) -> str:
     escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    season_text = "__HIVE_DEFAULT_PARTITION__" if season is None else str(season)
-    return posixpath.join(table_path, f"series={escape.escapePathName(series)}",
+    season_text = NO_VALUE if season is None else str(season)
+    return posixpath.join(table_path, f"series={escape.escapePathName(NO_VALUE if series is None else series)}",
                           f"requested_season={escape.escapePathName(season_text)}")
 
 
-def replace_seasons(rebuilt: DataFrame, table_path: str, touched: list[tuple]) -> None:
-    """Replace the touched seasons of one table with ``rebuilt``; empty those without rows.
+def touched_seasons(responses: DataFrame) -> DataFrame:
+    """The (series, season) pairs asked for by ``responses``, worked out once and kept off the driver."""
+    shared_root(responses.sparkSession)
+    return responses.select(*TOUCHED).distinct().checkpoint()
 
-    Which seasons received rows is observed during the write itself (one job),
-    and each written partition is replaced in one commit.  A touched season
-    that still has files on disk but no rows any more is overwritten with an
-    empty partition.
-    """
-    spark = rebuilt.sparkSession
-    seen = Observation(f"seasons_{uuid.uuid4().hex}")
-    observed = rebuilt.observe(seen, F.collect_set(F.struct(*REQUESTED)).alias("seasons"))
-    write_partitioned(observed, table_path, REQUESTED, replace="touched")
-    produced = _observed_seasons(seen, rebuilt)
-    empty = spark.createDataFrame([], rebuilt.drop(*REQUESTED).schema)
-    for series, season in touched:
-        if (series, season) in produced:
-            continue
-        partition = _partition_path(spark, table_path, series, season)
-        if exists(spark, partition):
-            empty.write.mode("overwrite").parquet(partition)
 
+def of_seasons(rows: DataFrame, touched: DataFrame, season: str = "season") -> DataFrame:
+    """The rows of touched seasons; requests without a season count as one season."""
+    wanted = touched.toDF("_series", "_season")
+    return rows.join(wanted, F.col("series").eqNullSafe(F.col("_series"))
+                     & F.col(season).eqNullSafe(F.col("_season")), "left_semi")
 
-def _observed_seasons(seen: Observation, rebuilt: DataFrame) -> set[tuple]:
-    """Seasons the write received rows for.
 
-    When adaptive execution finds a stage empty it drops the rest of the plan,
-    observation included, and no metrics arrive; that only happens for an
-    empty result, which is confirmed before answering "none".
+def replace_seasons(rebuilt: DataFrame, table_path: str, touched: DataFrame) -> None:
+    """Replace the touched seasons of one table with ``rebuilt``; empty those without rows.
+
+    Every stored row names the refresh that wrote it.  A touched season that still
+    has rows of an earlier refresh got none from this one, so its partition is
+    overwritten with an empty one.  Only such seasons reach the driver.
     """
-    try:
-        return {(row["series"], row["requested_season"]) for row in seen.get.get("seasons", [])}
-    except Exception:
-        if not rebuilt.isEmpty():
-            raise
-        return set()
+    spark, refresh = rebuilt.sparkSession, uuid.uuid4().hex
+    write_partitioned(rebuilt.withColumn(REFRESH, F.lit(refresh)), table_path, REQUESTED, replace="touched")
+    if not exists(spark, table_path):
+        return
+    stored = StructType([StructField(REFRESH, StringType()), *(rebuilt.schema[name] for name in REQUESTED)])
+    older = (of_seasons(read_partitioned(spark, table_path, stored), touched, "requested_season")
+             .where(~F.col(REFRESH).eqNullSafe(F.lit(refresh))))
+    empty = spark.createDataFrame([], rebuilt.drop(*REQUESTED).schema)
+    for season in older.select(*REQUESTED).distinct().collect():
+        empty.write.mode("overwrite").parquet(_partition_path(spark, table_path, *season))
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
@@ -111,11 +109,11 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
     store_valid_responses(batch, store, batch_id)
     if hook:
         hook(batch_id, "stored")
-    touched = [(r.series, r.season) for r in batch.select(*TOUCHED).distinct().collect()]
-    if not touched:
+    touched = touched_seasons(batch)
+    if touched.isEmpty():
         return
-    touched_df = spark.createDataFrame(touched, "series string, season int")
-    responses = read_store(spark, store, batch.schema).join(touched_df, TOUCHED, "left_semi")
+    responses = of_seasons(read_store(spark, store, batch.schema), touched)
+
     def rebuild(name: str, rebuilt: DataFrame):
         def step() -> None:
             replace_seasons(rebuilt, posixpath.join(out_root, name), touched)

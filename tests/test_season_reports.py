@@ -41,7 +41,8 @@ def odd_seasons(spark):
              response(2, "results", 2021, 1, results_body("x", 1, [result("bea", "1")])),
              response(3, "results", 2022, 1, results_body(2020, 9, [result("cem", "1")]))]
     later = [response(4, "results", 2021, 1, results_body("x", 1, [result("bea", "2")]), fetched=5, landed=90),
-             response(5, "results", 2020, 2, results_body(2020, 2, [result("dov", "1")]), fetched=6, landed=91)]
+             response(5, "results", 2020, 2, results_body(2020, 2, [result("dov", "1")]), fetched=6, landed=91),
+             response(6, "results", None, 1, results_body(2020, 3, [result("eli", "1")]), fetched=7, landed=92)]
     return log(spark, first), log(spark, later)
 
 
@@ -50,7 +51,7 @@ def test_refresh_keeps_rows_of_requests_that_share_a_document_season(spark, odd_
         refresh_batch(batch, number, os.path.join(scratch, "_responses"), scratch)
     expected = race_results(odd_seasons[0].union(odd_seasons[1]))
     got = read_tables(spark, scratch, {name: df.schema for name, df in flat_tables(odd_seasons[0]).items()})
-    assert rows(got["race_results"]) == rows(expected) and expected.count() == 4
+    assert rows(got["race_results"]) == rows(expected) and expected.count() == 5
 
 
 def test_merge_replaces_touched_seasons_only(spark, odd_seasons, scratch):

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitlane.jobs.delivery import weekly_refresh
 from pitlane.plans.tables import race_results
+from pitlane.sinks.publish import PublishError
 from tests.builders import calendar_body, log, response, result, results_body
 
 CHAMPIONSHIPS_DDL = ("series_id bigint, series_code string, series_name string, category string, "
@@ -51,3 +53,47 @@ def test_weekly_run_fetches_rebuilds_and_publishes(spark, scratch):
     assert "transformed/old/Results/2001/Round-1/ConstructorStandings/2001-Round-1-ConstructorStandings.csv" in published
     assert race_results(spark.read.parquet(os.path.join(tables, "api_responses.parquet"))).where(
         F.col("round") == 2).count() == 0
+
+
+def test_later_runs_rewrite_only_what_changed(spark, scratch):
+    tables, home, destination = (os.path.join(scratch, name) for name in ("tables", "home", "published"))
+    log(spark, [response(1, "season", 2023, None, calendar_body(2023, [1])),
+                response(2, "results", 2023, 1, results_body(2023, 1, [result("a", "1")])),
+                response(3, "season", 2024, None, calendar_body(2024, [1]))]
+        ).write.parquet(os.path.join(tables, "api_responses.parquet"))
+    spark.createDataFrame([(1, "tst", "Test Series", None, "http://example.invalid", 2023, None, [10, 5], True)],
+                          CHAMPIONSHIPS_DDL).write.parquet(os.path.join(tables, "championships.parquet"))
+    spark.createDataFrame([], EXPORT_DDL).write.parquet(os.path.join(tables, "export_files.parquet"))
+    answers = {}
+
+    def run():
+        def service(url):
+            body = next((body for end, body in answers.items() if url.endswith(end)), None)
+            return (200, body, None) if body else (503, None, "HTTP 503")
+        return {r.step: r.items for r in weekly_refresh(spark, tables, destination, service, home=home).collect()}
+
+    def written():
+        return {os.path.join(folder, name): os.path.getmtime(os.path.join(folder, name))
+                for top in (destination, os.path.join(home, "tables"))
+                for folder, _, names in os.walk(top) for name in names if not name.startswith(("_", "."))}
+
+    assert run()["rows_race_results"] == 1
+    before = written()
+    quiet = run()
+    assert quiet["files_published"] == 0 and quiet["rows_race_results"] == 1
+    assert written() == before
+
+    answers["/tst/2024/1/results.json"] = results_body(2024, 1, [result("b", "1")])
+    blocked = os.path.join(destination, "RaceResults.csv")
+    os.rename(blocked, blocked + ".kept")
+    os.mkdir(blocked)  # a folder in the file's place makes publishing it fail
+    with pytest.raises(PublishError):
+        run()
+    os.rmdir(blocked)
+    answers.clear()
+    assert run()["rows_race_results"] == 2
+    with open(blocked) as file:
+        assert len(file.readlines()) == 3
+    after = written()
+    old = [path for path in before if "2023" in path]
+    assert old and all(after[path] == before[path] for path in old)
