@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +49,9 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
 
     Returns one row per step with its item count; if a file cannot be published,
     the run fails once the manifest is written.  Seasons from ``first_season`` to
-    ``last_season`` (default: the newest season in the log) are fetched, and the
-    last of them is open.
+    ``last_season`` (default: the year of the run) are fetched.  Those from the newest
+    season with an answer on are open, so a season that ended since the last run is
+    fetched once more.
     """
     work = scratch_dir(spark, "weekly")
     home = home or posixpath.join(work, "home")
@@ -57,9 +59,10 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     log = read_responses(spark, root)
     if exists(spark, answers):
         log = log.unionByName(spark.read.schema(log.schema).parquet(answers))
-    newest = log.agg(F.max("season"), F.max("response_id")).first()
-    last_season = last_season or newest[0] or first_season
-    plan = requests.next_fetch_plan(log, read_championships(spark, root), open_season=last_season,
+    newest = log.agg(F.max(F.when(F.col("status") == 200, F.col("season"))), F.max("response_id")).first()
+    last_season = last_season or dt.datetime.now(dt.timezone.utc).year
+    plan = requests.next_fetch_plan(log, read_championships(spark, root),
+                                    open_season=min(newest[0] or last_season, last_season),
                                     first=first_season, last=last_season)
     fetched = fetch_once(plan, work, transport=transport)
     (fetched.withColumns({"response_id": F.monotonically_increasing_id() + F.lit((newest[1] or 0) + 1),

@@ -100,7 +100,7 @@ def _checkpointed_summary(responses: DataFrame) -> DataFrame:
 
 
 def _pending(summary: DataFrame, championships: DataFrame, first: int, last: int) -> DataFrame:
-    candidates = season_requests(championships, first, last).unionByName(
+    candidates = season_requests(championships, first, last, current_season=last).unionByName(
         _round_requests(summary, championships))
     done = _landed_first_pages(summary)
     return _null_safe_anti(candidates, done, ["kind", "series", "season", "round"])
@@ -122,7 +122,10 @@ def _with_offset(url, offset):
 
 def next_fetch_plan(responses: DataFrame, championships: DataFrame, open_season: int = 2024,
                     first: int = 2000, last: int = 2024) -> DataFrame:
-    """The next weekly run: pending requests, missing next pages and the open season.
+    """The next weekly run: pending requests, missing next pages and the open seasons.
+
+    Championships still running are asked for every season up to ``last``; the
+    seasons from ``open_season`` to ``last`` are open.
 
     One row per request and page; when several reasons apply the first of
     pending, next_page, open_season is kept.  The log is parsed once into a
@@ -130,7 +133,7 @@ def next_fetch_plan(responses: DataFrame, championships: DataFrame, open_season:
     part of the plan is derived from it.
     """
     summary = _checkpointed_summary(responses)
-    requests = season_requests(championships, first, last).unionByName(
+    requests = season_requests(championships, first, last, current_season=last).unionByName(
         _round_requests(summary, championships))
     pending = (_pending(summary, championships, first, last)
                .withColumn("page_offset", F.lit(0)).withColumn("reason", F.lit("pending"))
@@ -142,7 +145,7 @@ def next_fetch_plan(responses: DataFrame, championships: DataFrame, open_season:
     following = following.where(F.col("total") > F.col("page_offset"))
     next_pages = (_null_safe_anti(following, landed.select(*REQUEST_KEY), REQUEST_KEY)
                   .withColumn("reason", F.lit("next_page")).withColumn("_rank", F.lit(2)))
-    open_rows = (requests.where(F.col("season") == open_season)
+    open_rows = (requests.where(F.col("season").between(open_season, max(open_season, last)))
                  .withColumn("page_offset", F.lit(0)).withColumn("reason", F.lit("open_season"))
                  .withColumn("_rank", F.lit(3)))
     columns = REQUEST_KEY + ["url", "reason", "_rank"]

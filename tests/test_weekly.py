@@ -97,3 +97,26 @@ def test_later_runs_rewrite_only_what_changed(spark, scratch):
     after = written()
     old = [path for path in before if "2023" in path]
     assert old and all(after[path] == before[path] for path in old)
+
+
+@pytest.mark.parametrize("last_season", [2025, None])
+def test_running_championships_get_the_calendars_of_new_seasons(spark, scratch, last_season):
+    tables, home = os.path.join(scratch, "tables"), os.path.join(scratch, "home")
+    log(spark, [response(1, "season", 2024, None, calendar_body(2024, [1]))]
+        ).write.parquet(os.path.join(tables, "api_responses.parquet"))
+    spark.createDataFrame([(1, "tst", "Test Series", None, "http://example.invalid", 2024, None, [10, 5], True),
+                           (2, "old", "Old Series", None, "http://example.invalid", 2023, 2024, [10, 5], False)],
+                          CHAMPIONSHIPS_DDL).write.parquet(os.path.join(tables, "championships.parquet"))
+    spark.createDataFrame([], EXPORT_DDL).write.parquet(os.path.join(tables, "export_files.parquet"))
+    calendar = calendar_body(2025, [1, 2])
+
+    def service(url):
+        return (200, calendar, None) if url.endswith("/2025.json") else (404, None, "HTTP 404")
+
+    weekly_refresh(spark, tables, os.path.join(scratch, "published"), service, last_season=last_season, home=home)
+    asked = spark.read.parquet(os.path.join(home, "answers")).where("kind = 'season'")
+    last = last_season or dt.datetime.now(dt.timezone.utc).year
+    assert {(r.series, r.season) for r in asked.collect()} == {
+        ("old", 2023), ("old", 2024), *(("tst", season) for season in range(2024, last + 1))}
+    stored = spark.read.parquet(os.path.join(home, "tables", "season_calendar"))
+    assert stored.where("requested_season = 2025").count() == 2
