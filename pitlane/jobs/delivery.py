@@ -21,6 +21,9 @@ from pitlane.sinks.publish import PublishError, publish
 from pitlane.sources.tables import read_championships, read_export_files, read_responses
 from pitlane.streaming.refresh import of_seasons, read_store, read_tables, refresh_batch, touched_seasons
 
+# Fetched answers get ids from here on; the stored log counts its own up from 1.
+FIRST_ANSWER_ID = 1 << 62
+
 
 def publish_outputs(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Copy every CSV of the export tree to the destination; return the per-file manifest."""
@@ -41,11 +44,12 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     """One scheduled run: fetch what the plan asks for, rebuild the seasons it touched, export and publish them.
 
     ``home`` keeps what runs share: the answers fetched so far, the five tables, and
-    up to which response everything was published.  The first run in a home (or a
+    the ids of the responses whose files were published.  The first run in a home (or a
     run without one) takes the whole stored log and the earlier export's files.
-    Later runs only rebuild and export seasons with new answers, the calendars of
-    their championships and the all-season files; without new answers nothing is
-    rewritten.  A run that failed is made up for by the next one.
+    Later runs only rebuild and export seasons with new responses (fetched, or added
+    to the stored log in any order of ids), the calendars of their championships and
+    the all-season files; without new responses nothing is rewritten.  A run that
+    failed is made up for by the next one.
 
     Returns one row per step with its item count; if a file cannot be published,
     the run fails once the manifest is written.  Seasons from ``first_season`` to
@@ -55,7 +59,7 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     """
     work = scratch_dir(spark, "weekly")
     home = home or posixpath.join(work, "home")
-    answers, tables, published = (posixpath.join(home, name) for name in ("answers", "tables", "published"))
+    answers, tables, processed = (posixpath.join(home, name) for name in ("answers", "tables", "processed"))
     log = read_responses(spark, root)
     if exists(spark, answers):
         log = log.unionByName(spark.read.schema(log.schema).parquet(answers))
@@ -65,23 +69,27 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
                                     open_season=min(newest[0] or last_season, last_season),
                                     first=first_season, last=last_season)
     fetched = fetch_once(plan, work, transport=transport)
-    (fetched.withColumns({"response_id": F.monotonically_increasing_id() + F.lit((newest[1] or 0) + 1),
+    next_id = max((newest[1] or 0) + 1, FIRST_ANSWER_ID)
+    (fetched.withColumns({"response_id": F.monotonically_increasing_id() + F.lit(next_id),
                           "landed_at": F.current_timestamp()})
      .select(*log.columns).write.mode("append").parquet(answers))
     steps = [("requests_sent", fetched.count()),
              ("responses_ok", fetched.where(F.col("status") == 200).count())]
 
     log = read_responses(spark, root).unionByName(spark.read.schema(log.schema).parquet(answers))
-    done = (spark.read.schema("response_id long").parquet(published).agg(F.max("response_id")).first()[0]
-            if exists(spark, published) else None)
-    fresh = (log if done is None else log.where(F.col("response_id") > done)).where(F.col("status") == 200)
+    fresh, run = log.where(F.col("status") == 200), 0
+    first_run = not exists(spark, processed)
+    if not first_run:
+        done = spark.read.schema("run int, response_id long").parquet(processed)
+        fresh = fresh.join(done, "response_id", "left_anti").select(*log.columns)
+        run = done.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
     store = posixpath.join(tables, "_responses")
     files = read_export_files(spark, root).select("path", "length", "content")
-    if done is not None:
+    if not first_run:
         files = files.limit(0)
     exported = {"round_files": 0, "calendar_files": 0, "all_season_files": 0}
     if not fresh.isEmpty():
-        refresh_batch(fresh, done or 0, store, tables)
+        refresh_batch(fresh, run, store, tables)
         export_root = posixpath.join(work, "export")
         exported = _export_seasons(read_store(spark, store, log.schema), touched_seasons(fresh), export_root)
         files = files.unionByName(read_export_tree(spark, export_root).select("path", "length", "content"))
@@ -96,7 +104,7 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     if failed:
         raise PublishError(f"{failed} files were not published; see the manifest below {work}")
     steps.append(("files_failed", failed))
-    log.agg(F.max("response_id").alias("response_id")).write.mode("append").parquet(published)
+    fresh.select(F.lit(run).alias("run"), "response_id").write.mode("append").parquet(processed)
     return spark.createDataFrame(steps, "step string, items bigint")
 
 

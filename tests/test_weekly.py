@@ -120,3 +120,28 @@ def test_running_championships_get_the_calendars_of_new_seasons(spark, scratch,
         ("old", 2023), ("old", 2024), *(("tst", season) for season in range(2024, last + 1))}
     stored = spark.read.parquet(os.path.join(home, "tables", "season_calendar"))
     assert stored.where("requested_season = 2025").count() == 2
+
+
+def test_later_runs_take_added_responses_whatever_their_ids(spark, scratch):
+    tables, home, destination = (os.path.join(scratch, name) for name in ("tables", "home", "published"))
+    stored = os.path.join(tables, "api_responses.parquet")
+    log(spark, [response(10, "season", 2023, None, calendar_body(2023, [1, 2, 3])),
+                response(11, "results", 2023, 1, results_body(2023, 1, [result("a", "1")]))]).write.parquet(stored)
+    spark.createDataFrame([(1, "tst", "Test Series", None, "http://example.invalid", 2023, 2023, [10, 5], True)],
+                          CHAMPIONSHIPS_DDL).write.parquet(os.path.join(tables, "championships.parquet"))
+    spark.createDataFrame([], EXPORT_DDL).write.parquet(os.path.join(tables, "export_files.parquet"))
+
+    def run():
+        steps = weekly_refresh(spark, tables, destination, lambda url: (404, None, "HTTP 404"), home=home)
+        return {r.step: r.items for r in steps.collect()}
+
+    assert run()["rows_race_results"] == 1
+    # one id below those of the first run, one right after them
+    log(spark, [response(5, "results", 2023, 2, results_body(2023, 2, [result("b", "1")])),
+                response(12, "results", 2023, 3, results_body(2023, 3, [result("c", "1")]))]
+        ).write.mode("append").parquet(stored)
+    assert run()["rows_race_results"] == 3
+    with open(os.path.join(destination, "RaceResults.csv")) as file:
+        assert len(file.readlines()) == 4
+    ids = spark.read.parquet(stored, os.path.join(home, "answers")).select("response_id")
+    assert ids.count() == ids.distinct().count()
