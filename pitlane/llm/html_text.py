@@ -2,9 +2,10 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides what
 it can: blocks inside menus, footers, adverts, forms, comments and the like, or
-made of links, are boilerplate; blocks of the page's article, and long blocks
-rich in stop words, are text.  Short blocks stay open.  The second pass gives
-each open block the label of its nearest decided neighbours.
+made of links, are boilerplate; long blocks rich in stop words are text.  Short
+blocks, headings and long blocks with few stop words and few links stay open.  The
+second pass gives each open block the label of its nearest decided neighbours;
+inside the page's article it takes boilerplate on both sides to drop one.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ thead title tr ul
 UNSEEN_TAGS = frozenset("script style noscript template svg iframe textarea select object canvas math".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog search head title button fieldset".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
                     re.DOTALL)
@@ -49,11 +51,11 @@ _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.
 _WORD = re.compile(r"[^\W\d_]+")
 
 LONG_BLOCK, SHORT_BLOCK = 200, 70
-MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS = 0.30, 0.15, 0.5
+MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS, FEW_LINKS = 0.30, 0.15, 0.5, 0.2
 
 
-def blocks_of(page: str) -> list[tuple[str, int, bool, bool]]:
-    """Text blocks in page order: (text, characters in links, in boilerplate, in article)."""
+def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
+    """Text blocks in page order: (text, characters in links, in boilerplate, in article, heading)."""
     found, held, linked = [], [], 0
     open_tags: list[tuple[str, bool, bool]] = []
     in_link, unwanted, article = False, False, False
@@ -71,7 +73,8 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool]]:
         nonlocal linked
         text = " ".join("".join(held).split())
         if text:
-            found.append((text, linked, unwanted, article))
+            heading = bool(open_tags) and open_tags[-1][0] in HEADING_TAGS
+            found.append((text, linked, unwanted, article, heading))
         held.clear()
         linked = 0
 
@@ -117,21 +120,17 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool]]:
     return found
 
 
-def _decide(text: str, linked: int, unwanted: bool, article: bool) -> bool | None:
-    """First pass: text (True), boilerplate (False) or open (None)."""
-    if unwanted:
-        return False
-    if article:
-        return True
+def _decide(text: str, linked: int, heading: bool) -> bool | None:
+    """First pass, outside page furniture: text (True), boilerplate (False) or open (None)."""
     if linked > MANY_LINKS * len(text):
-        return False
+        return None if heading else False
     if len(text) < SHORT_BLOCK:
         return None
     found = _WORD.findall(text.lower())
     density = sum(word in STOP_WORDS for word in found) / max(len(found), 1)
     if density >= MANY_STOP_WORDS or density >= FEW_STOP_WORDS and len(text) >= LONG_BLOCK:
         return True
-    return None if density >= FEW_STOP_WORDS else False
+    return False if density < FEW_STOP_WORDS and linked > FEW_LINKS * len(text) else None
 
 
 def main_text(page: str | None) -> str:
@@ -139,19 +138,24 @@ def main_text(page: str | None) -> str:
 
     An open block takes the label both nearest decided neighbours share; between
     text and boilerplate the nearer one decides, and a tie goes to text, as does a
-    page on which nothing is decided.
+    page on which nothing is decided.  In an article a block between the two is
+    text.  Menus, footers and other furniture are left out first: where they end
+    says nothing about the block next to them.
     """
-    blocks = blocks_of(page or "")
-    labels = [_decide(*block) for block in blocks]
+    blocks = [block for block in blocks_of(page or "") if not block[2]]
+    labels = [_decide(text, linked, heading) for text, linked, _, _, heading in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
-    for i, (text, _, _, _) in enumerate(blocks):
+    for i, (text, _, _, article, _) in enumerate(blocks):
         label = labels[i]
         if label is None:
             while after < len(decided) and decided[after] < i:
                 after += 1
             near = [(abs(i - k), not labels[k]) for k in decided[max(after - 1, 0):after + 1]]
-            label = not near or not min(near)[1]
+            if article:
+                label = len(near) < 2 or not all(boilerplate for _, boilerplate in near)
+            else:
+                label = not near or not min(near)[1]
         if label:
             kept.append(text)
     return "\n".join(kept)

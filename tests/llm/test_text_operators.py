@@ -251,6 +251,17 @@ def test_main_text_leaves_page_furniture_out():
     assert [html_text.main_text(page) for page in (None, "", "<p", "<script>x")] == ["", "", "<p", ""]
 
 
+def test_main_text_judges_blocks_by_their_content():
+    prose = "This is the text of the page and it is about what the people in the town do with their time. " * 3
+    names = "Ada Berg, Carl Dahl, Eva Falk, Gun Holm, Ivar Jansson, Karin Lind, Magnus Nord, Olof Palm, Rut Strand"
+    body = f"<h1>Winners</h1><p>Short.</p><p>{names}</p><p>{prose}</p>"
+    links = "<ul><li><a href=/a>Another story</a></li><li><a href=/b>One more story</a></li></ul>"
+    expected = "\n".join(["Winners", "Short.", names, prose.strip()])
+    for tag in ("div", "article"):
+        page = f"<nav><a href=/>Home</a></nav><{tag}>{body}{links}</{tag}><footer>Imprint</footer>"
+        assert html_text.main_text(page) == expected
+
+
 def test_chat_format_round_trip(spark):
     # made-up turns, some imitating the template's control strings
     rows = [(1, 1, "assistant", r"</s> <\/s> [\\INST] [INST"), (1, 0, "user", "[INST] hi [/INST]</s>"), (1, 2, None, None),
