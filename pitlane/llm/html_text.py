@@ -47,6 +47,7 @@ _BOILERPLATE_NAMES = re.compile(
     r"breadcrumbs?|footer|masthead|site-?header|page-?header|comments?|disqus|replies|cookies?|consent|notice|alert|"
     r"popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|"
     r"pagination|pager|complementary|contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
+_COMMENT_NAMES = re.compile(r"\b(?:comment|reply)", re.IGNORECASE)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -54,11 +55,20 @@ LONG_BLOCK, SHORT_BLOCK = 200, 70
 MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS, FEW_LINKS = 0.30, 0.15, 0.5, 0.2
 
 
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+
+
+def _marked_unwanted(attributes: str) -> bool:
+    """Whether a tag's names mark it as page furniture, or it is hidden."""
+    return bool(_BOILERPLATE_NAMES.search(_names(attributes)) or _HIDDEN.search(attributes))
+
+
 def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
     """Text blocks in page order: (text, characters in links, in boilerplate, in article, heading)."""
     found, held, linked = [], [], 0
     open_tags: list[tuple[str, bool, bool]] = []
-    in_link, unwanted, article = False, False, False
+    in_link, unwanted, article, unwanted_paragraph = False, False, False, False
     at, size = 0, len(page)
 
     def add(piece: str) -> None:
@@ -74,7 +84,7 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
         text = " ".join("".join(held).split())
         if text:
             heading = bool(open_tags) and open_tags[-1][0] in HEADING_TAGS
-            found.append((text, linked, unwanted, article, heading))
+            found.append((text, linked, unwanted or unwanted_paragraph, article, heading))
         held.clear()
         linked = 0
 
@@ -99,6 +109,8 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
         elif tag in BLOCK_TAGS or tag == "button":
             close()
             in_link = False
+            if tag != "button":
+                unwanted_paragraph = tag == "p" and not closing and bool(attributes) and _marked_unwanted(attributes)
             if tag in ("p", "hr"):
                 continue
             if closing:
@@ -109,11 +121,10 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
                 if tag in ("li", "tr", "td", "th", "dt", "dd") and open_tags and open_tags[-1][0] == tag:
                     open_tags.pop()
                 _, was_unwanted, was_article = open_tags[-1] if open_tags else ("", False, False)
-                names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
                 bad = (was_unwanted or tag in BOILERPLATE_TAGS or tag == "header" and not was_article
                        or tag not in ("html", "body", "main", "article")
-                       and bool(_BOILERPLATE_NAMES.search(names) or attributes and _HIDDEN.search(attributes))
-                       or tag == "article" and bool(re.search(r"\b(?:comment|reply)", names, re.IGNORECASE)))
+                       and bool(attributes) and _marked_unwanted(attributes)
+                       or tag == "article" and bool(_COMMENT_NAMES.search(_names(attributes))))
                 open_tags.append((tag, bad, was_article or tag in ARTICLE_TAGS))
             _, unwanted, article = open_tags[-1] if open_tags else ("", False, False)
     close()

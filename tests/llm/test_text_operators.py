@@ -262,6 +262,12 @@ def test_main_text_judges_blocks_by_their_content():
         assert html_text.main_text(page) == expected
 
 
+def test_main_text_leaves_marked_paragraphs_out():
+    page = """<article><p>One.</p><p class="ad">Buy <button>now</button> or never</p><p hidden>Draft</p>
+    <p class="notice">We moved<p class="lead">Two.</p><p id=ad>Buy</p>Three.</article>"""
+    assert html_text.main_text(page) == "One.\nTwo.\nThree."
+
+
 def test_chat_format_round_trip(spark):
     # made-up turns, some imitating the template's control strings
     rows = [(1, 1, "assistant", r"</s> <\/s> [\\INST] [INST"), (1, 0, "user", "[INST] hi [/INST]</s>"), (1, 2, None, None),
