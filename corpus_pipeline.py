@@ -19,9 +19,9 @@ from pitlane.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in no known language, such as empty texts or bare numbers."""
+    """Drop documents in no known language: empty texts, bare numbers, and texts mostly in scripts none of them uses."""
     predicted = predict_languages(documents, train_languages(documents))
-    unknown = predicted.where("lang_pred = 'und'").select("doc_id").distinct()
+    unknown = predicted.where("lang_pred = 'und' or script_score < 0.5").select("doc_id").distinct()
     return documents.join(unknown, documents["doc_id"].eqNullSafe(unknown["doc_id"]), "left_anti")
 
 

@@ -155,11 +155,11 @@ def _best_path(scores: np.ndarray, first_word: np.ndarray, penalty: float) -> np
 
 
 def label_words(points, letters, offsets, model, penalty):
-    """Words of a piece (start, end, first word of each row) and the language of each."""
+    """Words of a piece: start, end, first word of each row, language, and whether a language uses the word's script."""
     starts, ends = runs(letters, offsets)
     first_word = np.searchsorted(starts, offsets)
     if not len(starts) or not model["languages"]:
-        return starts, ends, first_word, np.zeros(len(starts), np.int64)
+        return starts, ends, first_word, np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
     total = np.zeros((len(starts), len(model["languages"])), np.float32)
     triples = _triples(points, letters)
     inside = np.flatnonzero(letters)
@@ -168,18 +168,21 @@ def label_words(points, letters, offsets, model, penalty):
     for k in range(total.shape[1]):
         total[:, k] = np.add.reduceat(model["triples"][triples[inside], k], begin)
     allowed = model["candidates"][_scripts(points[starts])]
-    allowed |= ~allowed.any(1, keepdims=True)
+    known_script = allowed.any(1)
+    allowed |= ~known_script[:, None]
     total[~allowed] -= 1000.0
-    return starts, ends, first_word, _best_path(total, first_word, penalty)
+    return starts, ends, first_word, _best_path(total, first_word, penalty), known_script
 
 
 def predict_languages(documents: DataFrame, model: dict, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``lang_pred``, ``score`` and ``spans`` for each row of ``documents`` (doc_id, text).
+    """``lang_pred``, ``score``, ``spans`` and ``script_score`` for each row of ``documents`` (doc_id, text).
 
     ``score`` is the share of letters in spans of the predicted language; spans
     are (first character, end, language) in reading order.  A text that is null
     or has no letter is ``und`` with score 0 and no spans, as is every text if
     nothing was labelled.  Ties go to the language first in the alphabet.
+    ``script_score`` is the share of letters in words whose script a learned
+    language uses; other words have no language that fits, only a nearest one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -188,7 +191,8 @@ def predict_languages(documents: DataFrame, model: dict, switch_penalty: float =
         names = np.array([*known["languages"], "und"], dtype=object)
         width = len(names)
         for first, end, points, letters, offsets in _code_points(batch.column("text")):
-            starts, ends, first_word, labels = label_words(points, letters, offsets, known, switch_penalty)
+            starts, ends, first_word, labels, known_script = label_words(
+                points, letters, offsets, known, switch_penalty)
             rows = np.repeat(np.arange(end - first), np.diff(first_word))
             held = np.bincount(rows * width + labels, ends - starts, minlength=(end - first) * width)
             held = held.reshape(end - first, width)
@@ -196,6 +200,7 @@ def predict_languages(documents: DataFrame, model: dict, switch_penalty: float =
             known_text = (letters_in > 0) & (width > 1)
             best = np.where(known_text, held.argmax(1), width - 1)
             score = np.where(known_text, held.max(1) / np.maximum(letters_in, 1), 0.0)
+            fitting = np.bincount(rows, (ends - starts) * known_script, minlength=end - first)
             opens = np.ones(len(rows), bool)
             opens[1:] = (rows[1:] != rows[:-1]) | (labels[1:] != labels[:-1])
             opens &= known_text[rows]
@@ -206,11 +211,11 @@ def predict_languages(documents: DataFrame, model: dict, switch_penalty: float =
                  pa.array(names[labels[opens]], pa.string())], ["start", "end", "lang"])
             span_rows = np.searchsorted(rows[opens], np.arange(end - first + 1)).astype(np.int32)
             yield [batch.column("doc_id")[first:end], pa.array(names[best], pa.string()), score,
-                   pa.ListArray.from_arrays(pa.array(span_rows), spans)]
+                   pa.ListArray.from_arrays(pa.array(span_rows), spans), fitting / np.maximum(letters_in, 1)]
 
     return map_batches(documents.select("doc_id", "text"), predict,
                        "doc_id long, lang_pred string, score double, "
-                       "spans array<struct<start: long, end: long, lang: string>>")
+                       "spans array<struct<start: long, end: long, lang: string>>, script_score double")
 
 
 def held_out():

@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from pitlane.llm import (chat_format, decontamination, html_text, language_id, line_dedup, near_duplicates,
                          quality_rules, substring_dedup, suffix_dedup)
 from pitlane.llm.components import connected_components, with_links
@@ -231,6 +232,15 @@ def test_language_spans(spark, nothing):
     assert {row.lang_pred for row in unlabelled.collect()} == {"und"}
 
 
+def test_texts_in_unknown_scripts_are_dropped(spark):
+    known, unknown = "akka bakka dakka takka ", "αβγα δεζα "  # made-up words
+    rows = [(1, known * 20, "xx"), (2, unknown * 20, None), (3, "12 34", None), (4, known * 5 + unknown, None),
+            (5, unknown * 20 + "akka", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, documents, "")
+    assert {row.doc_id for row in kept.collect()} == {1, 4}
+
+
 def test_held_out_languages_are_predicted(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "lang")
