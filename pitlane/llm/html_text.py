@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,38 +39,71 @@ thead title tr ul
 UNSEEN_TAGS = frozenset("script style noscript template svg iframe textarea select object canvas math".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog search head title button fieldset".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+FRAME_TAGS = frozenset("form fieldset header div section table tbody tr td center ul ol li".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-                    re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsored|promo|banner|sidebar|side-?nav|menu|nav|navbar|navigation|"
+# A tag's beginning, and what may stand between it and its end.
+_TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][a-zA-Z0-9-]*))")
+_INSIDE = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""")
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_BOILERPLATE_NAME = re.compile(
+    r"(?:^|[_-])(?:ads?|adverts?|advertisements?|sponsored|promo|banner|sidebar|side-?nav|menu|nav|navbar|navigation|"
     r"breadcrumbs?|footer|masthead|site-?header|page-?header|comments?|disqus|replies|cookies?|consent|notice|alert|"
     r"popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|"
-    r"pagination|pager|complementary|contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
-_COMMENT_NAMES = re.compile(r"\b(?:comment|reply)", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+    r"pagination|pager|complementary|contentinfo|search)(?:$|[_-])", re.IGNORECASE)
+# Names that tell what a page has or lacks, as in "no-sidebar", not what the element is.
+_ABOUT_PAGE = re.compile(r"(?:no|has|have|with|without|not|hide|show)[_-]", re.IGNORECASE)
+_COMMENT_NAMES = re.compile(r"\b(?:comment|reply|replies|disqus)", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"\b(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
 LONG_BLOCK, SHORT_BLOCK = 200, 70
 MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS, FEW_LINKS = 0.30, 0.15, 0.5, 0.2
 
 
-def _names(attributes: str) -> str:
-    return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): one or two or bare for name, one, two, bare in _ATTRIBUTE.findall(text)}
 
 
-def _marked_unwanted(attributes: str) -> bool:
+def _names(attributes: dict[str, str]) -> list[str]:
+    return " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+
+
+def _marked_unwanted(attributes: dict[str, str]) -> bool:
     """Whether a tag's names mark it as page furniture, or it is hidden."""
-    return bool(_BOILERPLATE_NAMES.search(_names(attributes)) or _HIDDEN.search(attributes))
+    return (any(_BOILERPLATE_NAME.search(name) and not _ABOUT_PAGE.match(name) for name in _names(attributes))
+            or attributes.get("hidden", "false").lower() != "false" or attributes.get("aria-hidden", "").lower() == "true"
+            or bool(_HIDING_STYLE.search(attributes.get("style", ""))))
+
+
+class Block(NamedTuple):
+    """A run of text between block-level tags."""
+
+    text: str
+    linked: int          # characters in links
+    furniture: int       # the outermost menu, footer, advert, ... around it, counted from 1; 0: none; -1: a marked paragraph
+    nested: bool         # whether there is furniture inside that furniture around it
+    article: bool        # in an article or <main>
+    heading: bool
+
+
+class _Open(NamedTuple):
+    tag: str
+    furniture: int
+    nested: bool
+    article: bool
+
 
+def blocks_of(page: str) -> tuple[list[Block], set[int]]:
+    """The text blocks in page order, and the furniture that may turn out to be the whole page's frame.
 
-def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
-    """Text blocks in page order: (text, characters in links, in boilerplate, in article, heading)."""
-    found, held, linked = [], [], 0
-    open_tags: list[tuple[str, bool, bool]] = []
-    in_link, unwanted, article, unwanted_paragraph = False, False, False, False
+    Takes time in proportion to the page, also if tags or quotes are never closed.
+    """
+    found: list[Block] = []
+    held: list[str] = []
+    linked, furniture, frames = 0, 0, set()
+    open_tags, counts = [_Open("", 0, False, False)], Counter()
+    in_link, unwanted_paragraph, quotes = False, False, True
     at, size = 0, len(page)
 
     def add(piece: str) -> None:
@@ -83,25 +118,44 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
         nonlocal linked
         text = " ".join("".join(held).split())
         if text:
-            heading = bool(open_tags) and open_tags[-1][0] in HEADING_TAGS
-            found.append((text, linked, unwanted or unwanted_paragraph, article, heading))
+            around = open_tags[-1]
+            found.append(Block(text, linked, around.furniture or -unwanted_paragraph, around.nested or unwanted_paragraph,
+                               around.article, around.tag in HEADING_TAGS))
         held.clear()
         linked = 0
 
+    def end_of_tag(start: int) -> int:
+        """Where the tag's ``>`` is.  If quotes hide it once, they are not to be trusted on this page."""
+        nonlocal quotes
+        if quotes:
+            end = _INSIDE.match(page, start).end()
+            if page[end:end + 1] == ">":
+                return end
+            quotes = False
+        return page.find(">", start)
+
     while at < size:
-        token = _TOKEN.search(page, at)
+        token = _TAG.search(page, at)
         if token is None:
-            add(page[at:])
             break
         add(page[at:token.start()])
         at = token.end()
-        if token[2] is None:
+        if token[1]:
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else size
+            continue
+        end = end_of_tag(at)
+        if end < 0:  # no tag ends after this one
+            at = token.start()
+            break
+        text, at = page[at:end], end + 1
+        if token[3] is None:
             continue
-        tag, closing, attributes = token[2].lower(), bool(token[1]), token[3]
+        tag, closing = token[3].lower(), bool(token[2])
         if tag in UNSEEN_TAGS and not closing:
-            if not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else size
+            if not text.endswith("/"):
+                ending = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
+                at = ending.end() if ending else size
         elif tag == "a":
             in_link = not closing
         elif tag == "br":
@@ -109,32 +163,42 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
         elif tag in BLOCK_TAGS or tag == "button":
             close()
             in_link = False
+            attributes = _attributes(text) if text and not closing else {}
             if tag != "button":
-                unwanted_paragraph = tag == "p" and not closing and bool(attributes) and _marked_unwanted(attributes)
+                unwanted_paragraph = tag == "p" and bool(attributes) and _marked_unwanted(attributes)
             if tag in ("p", "hr"):
                 continue
             if closing:
-                names = [name for name, _, _ in open_tags]
-                if tag in names:
-                    del open_tags[len(names) - 1 - names[::-1].index(tag):]
-            else:
-                if tag in ("li", "tr", "td", "th", "dt", "dd") and open_tags and open_tags[-1][0] == tag:
-                    open_tags.pop()
-                _, was_unwanted, was_article = open_tags[-1] if open_tags else ("", False, False)
-                bad = (was_unwanted or tag in BOILERPLATE_TAGS or tag == "header" and not was_article
-                       or tag not in ("html", "body", "main", "article")
-                       and bool(attributes) and _marked_unwanted(attributes)
-                       or tag == "article" and bool(_COMMENT_NAMES.search(_names(attributes))))
-                open_tags.append((tag, bad, was_article or tag in ARTICLE_TAGS))
-            _, unwanted, article = open_tags[-1] if open_tags else ("", False, False)
+                while counts[tag]:
+                    last = open_tags.pop().tag
+                    counts[last] -= 1
+                    if last == tag:
+                        break
+                continue
+            if tag in ("li", "tr", "td", "th", "dt", "dd") and open_tags[-1].tag == tag:
+                open_tags.pop()
+                counts[tag] -= 1
+            around = open_tags[-1]
+            bad = (tag in BOILERPLATE_TAGS or tag == "header" and not around.article
+                   or tag not in ("html", "body", "main", "article") and bool(attributes) and _marked_unwanted(attributes)
+                   or tag == "article" and any(map(_COMMENT_NAMES.search, _names(attributes))))
+            if bad and not around.furniture:
+                furniture += 1
+                if tag in FRAME_TAGS and not any(map(_COMMENT_NAMES.search, _names(attributes))):
+                    frames.add(furniture)
+            open_tags.append(_Open(tag, around.furniture or furniture * bad, around.nested or bad and around.furniture > 0,
+                                   around.article or tag in ARTICLE_TAGS))
+            counts[tag] += 1
+    add(page[at:])
     close()
-    return found
+    return found, frames
 
 
-def _decide(text: str, linked: int, heading: bool) -> bool | None:
+def _decide(block: Block) -> bool | None:
     """First pass, outside page furniture: text (True), boilerplate (False) or open (None)."""
+    text, linked = block.text, block.linked
     if linked > MANY_LINKS * len(text):
-        return None if heading else False
+        return None if block.heading else False
     if len(text) < SHORT_BLOCK:
         return None
     found = _WORD.findall(text.lower())
@@ -144,6 +208,19 @@ def _decide(text: str, linked: int, heading: bool) -> bool | None:
     return False if density < FEW_STOP_WORDS and linked > FEW_LINKS * len(text) else None
 
 
+def _frame_of_article(blocks: list[Block], frames: set[int]) -> int | None:
+    """On a page without text outside its furniture: the furniture that frames an article, not just a notice."""
+    texts, marked = Counter(), set()
+    for block in blocks:
+        if block.furniture in frames and not block.nested:
+            if _decide(block):
+                texts[block.furniture] += 1
+            if block.article:
+                marked.add(block.furniture)
+    fitting = [(n, frame) for frame, n in texts.items() if n > 1 or frame in marked]
+    return max(fitting)[1] if fitting else None
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none.
 
@@ -151,24 +228,30 @@ def main_text(page: str | None) -> str:
     text and boilerplate the nearer one decides, and a tie goes to text, as does a
     page on which nothing is decided.  In an article a block between the two is
     text.  Menus, footers and other furniture are left out first: where they end
-    says nothing about the block next to them.
+    says nothing about the block next to them.  A form or a named element around the
+    whole article is no furniture.
     """
-    blocks = [block for block in blocks_of(page or "") if not block[2]]
-    labels = [_decide(text, linked, heading) for text, linked, _, _, heading in blocks]
+    found, frames = blocks_of(page or "")
+    blocks = [block for block in found if not block.furniture]
+    labels = [_decide(block) for block in blocks]
+    if frames and True not in labels:
+        frame = _frame_of_article(found, frames)
+        blocks = [block for block in found if not block.furniture or block.furniture == frame and not block.nested]
+        labels = [_decide(block) for block in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
-    for i, (text, _, _, article, _) in enumerate(blocks):
+    for i, block in enumerate(blocks):
         label = labels[i]
         if label is None:
             while after < len(decided) and decided[after] < i:
                 after += 1
             near = [(abs(i - k), not labels[k]) for k in decided[max(after - 1, 0):after + 1]]
-            if article:
+            if block.article:
                 label = len(near) < 2 or not all(boilerplate for _, boilerplate in near)
             else:
                 label = not near or not min(near)[1]
         if label:
-            kept.append(text)
+            kept.append(block.text)
     return "\n".join(kept)
 
 
