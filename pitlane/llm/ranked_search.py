@@ -8,7 +8,8 @@ of their score exactly.  So the long lists of common terms are never gone throug
 
 All queries are answered together.  The k-th best score comes from a first round
 over the rarest terms: its k best documents are scored in full, and no later result
-can be worse than the worst of them.
+can be worse than the worst of them.  Further terms update accumulators until little
+is left to add; those that can still reach the k-th best score are then completed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pitlane.llm.batches import LOWER, hash_runs, map_batches, pieces, runs, sto
 from pitlane.sources.tables import read_table
 
 FIRST_ROUND = 1000  # the first round ends with the term that brings its documents to this many
+LITTLE_LEFT = 0.5   # accumulators are updated term by term until the rest is under this share of the k-th best score
 
 # Terms are runs of ASCII letters, digits and characters beyond ASCII.
 _IN_TERM = np.array([chr(i).isalnum() or i >= 128 for i in range(256)])
@@ -69,8 +71,8 @@ def _score(batch):
     yield [batch.column(name) for name in ("query", "row", "key")] + [pa.array(scores, pa.int64())]
 
 
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "key", "row")
+def _best(scores: DataFrame, k: int, *ties: str) -> DataFrame:
+    order = Window.partitionBy("query").orderBy(F.desc("score"), *ties)
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -108,8 +110,10 @@ def search(queries: DataFrame, documents: DataFrame, k: int = 10, query_id: str
     term_lists = terms.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("held"))
 
     def accumulated(chosen: DataFrame) -> DataFrame:
-        return (postings(chosen.select("query", "term", "weight")).groupBy("query", "row", "key")
-                .agg(F.sum(F.col("weight") * F.col("share")).alias("score")))
+        """Scores of ``chosen`` (query, term, weight, creates); a document needs one term that ``creates``."""
+        return (postings(chosen.select("query", "term", "weight", "creates")).groupBy("query", "row")
+                .agg(F.sum(F.col("weight") * F.col("share")).alias("score"), F.max("creates").alias("created"))
+                .where("created").drop("created"))
 
     def completed(accumulators: DataFrame) -> DataFrame:
         pairs = (accumulators.select("query", "row")
@@ -118,15 +122,22 @@ def search(queries: DataFrame, documents: DataFrame, k: int = 10, query_id: str
                        "query"))
         return map_batches(pairs, _score, "query long, row long, key long, score long")
 
-    first = stored(_best(accumulated(terms.where(F.col("rarer") < FIRST_ROUND)), k), "first-accumulators")
-    reached = stored(completed(first).groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("score"))
-                     .where(F.col("n") == k).select("query", F.col("score").alias("kth")), "kth-scores")
-    limited = stored(terms.join(reached, "query", "left").withColumn("kth", F.coalesce("kth", F.lit(0))), "query-limits")
-    rest = limited.groupBy("query", "kth").agg(
-        F.coalesce(F.max(F.when(F.col("left") < F.col("kth"), F.col("left"))), F.lit(0)).alias("rest"))
-    survivors = stored(accumulated(limited.where(F.col("left") >= F.col("kth"))).join(rest, "query")
-                       .where(F.col("score") + F.col("rest") >= F.col("kth")), "accumulators")
-    results = _best(completed(survivors).where("score > 0"), k)
+    def kth_best(accumulators: DataFrame) -> DataFrame:
+        """A score that ``k`` documents of a query reach: that of its ``k`` leading ones, in full."""
+        leading = stored(_best(accumulators, k, "row"), "leading")
+        return stored(completed(leading).groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+                      .where(F.col("n") == k).select("query", "kth"), "kth-scores")
+
+    reached = kth_best(accumulated(terms.where(F.col("rarer") < FIRST_ROUND).withColumn("creates", F.lit(True))))
+    limited = (terms.join(reached, "query", "left").withColumn("kth", F.coalesce("kth", F.lit(0)))
+               .withColumn("creates", F.col("left") >= F.col("kth")))
+    limited = stored(limited.withColumn("updates", F.col("left") >= LITTLE_LEFT * F.col("kth")), "query-limits")
+    rest = limited.groupBy("query", "kth").agg(F.coalesce(F.max(F.when(~F.col("updates"), F.col("left"))), F.lit(0)).alias("rest"))
+    accumulators = stored(accumulated(limited.where("updates")).join(rest, "query")
+                          .where(F.col("score") + F.col("rest") >= F.col("kth")).drop("kth"), "accumulators")
+    survivors = (accumulators.join(kth_best(accumulators), "query", "left")
+                 .where(F.col("kth").isNull() | (F.col("score") + F.col("rest") >= F.col("kth"))))
+    results = _best(completed(survivors).where("score > 0"), k, "key", "row")
     return results.join(asked.select(F.col("row").alias("query"), F.col("key").alias(query_id)), "query").select(
         query_id, "rank", F.col("key").alias("doc_id"), "score")
 
