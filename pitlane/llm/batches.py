@@ -7,6 +7,7 @@ size of an Arrow batch.  A single text longer than a piece is scanned whole.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,10 +35,19 @@ def map_batches(df: DataFrame, fn: Callable, schema: str, prepare: Callable | No
             for columns in fn(batch, *prepared):
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def give_back_memory() -> None:
+    """Return what a task freed to the system: Python workers stay alive beside the JVM when they have nothing to do."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so that later steps
     neither repeat the work nor depend on files of a single executor.  The shuffle
@@ -153,3 +163,19 @@ def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def blank_id():
     """Stands for a missing doc_id: smaller than every real one."""
     return F.lit(-(2 ** 63)).cast("long")
+
+
+def text_key():
+    """Tells apart rows that share a doc_id; a null text counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def without_rows(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """``documents`` without the rows that ``gone`` (id, text_key) names.
+
+    What goes is stored first: Spark then knows how little it is, and need not shuffle the texts.
+    """
+    gone = stored(gone.select("id", "text_key").distinct(), "dropped")
+    return (documents.select(F.struct("*").alias("row"), F.coalesce("doc_id", blank_id()).alias("id"),
+                             text_key().alias("text_key"))
+            .join(gone, ["id", "text_key"], "left_anti").select("row.*"))

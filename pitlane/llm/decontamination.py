@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import blank_id
+from pitlane.llm.batches import blank_id, without_rows
 from pitlane.llm.line_dedup import LOWER, UPPER, without_places
 from pitlane.sources.tables import read_table
 
@@ -77,13 +77,13 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     empty benchmark removes nothing.
     """
     found = find_benchmark_words(documents, benchmark, window)
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select(F.struct("*").alias("row"), text.alias("text"),
-                            F.coalesce("doc_id", blank_id()).alias("id"), F.xxhash64(text).alias("text_key"))
     if remove == "documents":
-        return rows.join(found, ["id", "text_key"], "left_anti").select("row.*")
+        return without_rows(documents, found)
     if remove != "words":
         raise ValueError(f"unknown removal: {remove}")
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select(F.struct("*").alias("row"), text.alias("text"),
+                            F.coalesce("doc_id", blank_id()).alias("id"), F.xxhash64(text).alias("text_key"))
     gaps = F.split("text", WORDS, -1)
     pieces = F.zip_with(F.regexp_extract_all("text", F.lit(f"({WORDS})"), F.lit(1)),
                         F.slice(gaps, F.lit(2), F.size(gaps)), lambda word, gap: F.concat(word, gap))

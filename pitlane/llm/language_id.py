@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import MIX, map_batches, mixed, per_row, runs
+from pitlane.llm.batches import MIX, map_batches, mixed, per_row, runs, text_key
 from pitlane.sources.tables import read_table
 
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
 MAX_LANGUAGES = 256
-PIECE_CHARS = 2_000_000  # texts whose words advance together; more of them mean fewer steps in all
+PIECE_CHARS = 1_000_000  # texts whose words advance together; more of them mean fewer steps in all
+ROWS_AT_ONCE = 200       # texts turned into Python strings at a time
 
 # First code points of Unicode blocks whose letters belong to one script; a range ends where the next begins.
 SCRIPT_STARTS = [
@@ -52,11 +53,11 @@ def _code_points(texts: pa.Array):
     """Runs of rows with their lower-case code points, letter marks and row offsets."""
     letter, lower = _letters()
     first, size, held = 0, 0, []
-    values = texts.to_pylist()
+    values = (text for at in range(0, len(texts), ROWS_AT_ONCE) for text in texts[at:at + ROWS_AT_ONCE].to_pylist())
     for i, text in enumerate(values):
         held.append(text or "")
         size += len(held[-1])
-        if size > PIECE_CHARS or i + 1 == len(values):
+        if size > PIECE_CHARS or i + 1 == len(texts):
             points = np.frombuffer("".join(held).encode("utf-32-le", "replace"), np.uint32)
             points = np.minimum(points, np.uint32(0x32000))
             yield first, i + 1, lower[points], letter[points], np.cumsum([0, *map(len, held)])
@@ -177,6 +178,7 @@ def label_words(points, letters, offsets, model, penalty):
 def predict_languages(documents: DataFrame, model: dict, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``lang_pred``, ``score``, ``spans`` and ``script_score`` for each row of ``documents`` (doc_id, text).
 
+    ``text_key`` tells rows with one doc_id apart.
     ``score`` is the share of letters in spans of the predicted language; spans
     are (first character, end, language) in reading order.  A text that is null
     or has no letter is ``und`` with score 0 and no spans, as is every text if
@@ -210,11 +212,11 @@ def predict_languages(documents: DataFrame, model: dict, switch_penalty: float =
                 [pa.array((starts - base)[opens]), pa.array((ends - base)[closes]),
                  pa.array(names[labels[opens]], pa.string())], ["start", "end", "lang"])
             span_rows = np.searchsorted(rows[opens], np.arange(end - first + 1)).astype(np.int32)
-            yield [batch.column("doc_id")[first:end], pa.array(names[best], pa.string()), score,
+            yield [batch.column("doc_id")[first:end], batch.column("text_key")[first:end], pa.array(names[best], pa.string()), score,
                    pa.ListArray.from_arrays(pa.array(span_rows), spans), fitting / np.maximum(letters_in, 1)]
 
-    return map_batches(documents.select("doc_id", "text"), predict,
-                       "doc_id long, lang_pred string, score double, "
+    return map_batches(documents.select("doc_id", "text", text_key().alias("text_key")), predict,
+                       "doc_id long, text_key long, lang_pred string, score double, "
                        "spans array<struct<start: long, end: long, lang: string>>, script_score double")
 
 

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import MIX, blank_id, map_batches, mixed, pieces, stored, windows, words
+from pitlane.llm.batches import (MIX, blank_id, map_batches, mixed, pieces, stored, text_key, windows, without_rows,
+                                 words)
 from pitlane.llm.components import connected_components, with_links
 from pitlane.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def _sketch_rows(size: int):
                 keys[0, filled] = np.add.reduceat(mixed(values), bounds[filled])
                 keys[1, filled] = np.add.reduceat(mixed(values + MIX), bounds[filled])
             packed = registers(values, bounds)
-            yield [batch.column("id")[first:end], sizes, keys[0].view(np.int64), keys[1].view(np.int64),
+            yield [batch.column("id")[first:end], batch.column("text_key")[first:end], sizes, keys[0].view(np.int64), keys[1].view(np.int64),
                    pa.array([row.tobytes() for row in packed], pa.binary())]
     return sketch
 
@@ -182,7 +183,7 @@ def pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: int) ->
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int = 80) -> DataFrame:
-    """``n_shingles`` and ``component_id`` (the smallest doc_id of the group) for each doc_id.
+    """``n_shingles``, ``component_id`` (the smallest doc_id of the group) and ``text_key`` for each doc_id.
 
     Two documents are linked when their shingle sets have a Jaccard similarity of
     at least ``threshold`` percent; groups are what links connect.  Words are
@@ -192,8 +193,10 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
     one row; rows that share a doc_id but not a text are grouped text by text.
     """
     texts = documents.select(F.coalesce("doc_id", blank_id()).alias("id"), "text")
-    sketches = stored(map_batches(texts, _sketch_rows(shingle), "id long, n_shingles long, key_a long, key_b long, "
-                                  "sketch binary"), "sketches")
+    sketches = stored(map_batches(documents.select(F.coalesce("doc_id", blank_id()).alias("id"), "text",
+                                                   text_key().alias("text_key")), _sketch_rows(shingle),
+                                  "id long, text_key long, n_shingles long, key_a long, key_b long, sketch binary"),
+                      "sketches")
     filled = sketches.where("n_shingles > 0")
     # documents with equal sets are one node, named after the first of them
     nodes = stored(filled.groupBy("key_a", "key_b").agg(F.min("id").alias("node"), F.min("n_shingles").alias("n"),
@@ -253,16 +256,20 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
             labels = with_links(labels, found)
     named = nodes.select("key_a", "key_b", "node").join(labels.toDF("node", "label"), "node", "left").select(
         "key_a", "key_b", F.coalesce("label", "node").alias("component"))
-    return (sketches.select("id", "n_shingles", "key_a", "key_b").join(named, ["key_a", "key_b"], "left")
+    return (sketches.select("id", "text_key", "n_shingles", "key_a", "key_b").join(named, ["key_a", "key_b"], "left")
             .select(F.when(F.col("id") != blank_id(), F.col("id")).alias("doc_id"), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")))
+                    F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),
+                    "text_key"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 5, threshold: int = 80) -> DataFrame:
-    """``documents`` with only the smallest doc_id of each group of near-duplicates."""
+    """``documents`` with only the smallest doc_id of each group of near-duplicates.
+
+    A row goes for its own text: others with its doc_id stay if theirs is in no group.
+    """
     groups = near_duplicate_groups(documents.select("doc_id", "text"), shingle, threshold)
-    gone = groups.where(F.coalesce("doc_id", blank_id()) != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti")
+    own = F.coalesce("doc_id", blank_id())
+    return without_rows(documents, groups.where(own != F.col("component_id")).select(own.alias("id"), "text_key"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

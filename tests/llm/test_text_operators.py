@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -278,6 +279,27 @@ def test_main_text_leaves_marked_paragraphs_out():
     assert html_text.main_text(page) == "One.\nTwo.\nThree."
 
 
+@pytest.mark.parametrize("frame", [
+    '<div style="overflow:hidden">{}</div>', '<div class="content no-sidebar">{}</div>', "<form action=/>{}</form>",
+    '<form id="aspnetForm"><div class="menu">Home</div>{}<div class="footer">Imprint</div></form>',
+    '<div class="sidebar-layout">{}<div class="sidebar">Other</div></div>', '<div data-role="x" aria-hidden="false">{}</div>'])
+def test_main_text_inside_frames(frame):
+    prose = "This is the text of the page and it is about what the people in the town do with their time."
+    article = f"<h1>Title</h1><p>{prose}</p><p>{prose}</p>"
+    notice = "<div class=cookie-notice><p>We use cookies on this site and we think that you are happy with all of it.</div>"
+    for body in (article, f"<article>{article}</article>"):
+        assert html_text.main_text("<nav>Menu</nav>" + frame.format(body) + notice) == "\n".join(["Title", prose, prose])
+    assert html_text.main_text(frame.format("") + notice) == ""
+
+
+def test_broken_pages_take_linear_time():
+    prose = "This is the text of the page and it is about what the people in the town do with their time."
+    for broken in ("<a ", '<a href="x ', "<a '", "<!", "<!--", "<div>", "<div></li>", "</div>", "<script>", "&", '<p a="'):
+        began = time.perf_counter()
+        html_text.main_text(f"<p>{prose}</p>" + broken * (1_000_000 // len(broken)) + "<p>end</p>")
+        assert time.perf_counter() - began < 5, broken
+
+
 def test_chat_format_round_trip(spark):
     # made-up turns, some imitating the template's control strings
     rows = [(1, 1, "assistant", r"</s> <\/s> [\\INST] [INST"), (1, 0, "user", "[INST] hi [/INST]</s>"), (1, 2, None, None),
