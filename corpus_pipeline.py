@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import stored
+from pitlane.llm.batches import blank_id, stored, without_rows
 from pitlane.llm.decontamination import decontaminate
 from pitlane.llm.language_id import predict_languages, train_languages
 from pitlane.llm.line_dedup import drop_repeated_lines
@@ -21,8 +21,8 @@ from pitlane.sources.tables import read_table
 def identify_language(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Drop documents in no known language: empty texts, bare numbers, and texts mostly in scripts none of them uses."""
     predicted = predict_languages(documents, train_languages(documents))
-    unknown = predicted.where("lang_pred = 'und' or script_score < 0.5").select("doc_id").distinct()
-    return documents.join(unknown, documents["doc_id"].eqNullSafe(unknown["doc_id"]), "left_anti")
+    unknown = predicted.where("lang_pred = 'und' or script_score < 0.5")
+    return without_rows(documents, unknown.select(F.coalesce("doc_id", blank_id()).alias("id"), "text_key"))
 
 
 def drop_lines(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
