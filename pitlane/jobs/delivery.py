@@ -83,15 +83,14 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
         done = spark.read.schema("run int, response_id long").parquet(processed)
         fresh = fresh.join(done, "response_id", "left_anti").select(*log.columns)
         run = done.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
-    store = posixpath.join(tables, "_responses")
     files = read_export_files(spark, root).select("path", "length", "content")
     if not first_run:
         files = files.limit(0)
     exported = {"round_files": 0, "calendar_files": 0, "all_season_files": 0}
     if not fresh.isEmpty():
-        refresh_batch(fresh, run, store, tables)
+        refresh_batch(fresh, run, tables)
         export_root = posixpath.join(work, "export")
-        exported = _export_seasons(read_store(spark, store, log.schema), touched_seasons(fresh), export_root)
+        exported = _export_seasons(read_store(spark, tables, log.schema), touched_seasons(fresh), export_root)
         files = files.unionByName(read_export_tree(spark, export_root).select("path", "length", "content"))
     schemas = {name: table.schema for name, table in flat_tables(log.limit(0)).items()}
     steps += [(f"rows_{name}", table.count()) for name, table in read_tables(spark, tables, schemas).items()]

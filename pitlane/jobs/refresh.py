@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pitlane.plans.tables import race_results
 from pitlane.session import scratch_dir
-from pitlane.sinks.tables import REQUESTED, write_partitioned
+from pitlane.sinks.snapshots import Refresh, read_snapshot, season_part
 from pitlane.sources.tables import read_responses
-from pitlane.streaming.refresh import of_seasons, read_by_request, replace_seasons, touched_seasons
+from pitlane.streaming.refresh import of_seasons, touched_seasons
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -21,18 +21,22 @@ def merge_touched_seasons(spark: SparkSession, root: str, cutoff: dt.datetime =
                           table_path: str | None = None) -> DataFrame:
     """Build race results from what landed before ``cutoff``, then upsert what landed after.
 
-    Every (series, season) that received a race-results response after the
-    cutoff is rebuilt from all of its documents and replaces its partitions;
-    other seasons stay as they are on disk.
+    Every (series, season) that received a race-results response after the cutoff is
+    rebuilt from all of its documents; other seasons stay as they are on disk.  Readers
+    of ``table_path`` see the table before the upsert or after it, nothing between.
     """
-    work = scratch_dir(spark, "merge")
-    table_path = table_path or posixpath.join(work, "race_results")
+    table_path = table_path or posixpath.join(scratch_dir(spark, "merge"), "tables")
     responses = read_responses(spark, root)
     landed_at = F.col("landed_at")
-    base = race_results(responses.where(landed_at < F.lit(cutoff)), keep=["requested_season"])
-    write_partitioned(base, table_path, REQUESTED)
-    updates = responses.where((landed_at >= F.lit(cutoff)) & (F.col("kind") == "results"))
-    touched = touched_seasons(updates)
+
+    def rebuild(seasons: DataFrame, documents: DataFrame) -> None:
+        refresh = Refresh(spark, table_path, seasons.select(season_part().alias("part")).distinct())
+        refresh.write("race_results", race_results(documents, keep=["requested_season"]), "requested_season")
+        refresh.switch()
+
+    base = responses.where(landed_at < F.lit(cutoff))
+    rebuild(touched_seasons(base), base)
+    touched = touched_seasons(responses.where((landed_at >= F.lit(cutoff)) & (F.col("kind") == "results")))
     if not touched.isEmpty():
-        replace_seasons(race_results(of_seasons(responses, touched), keep=["requested_season"]), table_path, touched)
-    return read_by_request(spark, table_path, base.drop("requested_season").schema)
+        rebuild(touched, of_seasons(responses, touched))
+    return read_snapshot(spark, table_path, "race_results", race_results(responses).schema)

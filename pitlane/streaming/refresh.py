@@ -2,71 +2,48 @@
 
 Each micro-batch:
 
-1. stores its valid responses in a response store, under a folder named by the
-   batch id and partitioned by (series, season).  Rewriting the same batch after
-   a failure replaces that folder, so no response is stored twice;
-2. finds the (series, season) pairs the batch touched;
-3. rebuilds the five tables (side by side) for exactly those seasons from *all*
-   stored responses of those seasons, so a late-arriving older answer never wins over a newer one and an empty newer
-   answer does replace a full one;
-4. replaces only those seasons' partitions in each table, and empties the
-   partition of a touched season that no longer has rows.
-
-The tables are partitioned by the season that was asked for.  A document may name
-another season, or none; keyed by that, the rows of several requests would share a
-partition, and rebuilding one of them would delete the others.
-
-Every step is idempotent, so a batch that fails half-way is simply run again
-when the query restarts from its checkpoint: nothing is applied twice and
-nothing is skipped.  Progress (which input files were read) lives in the
-checkpoint, so a restart reads only rows not yet processed.
+1. finds the seasons (of a championship) that its valid responses belong to;
+2. merges them with the responses stored for exactly those seasons.  The store keeps
+   the latest valid answer to each request, which is all that the tables need, so it
+   stays as small as the documents in use;
+3. rebuilds the five tables (side by side) for those seasons from the merged store, so
+   a late-arriving older answer never wins over a newer one and an empty newer answer
+   does replace a full one;
+4. switches readers to the new store and tables, all at once (see
+   :mod:`pitlane.sinks.snapshots`).
+
+Seasons are those asked for: a document may name another one, or none.
+
+A batch that fails half-way has changed nothing and is run again when the query
+restarts from its checkpoint; one that is run twice gives the same tables.  Progress
+(which input files were read) lives in the checkpoint.
 """
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from pitlane.plans.concurrency import run_together
 from pitlane.plans.tables import QUALIFYING_MIN_SEASON, flat_tables, row_counts
 from pitlane.schemas import FLAT_TABLES
 from pitlane.session import shared_root
-from pitlane.sinks.tables import REQUESTED, read_partitioned, write_partitioned
-from pitlane.sinks.paths import exists
-from pitlane.sources.responses import parse_body
+from pitlane.sinks.snapshots import Refresh, read_snapshot, season_part
+from pitlane.sources.responses import latest_per_request, parse_body
 
 TOUCHED = ["series", "season"]
-REFRESH = "refresh_id"
-
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"      # the folder Spark gives a missing partition value
+STORE = "responses"
 
 BatchHook = Callable[[int, str], None]
 
 
-def store_valid_responses(batch: DataFrame, store: str, batch_id: int) -> None:
-    """Write the batch's valid responses under ``store/batch_id=N``, partitioned by season."""
-    valid = (batch.where(F.col("status") == 200)
-             .where(parse_body(F.col("body"), None).isNotNull()))
-    (valid.hint("rebalance", *TOUCHED).write.mode("overwrite").partitionBy(*TOUCHED)
-     .parquet(posixpath.join(store, f"batch_id={batch_id}")))
-
-
-def read_store(spark: SparkSession, store: str, schema) -> DataFrame:
-    """All stored responses, whatever batch stored them."""
-    return spark.read.schema(schema).option("basePath", store).parquet(store)
-
-
-def _partition_path(spark: SparkSession, table_path: str, series: str, season) -> str:
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    season_text = NO_VALUE if season is None else str(season)
-    return posixpath.join(table_path, f"series={escape.escapePathName(NO_VALUE if series is None else series)}",
-                          f"requested_season={escape.escapePathName(season_text)}")
+def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The stored responses that the current tables were built from."""
+    return read_snapshot(spark, root, STORE, schema)
 
 
 def touched_seasons(responses: DataFrame) -> DataFrame:
@@ -82,57 +59,30 @@ def of_seasons(rows: DataFrame, touched: DataFrame, season: str = "season") -> D
                      & F.col(season).eqNullSafe(F.col("_season")), "left_semi")
 
 
-def replace_seasons(rebuilt: DataFrame, table_path: str, touched: DataFrame) -> None:
-    """Replace the touched seasons of one table with ``rebuilt``; empty those without rows.
-
-    Every stored row names the refresh that wrote it.  A touched season that still
-    has rows of an earlier refresh got none from this one, so its partition is
-    overwritten with an empty one.  Only such seasons reach the driver.
-    """
-    spark, refresh = rebuilt.sparkSession, uuid.uuid4().hex
-    write_partitioned(rebuilt.withColumn(REFRESH, F.lit(refresh)), table_path, REQUESTED, replace="touched")
-    if not exists(spark, table_path):
-        return
-    stored = StructType([StructField(REFRESH, StringType()), *(rebuilt.schema[name] for name in REQUESTED)])
-    older = (of_seasons(read_partitioned(spark, table_path, stored), touched, "requested_season")
-             .where(~F.col(REFRESH).eqNullSafe(F.lit(refresh))))
-    empty = spark.createDataFrame([], rebuilt.drop(*REQUESTED).schema)
-    for season in older.select(*REQUESTED).distinct().collect():
-        empty.write.mode("overwrite").parquet(_partition_path(spark, table_path, *season))
-
-
-def refresh_batch(batch: DataFrame, batch_id: int, store: str, out_root: str,
-                  min_season: int | None = QUALIFYING_MIN_SEASON,
+def refresh_batch(batch: DataFrame, batch_id: int, root: str, min_season: int | None = QUALIFYING_MIN_SEASON,
                   hook: BatchHook | None = None) -> None:
     """Apply one micro-batch of responses to the store and the five tables."""
     spark = batch.sparkSession
-    store_valid_responses(batch, store, batch_id)
+    valid = batch.where(F.col("status") == 200).where(parse_body(F.col("body"), None).isNotNull())
+    parts = touched_seasons(valid).select(season_part().alias("part")).distinct()
+    if parts.isEmpty():
+        return
+    refresh = Refresh(spark, root, parts)
+    earlier = read_snapshot(spark, root, STORE, batch.schema, refresh.before, parts)
+    responses = refresh.write(STORE, latest_per_request(earlier.unionByName(valid)))
     if hook:
         hook(batch_id, "stored")
-    touched = touched_seasons(batch)
-    if touched.isEmpty():
-        return
-    responses = of_seasons(read_store(spark, store, batch.schema), touched)
-
-    def rebuild(name: str, rebuilt: DataFrame):
-        def step() -> None:
-            replace_seasons(rebuilt, posixpath.join(out_root, name), touched)
-            if hook:
-                hook(batch_id, name)
-        return step
-
-    tables = flat_tables(responses, min_season, share_gate=True, keep=["requested_season"])
-    run_together({name: rebuild(name, rebuilt) for name, rebuilt in tables.items()})
+    refresh.write_all(flat_tables(responses, min_season, share_gate=True, keep=["requested_season"]), "requested_season",
+                      (lambda name: hook(batch_id, name)) if hook else None)
+    refresh.switch()
 
 
 def start_refresh(stream: DataFrame, out_root: str, checkpoint: str,
                   min_season: int | None = QUALIFYING_MIN_SEASON, hook: BatchHook | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Start the refresh over a stream of response rows (the ``api_responses`` columns)."""
-    store = posixpath.join(out_root, "_responses")
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, batch_id, store, out_root, min_season, hook)
+        refresh_batch(batch, batch_id, out_root, min_season, hook)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint).queryName(f"refresh_{uuid.uuid4().hex[:8]}"))
@@ -140,20 +90,9 @@ def start_refresh(stream: DataFrame, out_root: str, checkpoint: str,
     return writer.start()
 
 
-def read_by_request(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table partitioned by requested season, with the columns of ``schema``."""
-    stored = StructType([*schema.fields, StructField("requested_season", IntegerType())])
-    return read_partitioned(spark, path, stored).select(*schema.fieldNames())
-
-
 def read_tables(spark: SparkSession, out_root: str, schemas: dict) -> dict[str, DataFrame]:
-    """The five refreshed tables, read with their declared schemas (empty if never written)."""
-    tables = {}
-    for name in FLAT_TABLES:
-        path = posixpath.join(out_root, name)
-        tables[name] = (read_by_request(spark, path, schemas[name]) if exists(spark, path)
-                        else spark.createDataFrame([], schemas[name]))
-    return tables
+    """The five refreshed tables of the newest snapshot, with their declared schemas (empty if never written)."""
+    return {name: read_snapshot(spark, out_root, name, schemas[name]) for name in FLAT_TABLES}
 
 
 def refreshed_row_counts(spark: SparkSession, out_root: str, responses_schema) -> DataFrame:

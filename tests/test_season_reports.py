@@ -48,7 +48,7 @@ def odd_seasons(spark):
 
 def test_refresh_keeps_rows_of_requests_that_share_a_document_season(spark, odd_seasons, scratch):
     for number, batch in enumerate(odd_seasons):
-        refresh_batch(batch, number, os.path.join(scratch, "_responses"), scratch)
+        refresh_batch(batch, number, scratch)
     expected = race_results(odd_seasons[0].union(odd_seasons[1]))
     got = read_tables(spark, scratch, {name: df.schema for name, df in flat_tables(odd_seasons[0]).items()})
     assert rows(got["race_results"]) == rows(expected) and expected.count() == 5

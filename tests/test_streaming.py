@@ -13,7 +13,8 @@ from pitlane.plans.tables import flat_tables, race_results, row_counts
 from pitlane.sources.tables import read_responses
 from pitlane.streaming.health import start_health
 from pitlane.streaming.landing import start_landing
-from pitlane.streaming.refresh import read_tables, refreshed_row_counts, start_refresh
+from pitlane.sinks.snapshots import read_snapshot, season_part, seasons_in_force, snapshot_names
+from pitlane.streaming.refresh import STORE, read_store, read_tables, refresh_batch, refreshed_row_counts, start_refresh
 
 
 def _split_by_arrival(spark, responses, folder, parts=3):
@@ -106,4 +107,46 @@ def test_refresh_clears_a_season_whose_rows_vanished(spark, scratch):
     schemas = {name: df.schema for name, df in flat_tables(first).items()}
     refreshed = read_tables(spark, out, schemas)["race_results"]
     assert sorted((r.season, r.driver_code or r.given_name) for r in refreshed.collect()) == [(2021, "C")]
-    assert os.path.isdir(os.path.join(out, "race_results", "series=tst", "requested_season=2021"))
+    first_snapshot, second_snapshot = snapshot_names(spark, out)
+    earlier = read_snapshot(spark, out, "race_results", schemas["race_results"], first_snapshot)
+    assert sorted((r.season, r.driver_code or r.given_name) for r in earlier.collect()) == [
+        (2020, "A"), (2020, "B"), (2021, "C")]
+    # the untouched season still comes from the first refresh, in both snapshots
+    kept = [{r.part: r.refresh for r in seasons_in_force(spark, out, name).collect()}
+            for name in (first_snapshot, second_snapshot)]
+    assert kept[0]["tst-2021"] == kept[1]["tst-2021"] and kept[0]["tst-2020"] != kept[1]["tst-2020"]
+
+
+def test_readers_see_the_old_tables_until_a_refresh_is_complete(spark, arrivals, scratch):
+    responses, _ = arrivals
+    out = os.path.join(scratch, "tables")
+    schemas = {name: df.schema for name, df in flat_tables(responses).items()}
+    old, new = responses.where("response_id % 2 = 0"), responses.where("response_id % 2 = 1")
+    refresh_batch(old, 0, out)
+    expected = row_counts(flat_tables(old))
+
+    for step in ("stored", *schemas):
+        def crash(batch_id, done, step=step):
+            # whatever is written by now, readers see the tables of the first batch
+            if done == step:
+                assert _same(row_counts(read_tables(spark, out, schemas)), expected)
+                raise Stop(step)
+        with pytest.raises(Stop):
+            refresh_batch(new, 1, out, hook=crash)
+        assert _same(row_counts(read_tables(spark, out, schemas)), expected)
+    for _ in range(2):  # run again after the crashes, then once more as if its end had not been noted
+        refresh_batch(new, 1, out)
+        assert _same(row_counts(read_tables(spark, out, schemas)), row_counts(flat_tables(responses)))
+
+
+def test_store_keeps_one_answer_per_request_and_is_read_by_season(spark, arrivals, scratch):
+    responses, _ = arrivals
+    out = os.path.join(scratch, "tables")
+    refresh_batch(responses, 0, out)
+    refresh_batch(responses, 1, out)
+    store = read_store(spark, out, responses.schema)
+    key = ["kind", "series", "season", "round", "page_offset"]
+    assert store.count() == store.select(*key).distinct().count()
+    one = store.select(season_part().alias("part")).limit(1).checkpoint()
+    plan = read_snapshot(spark, out, STORE, responses.schema, parts=one)._jdf.queryExecution().toString()
+    assert "dynamicpruning" in plan
