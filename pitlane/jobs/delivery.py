@@ -4,26 +4,34 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitlane.ingest.fetch import Transport, fetch_once
 from pitlane.plans import requests
 from pitlane.plans.export_tree import read_export_tree
 from pitlane.plans.tables import flat_tables
-from pitlane.schemas import ROUND_TABLES
+from pitlane.schemas import REQUEST_KEY, ROUND_TABLES
 from pitlane.session import scratch_dir
 from pitlane.sinks import exports
 from pitlane.sinks.exports import ordered_table
 from pitlane.sinks.paths import exists
 from pitlane.sinks.publish import PublishError, publish
-from pitlane.sources.tables import read_championships, read_export_files, read_responses
+from pitlane.sinks.snapshots import snapshot_at
+from pitlane.sources.responses import parse_body
+from pitlane.sources.tables import read_championships, read_export_files, read_responses, read_table
 from pitlane.streaming.refresh import of_seasons, read_store, read_tables, refresh_batch, touched_seasons
 
 # Fetched answers get ids from here on; the stored log counts its own up from 1.
 FIRST_ANSWER_ID = 1 << 62
 
+# Takes requests and adds status, body, error and fetched_at to each.
+Send = Callable[[DataFrame], DataFrame]
+
 
 def publish_outputs(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
     """Copy every CSV of the export tree to the destination; return the per-file manifest."""
@@ -38,6 +46,85 @@ def fetch_responses(spark: SparkSession, root: str, transport: Transport | None
     return fetch_once(season_requests, scratch_dir(spark, "fetch"), transport=transport)
 
 
+def recorded_answers(replies: DataFrame) -> Send:
+    """Answers requests from stored ``replies`` (url, status, body, error) instead of the service."""
+    def send(wanted: DataFrame) -> DataFrame:
+        known = replies.select("url", "status", "body", "error", F.lit(True).alias("known"))
+        return wanted.join(known, "url", "left").select(
+            *wanted.columns, "status", "body", F.when(F.col("known"), F.col("error")).otherwise("no reply").alias("error"),
+            F.current_timestamp().alias("fetched_at"))
+    return send
+
+
+def send_until_done(log: DataFrame, championships: DataFrame, send: Send, answers: str, **seasons: int) -> DataFrame:
+    """Send what the fetch plan lists, plan again with the answers, and so on until nothing is unsent.
+
+    A calendar brings the requests of its rounds, and a long answer that of its next
+    page.  Each request is sent once, also if it fails.  The answers are appended to
+    the table ``answers``; this run's are returned.  The log is parsed only once.
+    """
+    spark, columns = log.sparkSession, log.columns
+    first_id = max(log.agg(F.max("response_id")).first()[0] or 0, FIRST_ANSWER_ID - 1) + 1
+    summary, next_id = requests.checkpointed_summary(log), first_id
+    known, sent = summary, None
+    while True:
+        wanted = requests.fetch_plan(known, championships, **seasons)
+        if sent is not None:
+            wanted = wanted.join(sent, [wanted[c].eqNullSafe(sent[c]) for c in REQUEST_KEY], "left_anti")
+        (send(wanted).withColumns({"response_id": F.monotonically_increasing_id() + F.lit(next_id),
+                                   "landed_at": F.current_timestamp()})
+         .select(*columns).write.mode("append").parquet(answers))
+        received = spark.read.schema(log.schema).parquet(answers).where(F.col("response_id") >= first_id)
+        last_id = received.agg(F.max("response_id")).first()[0]
+        if last_id is None or last_id < next_id:
+            return received
+        next_id = last_id + 1
+        known = summary.unionByName(requests.checkpointed_summary(received))
+        sent = received.select(*REQUEST_KEY)
+
+
+def incremental_weekly_run(spark: SparkSession, root: str, send: Send | None = None, destination: str | None = None,
+                           home: str | None = None, last_season: int = requests.CURRENT_SEASON) -> DataFrame:
+    """One weekly run on tables that are kept current; reports every season it asked for.
+
+    ``home`` holds the tables; a new one starts with those of the stored log.  The run
+    sends what the plan asks for (by default to the recorded ``service_replies``),
+    rebuilds only seasons with valid answers, exports their files and the all-season
+    files, and publishes these.  A run that repeats the same answers changes no table.
+
+    ``table_rows`` counts what the five tables hold from documents asked for that season.
+    If a file cannot be published, the run fails once the list of files is written.
+    """
+    work = scratch_dir(spark, "weekly-run")
+    home = home or posixpath.join(work, "home")
+    answers, tables = posixpath.join(home, "answers"), posixpath.join(home, "tables")
+    log = read_responses(spark, root)
+    if snapshot_at(spark, tables) is None:
+        refresh_batch(log, 0, tables)
+    if exists(spark, answers):
+        log = log.unionByName(spark.read.schema(log.schema).parquet(answers))
+    received = send_until_done(log, read_championships(spark, root),
+                               send or recorded_answers(read_table(spark, root, "service_replies")), answers,
+                               open_season=last_season, last=last_season)
+    valid = received.where(F.col("status") == 200).where(parse_body(F.col("body"), None).isNotNull())
+    touched = touched_seasons(valid)
+    if not touched.isEmpty():
+        refresh_batch(received, 1, tables)
+        export_root = posixpath.join(work, "export")
+        _export_seasons(read_store(spark, tables, log.schema), touched, export_root)
+        files = read_export_tree(spark, export_root).select("path", "length", "content")
+        publish(files, destination or posixpath.join(work, "container"), posixpath.join(work, "manifest"))
+    by_request = {name: StructType([*table.schema.fields, StructField("requested_season", IntegerType())])
+                  for name, table in flat_tables(log.limit(0)).items()}
+    held = reduce(DataFrame.unionByName, [table.select("series", F.col("requested_season").alias("season"))
+                                          for table in read_tables(spark, tables, by_request).values()])
+    sent = received.groupBy("series", "season").agg(F.count("*").alias("sent"))
+    accepted = valid.groupBy("series", "season").agg(F.count("*").alias("valid"))
+    rows = held.groupBy("series", "season").agg(F.count("*").alias("table_rows"))
+    return (sent.join(accepted, ["series", "season"], "left").join(rows, ["series", "season"], "left")
+            .na.fill(0, ["valid", "table_rows"]))
+
+
 def weekly_refresh(spark: SparkSession, root: str, destination: str | None = None,
                    transport: Transport | None = None, first_season: int = 2000,
                    last_season: int | None = None, home: str | None = None) -> DataFrame:
@@ -63,16 +150,12 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
     log = read_responses(spark, root)
     if exists(spark, answers):
         log = log.unionByName(spark.read.schema(log.schema).parquet(answers))
-    newest = log.agg(F.max(F.when(F.col("status") == 200, F.col("season"))), F.max("response_id")).first()
+    newest = log.agg(F.max(F.when(F.col("status") == 200, F.col("season")))).first()
     last_season = last_season or dt.datetime.now(dt.timezone.utc).year
-    plan = requests.next_fetch_plan(log, read_championships(spark, root),
-                                    open_season=min(newest[0] or last_season, last_season),
-                                    first=first_season, last=last_season)
-    fetched = fetch_once(plan, work, transport=transport)
-    next_id = max((newest[1] or 0) + 1, FIRST_ANSWER_ID)
-    (fetched.withColumns({"response_id": F.monotonically_increasing_id() + F.lit(next_id),
-                          "landed_at": F.current_timestamp()})
-     .select(*log.columns).write.mode("append").parquet(answers))
+    fetched = send_until_done(log, read_championships(spark, root),
+                              lambda wanted: fetch_once(wanted, work, transport=transport), answers,
+                              open_season=min(newest[0] or last_season, last_season),
+                              first=first_season, last=last_season)
     steps = [("requests_sent", fetched.count()),
              ("responses_ok", fetched.where(F.col("status") == 200).count())]
 

@@ -91,10 +91,11 @@ def pending_requests(responses: DataFrame, championships: DataFrame, first: int
     The log is parsed once into a narrow summary, checkpointed to the shared
     folder, from which both the round requests and the landed first pages come.
     """
-    return _pending(_checkpointed_summary(responses), championships, first, last)
+    return _pending(checkpointed_summary(responses), championships, first, last)
 
 
-def _checkpointed_summary(responses: DataFrame) -> DataFrame:
+def checkpointed_summary(responses: DataFrame) -> DataFrame:
+    """The log parsed once into a narrow summary, kept in the shared folder."""
     shared_root(responses.sparkSession)
     return log_summary(responses).checkpoint(eager=True)
 
@@ -128,11 +129,14 @@ def next_fetch_plan(responses: DataFrame, championships: DataFrame, open_season:
     seasons from ``open_season`` to ``last`` are open.
 
     One row per request and page; when several reasons apply the first of
-    pending, next_page, open_season is kept.  The log is parsed once into a
-    narrow summary (no bodies), checkpointed to the shared folder, and every
-    part of the plan is derived from it.
+    pending, next_page, open_season is kept.
     """
-    summary = _checkpointed_summary(responses)
+    return fetch_plan(checkpointed_summary(responses), championships, open_season, first, last)
+
+
+def fetch_plan(summary: DataFrame, championships: DataFrame, open_season: int = 2024, first: int = 2000,
+               last: int = 2024) -> DataFrame:
+    """:func:`next_fetch_plan` from a log's summary, which has no bodies."""
     requests = season_requests(championships, first, last, current_season=last).unionByName(
         _round_requests(summary, championships))
     pending = (_pending(summary, championships, first, last)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.jobs.delivery import weekly_refresh
-from pitlane.plans.tables import race_results
+from pitlane.jobs.delivery import incremental_weekly_run, weekly_refresh
+from pitlane.plans.requests import next_fetch_plan
+from pitlane.plans.tables import flat_tables, race_results
 from pitlane.sinks.publish import PublishError
+from pitlane.sources.tables import read_championships, read_responses
+from pitlane.streaming.refresh import read_tables
 from tests.builders import calendar_body, log, response, result, results_body
 
 CHAMPIONSHIPS_DDL = ("series_id bigint, series_code string, series_name string, category string, "
@@ -145,3 +149,29 @@ def test_later_runs_take_added_responses_whatever_their_ids(spark, scratch):
         assert len(file.readlines()) == 4
     ids = spark.read.parquet(stored, os.path.join(home, "answers")).select("response_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_incremental_run_equals_a_full_rebuild(spark, data_root, scratch):
+    tables, home, published = os.path.join(data_root, "odd"), os.path.join(scratch, "home"), os.path.join(scratch, "out")
+    first = {(r.series, r.season): r for r in incremental_weekly_run(spark, tables, destination=published, home=home).collect()}
+    log = read_responses(spark, tables)
+    answers = spark.read.schema(log.schema).parquet(os.path.join(home, "answers"))
+    key = ["kind", "series", "season", "round", "page_offset"]
+    assert answers.count() == answers.select(*key).distinct().count() == sum(r.sent for r in first.values())
+    # nothing that the plan lists with these answers is left unsent
+    everything = log.unionByName(answers)
+    left = next_fetch_plan(everything, read_championships(spark, tables)).select(*key).exceptAll(answers.select(*key))
+    assert left.isEmpty()
+    expected = flat_tables(everything)
+    schemas = {name: table.schema for name, table in expected.items()}
+
+    def rows():
+        held = read_tables(spark, os.path.join(home, "tables"), schemas)
+        return {name: Counter(map(tuple, table.collect())) for name, table in held.items()}
+
+    after = rows()
+    assert after == {name: Counter(map(tuple, table.collect())) for name, table in expected.items()}
+    assert os.path.exists(os.path.join(published, "RaceResults.csv"))
+    again = incremental_weekly_run(spark, tables, destination=published, home=home).collect()
+    assert rows() == after
+    assert all(r.table_rows == first[r.series, r.season].table_rows for r in again)
