@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.plans import export_tree
+from pitlane.plans.concurrency import run_together
+from pitlane.plans.table_difference import export_differences, parity_of_rounds, replies_as_log, unmatched
 from pitlane.schemas import ROUND_TABLES
 from pitlane.session import scratch_dir
 from pitlane.sinks import exports
 from pitlane.sinks.exports import ordered_table, write_all_season_file
-from pitlane.sources.tables import read_export_files, read_responses
+from pitlane.sources.tables import read_export_files, read_responses, read_table
 
 
 def _consolidate(spark: SparkSession, root: str, table_file: str, out: str | None) -> DataFrame:
@@ -39,6 +42,27 @@ def consolidate_constructor_standings(spark: SparkSession, root: str,
     return _consolidate(spark, root, "ConstructorStandings", out)
 
 
+def export_parity_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compare the earlier export with the same tables built from the service's replies, round by round.
+
+    Meant to be read before the export is replaced.  Rows without an equal one on the
+    other side are written below ``out``, one table each, with their ``surplus``.
+    """
+    out = out or scratch_dir(spark, "parity")
+    compared = export_differences(read_export_files(spark, root), replies_as_log(read_table(spark, root, "service_replies")))
+
+    def write(name: str, differences: DataFrame):
+        return lambda: differences.write.mode("overwrite").parquet(posixpath.join(out, "rows", name))
+
+    run_together({name: write(name, differences) for name, differences in compared.items()})
+    reports = []
+    for name, differences in compared.items():
+        stored = spark.read.schema(differences.schema).parquet(posixpath.join(out, "rows", name))
+        unmatched(stored).write.mode("overwrite").parquet(posixpath.join(out, "unmatched", name))
+        reports.append(parity_of_rounds(name, stored))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def sorted_calendar(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed, numerically ordered calendars; each championship's is also written as CSV."""
     calendar = export_tree.sorted_calendar(read_export_files(spark, root))

@@ -11,6 +11,7 @@ from pitlane.plans import calendar_changes as calendars
 from pitlane.plans.table_sql import SEASON_REVIEW_SQL, sql
 from pitlane.plans.tables import flat_tables
 from pitlane.session import scratch_dir
+from pitlane.sinks.tables import read_partitioned, write_partitioned
 from pitlane.sources.tables import read_championships, read_responses, read_table
 
 
@@ -211,6 +212,20 @@ def points_gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
     return standings_reports.points_gap_to_leader(_log(spark, root))
 
 
+def dashboard_race_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The wide table behind the dashboard, written partitioned by series and season."""
+    out = out or posixpath.join(scratch_dir(spark, "dashboard"), "race_table")
+    table = race_reports.dashboard_race_table(_log(spark, root))
+    write_partitioned(table, out)
+    return read_partitioned(spark, out, table.schema)
+
+
+def fetch_schedule(spark: SparkSession, root: str, per_second: int = 4) -> DataFrame:
+    """When to send each request of the next run, host by host."""
+    plan = requests.next_fetch_plan(_log(spark, root), read_championships(spark, root))
+    return requests.fetch_schedule(plan, per_second)
+
+
 def grid_penalty_report(spark: SparkSession, root: str) -> DataFrame:
     return race_reports.grid_penalty_report(_log(spark, root))
 

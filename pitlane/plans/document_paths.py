@@ -1,7 +1,7 @@
 """Which leaf fields the landed documents actually carry.
 
-Bodies are parsed once into Spark's binary VARIANT form and walked level by
-level with ``variant_explode``: objects contribute ``.key`` steps and arrays a
+Bodies are parsed once into Spark's binary VARIANT form, kept in the shared folder,
+and walked level by level with ``variant_explode``: objects contribute ``.key`` steps and arrays a
 ``[]`` step, until only leaves remain.  Each document's paths are made distinct
 inside the task that walked it, so only (kind, document, path) triples are
 shuffled before counting documents per path.
@@ -15,10 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.plans.response_log import landed_summaries
+from pitlane.session import shared_root
 
 # Levels walked between two looks at whether anything is left to open; the
 # service's documents are seven levels deep, so one look is usual.
 LEVELS_PER_LOOK = 8
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def _parsed(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``v`` for their body.  Of a repeated key the last value counts, as in other readers of JSON."""
+    spark = documents.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(REPEATED_KEYS, "false")
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        return documents.withColumn("v", F.try_parse_json("body")).drop("body").where(F.col("v").isNotNull()).checkpoint()
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
 
 
 def document_paths(responses: DataFrame) -> DataFrame:
@@ -32,8 +46,7 @@ def document_paths(responses: DataFrame) -> DataFrame:
     null; an empty object or array gives no path.
     """
     spark = responses.sparkSession
-    level = landed_summaries(responses).select(
-        "kind", "response_id", F.lit("").alias("path"), F.parse_json("body").alias("v"))
+    level = _parsed(landed_summaries(responses).select("kind", "response_id", F.lit("").alias("path"), "body"))
     container = F.expr("schema_of_variant(v) LIKE 'OBJECT<%' OR schema_of_variant(v) LIKE 'ARRAY<%'")
     while True:
         for _ in range(LEVELS_PER_LOOK):

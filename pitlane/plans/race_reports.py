@@ -16,6 +16,7 @@ from pitlane.functions.columns import is_dnf, lap_ms
 from pitlane.functions.text import fold_name, fold_text
 from pitlane.operators.entries import qualifying_entries, result_entries
 from pitlane.operators.flatten import field, unnest
+from pitlane.plans.standings_reports import points_gap_to_leader
 from pitlane.plans.tables import qualifying_all_seasons, race_results, season_calendar
 from pitlane.sources.responses import landed_documents
 
@@ -65,6 +66,26 @@ def qualifying_race_join(responses: DataFrame) -> DataFrame:
         *RACE, "driver_id", "qualifying_position", "grid", "race_position")
 
 
+def dashboard_race_table(responses: DataFrame) -> DataFrame:
+    """Every race entry with its circuit, its qualifying position and the driver's championship standing after the race.
+
+    Entries are neither lost nor doubled: what is added has one row per key, and an
+    entry without a match keeps nulls.  Standings are as published.
+    """
+    first = Window.partitionBy(*RACE).orderBy(*[F.col(c).asc_nulls_last() for c in ("race_date", "circuit_name", "country")])
+    races = (season_calendar(responses).withColumn("_pick", F.row_number().over(first)).where(F.col("_pick") == 1)
+             .select(*RACE, "circuit_name", "country", "race_date"))
+    qualifying = qualifying_entries(responses).select(*RACE, "driver_id", F.col("position").alias("qualifying_position"))
+    standings = points_gap_to_leader(responses).select(
+        *RACE, "driver_id", F.col("position").alias("championship_position"), F.col("points").alias("championship_points"))
+    entries = result_entries(responses).select(
+        *RACE, "driver_id", "constructor", "grid", "position", "status", F.col("points").alias("race_points"))
+    return (entries.join(races, RACE, "left").join(qualifying, [*RACE, "driver_id"], "left")
+            .join(standings, [*RACE, "driver_id"], "left")
+            .select(*entries.columns, "circuit_name", "country", "race_date", "qualifying_position",
+                    "championship_position", "championship_points"))
+
+
 def grid_penalty_report(responses: DataFrame) -> DataFrame:
     """Entries that did not start from where they qualified; a pit-lane start (grid 0) always counts."""
     pit_lane = F.col("grid") == 0

@@ -9,7 +9,7 @@ generators over tables: no request list is built on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.plans.response_log import landed_calendars, log_summary, summarized
@@ -18,6 +18,8 @@ from pitlane.schemas import PAGE_SIZE, REQUEST_KEY, ROUND_KINDS
 from pitlane.sources.responses import ROUND_KEY, latest_per_request
 
 REQUEST_COLUMNS = ["kind", "series", "season", "round", "url"]
+# The order in which a round's documents are asked for.
+SCHEDULED_KINDS = ["results", "qualifying", "driverStandings", "constructorStandings"]
 # A championship still running has no last season; it is read as this one.
 CURRENT_SEASON = 2024
 
@@ -160,6 +162,28 @@ def fetch_plan(summary: DataFrame, championships: DataFrame, open_season: int =
                        F.col("_b.reason").alias("reason"))
 
 
+def fetch_schedule(plan: DataFrame, per_second: int = 4) -> DataFrame:
+    """The second in which to send each request of ``plan``, so that no host gets more than ``per_second``.
+
+    Championships of a host take turns, and hosts do not wait for each other.
+    ``turn`` numbers the requests of a championship by season, round, kind and page.
+    A host's requests are counted turn by turn, never ordered as a whole.
+    """
+    host = F.when(F.contains("url", F.lit("//")), F.lower(F.regexp_extract("url", "//([^/]*)", 1)))
+    kinds = F.array(*[F.lit(kind) for kind in ("season", *SCHEDULED_KINDS)])
+    own = Window.partitionBy("host", "series").orderBy("season", "round", F.array_position(kinds, F.col("kind")), "page_offset")
+    turns = plan.where(F.col("url").isNotNull()).withColumn("host", host).withColumn("turn", F.row_number().over(own))
+    earlier = Window.partitionBy("host").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    before = turns.groupBy("host", "turn").count().select(
+        F.col("host").alias("_host"), F.col("turn").alias("_turn"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("host", "turn").orderBy("series"))
+    place = F.col("before") + F.col("within") - 1
+    return (turns.withColumn("within", within)
+            .join(before, F.col("host").eqNullSafe(F.col("_host")) & (F.col("turn") == F.col("_turn")))
+            .select(*REQUEST_KEY, "url", "host", F.col("turn").cast("bigint").alias("turn"),
+                    F.floor(place / per_second).alias("second")))
+
+
 def ingest_season_calendars(responses: DataFrame) -> DataFrame:
     """The calendar that landed for each (series, season) and the rounds it announces."""
     return landed_calendars(responses).select(
