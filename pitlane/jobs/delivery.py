@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitlane.ingest.fetch import Transport, fetch_once
 from pitlane.plans import requests
-from pitlane.plans.export_tree import read_export_tree
+from pitlane.plans.export_tree import list_export_tree
 from pitlane.plans.tables import flat_tables
 from pitlane.schemas import REQUEST_KEY, ROUND_TABLES
 from pitlane.session import scratch_dir
@@ -112,8 +112,7 @@ def incremental_weekly_run(spark: SparkSession, root: str, send: Send | None = N
         refresh_batch(received, 1, tables)
         export_root = posixpath.join(work, "export")
         _export_seasons(read_store(spark, tables, log.schema), touched, export_root)
-        files = read_export_tree(spark, export_root).select("path", "length", "content")
-        publish(files, destination or posixpath.join(work, "container"), posixpath.join(work, "manifest"))
+        publish(list_export_tree(spark, export_root), destination or posixpath.join(work, "container"), posixpath.join(work, "manifest"))
     by_request = {name: StructType([*table.schema.fields, StructField("requested_season", IntegerType())])
                   for name, table in flat_tables(log.limit(0)).items()}
     held = reduce(DataFrame.unionByName, [table.select("series", F.col("requested_season").alias("season"))
@@ -174,7 +173,7 @@ def weekly_refresh(spark: SparkSession, root: str, destination: str | None = Non
         refresh_batch(fresh, run, tables)
         export_root = posixpath.join(work, "export")
         exported = _export_seasons(read_store(spark, tables, log.schema), touched_seasons(fresh), export_root)
-        files = files.unionByName(read_export_tree(spark, export_root).select("path", "length", "content"))
+        files = files.unionByName(list_export_tree(spark, export_root), allowMissingColumns=True)
     schemas = {name: table.schema for name, table in flat_tables(log.limit(0)).items()}
     steps += [(f"rows_{name}", table.count()) for name, table in read_tables(spark, tables, schemas).items()]
     steps += exported.items()

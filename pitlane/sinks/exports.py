@@ -125,26 +125,25 @@ def merged_header(spec: TableSpec) -> list[str]:
 
 
 def write_all_season_file(table: DataFrame, spec: TableSpec, target: str,
-                          line_end: str = "\r\n") -> None:
-    """One all-season CSV of a table: 'Series' first, legacy headers, CRLF by default."""
+                          line_end: str = "\r\n") -> int:
+    """One all-season CSV of a table: 'Series' first, legacy headers, CRLF by default; returns its rows."""
     values = [F.col("series")] + [_export_value(spec, c.name) for c in spec.columns]
-    write_single_csv(table.select(*values), target, merged_header(spec), line_end)
+    return write_single_csv(table.select(*values), target, merged_header(spec), line_end)
 
 
 def consolidated_csv_export(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Export the four round tables as four all-season CSV files; one row per file.
 
     ``tables`` maps the file table name (``RaceResults`` ...) to its rows.  The
-    four files are written side by side, each by one task.
+    four files are written side by side.
     """
     spark = next(iter(tables.values())).sparkSession
 
     def export(table_file: str, spec: TableSpec):
         def step() -> tuple:
             target = posixpath.join(root, f"{table_file}.csv")
-            write_all_season_file(tables[table_file], spec, target)
-            lines = spark.read.text(target).where(F.length("value") > 0).count()
-            return (f"{table_file}.csv", ",".join(merged_header(spec)), max(lines - 1, 0))
+            rows = write_all_season_file(tables[table_file], spec, target)
+            return (f"{table_file}.csv", ",".join(merged_header(spec)), rows)
         return step
 
     done = run_together({name: export(name, spec) for name, spec in ROUND_TABLES.items()})

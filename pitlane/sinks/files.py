@@ -10,9 +10,9 @@ are used:
   through ``pyarrow.fs``.  Writing is parallel and needs no renaming; a retried
   task simply rewrites its files.  A group is one file, which one writer must
   produce anyway.
-* One large file (an all-season table): Spark's CSV writer runs in a single
-  task after a shuffle, into a staging folder, and the finished file then
-  replaces the target, so readers never see a half-written file.
+* One large file (an all-season table): many tasks write parts of it, whose bytes
+  are then joined, and the finished file replaces the target, so readers never see a
+  half-written file.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ import posixpath
 import uuid
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitlane.functions.shipping import ship_with_tasks
-from pitlane.sinks.paths import full_path, open_folder, path_and_fs
+from pitlane.session import shared_root
+from pitlane.sinks.paths import copy_bytes, full_path, open_folder, remove_own_folder
 
 ship_with_tasks(__name__)
 
@@ -96,37 +97,35 @@ def write_grouped_files(lines: DataFrame, root: str, headers: dict[str, str],
             .mapInPandas(write_partition, "path string, data_rows bigint"))
 
 
-def write_single_csv(df: DataFrame, target: str, header: list[str], line_end: str = "\n") -> None:
-    """Write ``df`` as exactly one CSV file at ``target``, with one header line even when empty.
+def write_single_csv(df: DataFrame, target: str, header: list[str], line_end: str = "\n") -> int:
+    """Write ``df`` as exactly one CSV file at ``target``, with one header line even when empty; return its rows.
 
-    Lines are formatted by ``to_csv`` and written by Spark's text writer, which
-    accepts any line end (CRLF included).  The file is produced by one task in a
-    staging folder next to the target and then renamed over it, so readers keep
-    the previous file until the new one is complete.
+    Many tasks format and write parts, without a shuffle.  One task then joins their
+    bytes, a chunk at a time, and moves the file into place, so readers keep the
+    previous file until the new one is complete.
     """
-    spark = df.sparkSession
-    staging = f"{target}.staging-{uuid.uuid4().hex}"
-    head = spark.createDataFrame([(csv_header(header), 0)], "value string, _part int")
-    rows = df.select(csv_line([F.col(c) for c in df.columns]).alias("value"),
-                     F.lit(1).alias("_part"))
-    (head.unionByName(rows).repartition(1).sortWithinPartitions("_part").select("value")
-     .write.mode("overwrite").option("lineSep", line_end).text(staging))
-    staging_path, fs = path_and_fs(spark, staging)
-    source = next(status.getPath() for status in fs.listStatus(staging_path)
-                  if status.getPath().getName().startswith("part-"))
-    target_path, _ = path_and_fs(spark, full_path(spark, target))
-    fs.mkdirs(target_path.getParent())
-    jvm = spark.sparkContext._jvm
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    overwrite = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
-    context.rename(source, target_path, _rename_options(spark, overwrite))
-    fs.delete(staging_path, True)
-
-
-def _rename_options(spark: SparkSession, option):
-    gateway = spark.sparkContext._gateway
-    rename_class = getattr(spark.sparkContext._jvm.org.apache.hadoop.fs, "Options$Rename")
-    options = gateway.new_array(rename_class, 1)
-    options[0] = option
-    return options
+    spark, rows = df.sparkSession, Observation()
+    staging = posixpath.join(shared_root(spark), f"csv-parts-{uuid.uuid4().hex}")
+    (df.observe(rows, F.count(F.lit(1)).alias("n")).select(csv_line([F.col(c) for c in df.columns]).alias("value"))
+     .write.option("lineSep", line_end).text(staging))
+    first_line, final = (csv_header(header) + line_end).encode("utf-8"), full_path(spark, target)
+
+    def join(batches):
+        filesystem, place = open_folder(final)
+        filesystem.create_dir(posixpath.dirname(place), recursive=True)
+        unfinished = f"{place}.{uuid.uuid4().hex}.tmp"
+        with filesystem.open_output_stream(unfinished) as out:
+            for batch in batches:
+                for part in batch["part"]:
+                    if part:
+                        copy_bytes(part, out)
+                    else:
+                        out.write(first_line)
+        filesystem.move(unfinished, place)
+        yield pd.DataFrame({"done": [True]})
+
+    parts = (spark.read.format("binaryFile").load(staging).select(F.col("path").alias("part"))
+             .unionByName(spark.createDataFrame([("",)], "part string")))
+    parts.repartition(1).sortWithinPartitions("part").mapInPandas(join, "done boolean").collect()
+    remove_own_folder(spark, staging)
+    return rows.get["n"]

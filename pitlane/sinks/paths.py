@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 
 # Hadoop's names of object stores, and those of pyarrow.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+CHUNK_BYTES = 8 << 20
 
 
 def path_and_fs(spark: SparkSession, path: str):
@@ -53,6 +54,14 @@ def open_folder(path: str):
     return fs.FileSystem.from_uri(arrow_address(path))
 
 
+def copy_bytes(source: str, out) -> None:
+    """Copy a file, given by its full path, to an open stream, a chunk at a time."""
+    filesystem, place = open_folder(source)
+    with filesystem.open_input_stream(place) as held:
+        while chunk := held.read(CHUNK_BYTES):
+            out.write(chunk)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path, fs = path_and_fs(spark, path)
     return fs.exists(hadoop_path)

@@ -1,7 +1,8 @@
 """Publishing the CSV export tree to object storage.
 
-Each file is copied by the executor that holds it, through ``pyarrow.fs``
-(local folders, HDFS, S3 or GCS URIs).  The destination container is created if
+Files are copied by the executors, through ``pyarrow.fs`` (local folders, HDFS, S3 or
+GCS URIs): those of a folder chunk by chunk from where they lie, so that their size does
+not matter, and those of a table from its rows.  The destination container is created if
 absent, existing objects are overwritten, and a failed file does not stop the
 others: every file gets a manifest row with ``ok`` or ``failed`` and the error.
 The manifest is written once, so the copy is not repeated by later actions,
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions.shipping import ship_with_tasks
-from pitlane.sinks.paths import full_path, open_folder
+from pitlane.sinks.paths import copy_bytes, full_path, open_folder
 
 ship_with_tasks(__name__)
 
@@ -35,7 +36,14 @@ def publishable(files: DataFrame) -> DataFrame:
 
 
 def copy_files(files: DataFrame, destination: str) -> DataFrame:
-    """Copy ``(path, length, content)`` rows below ``destination``; one manifest row per file."""
+    """Copy files below ``destination``; one manifest row per file.
+
+    ``files`` has ``path`` and ``length``, and for each file its ``content`` or the
+    full path of its ``source``.
+    """
+    for name, kind in (("content", "binary"), ("source", "string")):
+        if name not in files.columns:
+            files = files.withColumn(name, F.lit(None).cast(kind))
     folder = full_path(files.sparkSession, destination)
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,12 +51,15 @@ def copy_files(files: DataFrame, destination: str) -> DataFrame:
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             statuses, errors = [], []
-            for name, content in zip(batch["path"], batch["content"]):
+            for name, content, source in zip(batch["path"], batch["content"], batch["source"]):
                 try:
                     target = posixpath.join(base, name)
                     filesystem.create_dir(posixpath.dirname(target), recursive=True)
                     with filesystem.open_output_stream(target) as out:
-                        out.write(bytes(content) if content is not None else b"")
+                        if source is not None:
+                            copy_bytes(source, out)
+                        elif content is not None:
+                            out.write(bytes(content))
                     statuses.append("ok")
                     errors.append(None)
                 except Exception as failure:
@@ -57,7 +68,7 @@ def copy_files(files: DataFrame, destination: str) -> DataFrame:
             yield pd.DataFrame({"name": batch["path"], "bytes": batch["length"],
                                 "status": statuses, "error": errors})
 
-    return files.select("path", "length", "content").mapInPandas(copy, MANIFEST_SCHEMA)
+    return files.select("path", "length", "content", "source").mapInPandas(copy, MANIFEST_SCHEMA)
 
 
 def publish(files: DataFrame, destination: str, manifest_path: str,

@@ -9,6 +9,7 @@ import csv
 import datetime as dt
 import io
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from pitlane.ingest.fetch import fetch
 from pitlane.plans import export_tree
 from pitlane.plans.response_log import landed_summaries
 from pitlane.schemas import RACE_RESULTS
+from pitlane.sinks import paths
 from pitlane.sinks.exports import merged_header, round_csv_export, write_all_season_file
+from pitlane.sinks.files import write_single_csv
 from pitlane.sinks.landing import land, landed_listing
 from pitlane.sinks.publish import PublishError, publish
 from tests.builders import log, response, result, results_body
@@ -106,6 +109,35 @@ def test_publish_carries_on_after_a_failed_file(spark, scratch):
     assert open(os.path.join(destination, "a", "one.csv")).read() == "x\n"
 
 
+def test_publish_copies_a_folder_in_chunks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(paths, "CHUNK_BYTES", 7)
+    source, destination = os.path.join(scratch, "tree"), os.path.join(scratch, "container")
+    held = {"a/é 100%.csv": b"x,y\r\n" * 50, "a/b/two.csv": bytes(range(256)), "skip.txt": b"z"}
+    for name, content in held.items():
+        os.makedirs(os.path.dirname(os.path.join(source, name)), exist_ok=True)
+        with open(os.path.join(source, name), "wb") as out:
+            out.write(content)
+    manifest = publish(export_tree.list_export_tree(spark, source), destination, os.path.join(scratch, "manifest"))
+    assert {(r.name, r.bytes, r.status) for r in manifest.collect()} == {
+        (name, len(content), "ok") for name, content in held.items() if name.endswith("csv")}
+    for name, content in held.items():
+        if name.endswith("csv"):
+            assert open(os.path.join(destination, name), "rb").read() == content
+
+
+def test_single_csv_of_many_parts(spark, scratch):
+    target = os.path.join(scratch, "out", "table.csv")
+    rows = spark.range(1000).selectExpr("id", "if(id = 7, 'two\nlines', ' é \"') AS name").repartition(7)
+    assert write_single_csv(rows, target, ["Id", "Na,me"], "\r\n") == 1000
+    with open(target, newline="", encoding="utf-8") as file:
+        content = file.read()
+    assert content.startswith('Id,"Na,me"\r\n') and content.endswith("\r\n")
+    assert Counter(map(tuple, csv.reader(io.StringIO(content, newline="")))) == Counter(
+        [("Id", "Na,me"), *((str(i), "two\nlines" if i == 7 else ' é "') for i in range(1000))])
+    assert write_single_csv(rows.limit(0), target, ["Id", "Name"]) == 0
+    assert open(target).read() == "Id,Name\n" and os.listdir(os.path.dirname(target)) == ["table.csv"]
+
+
 def test_landing_is_idempotent_and_keeps_the_newest(spark, scratch):
     old = results_body(2020, 1, [result("a", "1")])
     new = results_body(2020, 1, [result("b", "1")])
