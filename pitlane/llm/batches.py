@@ -48,10 +48,13 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, row: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so that later steps
     neither repeat the work nor depend on files of a single executor.  The shuffle
-    files of the write are not needed again and go at once."""
+    files of the write are not needed again and go at once.  ``row`` names a column
+    to add, which tells equal rows apart."""
+    if row:
+        df = df.withColumn(row, F.monotonically_increasing_id())
     spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     path, before = scratch_dir(spark, purpose), spark.conf.get(setting, "false")
     spark.conf.set(setting, "true")

@@ -75,12 +75,12 @@ def _measure(batch):
 
 def score_documents(documents: DataFrame, host: str = "source", min_words: int = 50,
                     max_repeat_share: float = 0.5, max_documents: int = 20, max_share: float = 0.05,
-                    min_left: float = 0.3) -> DataFrame:
+                    always: int = 1000, min_left: float = 0.3) -> DataFrame:
     """Statistics and verdict for each row of ``documents`` (doc_id, text and a host column).
 
     A line is boilerplate when more than ``max_documents`` distinct texts of its
-    host hold it and they are more than ``max_share`` of the host's texts.  A
-    document is kept when the basic rules (``min_words``, ``max_repeat_share``)
+    host hold it and they are more than ``max_share`` of the host's texts, or more
+    than ``always``, however large the host.  A document is kept when the basic rules (``min_words``, ``max_repeat_share``)
     hold and at least ``min_left`` of its words lie outside boilerplate.
 
     A null text counts as empty and fails; rows without a host are one host of
@@ -88,23 +88,19 @@ def score_documents(documents: DataFrame, host: str = "source", min_words: int =
     """
     measured = stored(map_batches(
         documents.select("doc_id", "text", F.col(host).cast("string").alias("host")), _measure, MEASURES),
-        "quality").withColumn("host", F.coalesce("host", F.lit("")))
+        "quality", row="row").withColumn("host", F.coalesce("host", F.lit("")))
     texts = measured.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts"))
     # a line's texts: one row per (host, line, text) before counting, so a common line is spread over tasks
     lines = (measured.select("host", "text_key", F.explode(F.array_distinct(F.col("lines.key"))).alias("key"))
              .groupBy("host", "key").agg(F.count_distinct("text_key").alias("found"))
              .where(F.col("found") > max_documents))
-    common = (lines.join(texts, "host").where(F.col("found") > max_share * F.col("host_texts"))
-              .select("host", "key"))
-    # a host has at most (lines of a text / max_share) common lines, so this list stays short
-    per_host = common.groupBy("host").agg(F.collect_list("key").alias("common"))
-    removed = F.aggregate(
-        F.filter("lines", lambda line: F.array_contains("common", line["key"])),
-        F.lit(0).cast("long"), lambda total, line: total + line["words"])
+    common = stored(lines.join(texts, "host").where(
+        (F.col("found") > max_share * F.col("host_texts")) | (F.col("found") > always)).select("host", "key"), "common-lines")
+    removed = (measured.select("row", "host", F.inline("lines")).join(common, ["host", "key"])
+               .groupBy("row").agg(F.sum("words").alias("n_boilerplate_words")))
     failed = ((F.col("n_words") < min_words)
               | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
-    return (measured.join(per_host, "host", "left")
-            .withColumn("n_boilerplate_words", F.coalesce(removed, F.lit(0).cast("long")))
+    return (measured.join(removed, "row", "left").na.fill(0, ["n_boilerplate_words"])
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("n_words") - F.col("n_boilerplate_words")
                                            >= min_left * F.col("n_words")))

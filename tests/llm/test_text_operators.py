@@ -279,6 +279,29 @@ def test_main_text_leaves_marked_paragraphs_out():
     assert html_text.main_text(page) == "One.\nTwo.\nThree."
 
 
+def test_line_rule_matches_plain_python(spark):
+    """Made-up hosts: lines above the share, above the absolute limit only, and below both; copies count once."""
+    draw = random.Random(9)
+    lines = [f"made up line {chr(97 + i % 26)}{chr(97 + i // 26)} with some words" for i in range(300)]
+    rows = [(i, "\n".join(draw.choices(lines[:40 if i % 2 else 300], k=draw.randint(1, 12))), f"h{i % 2}") for i in range(400)]
+    rows += [(400 + i, rows[1][1], "h1") for i in range(50)] + [(500, None, "h1"), (501, "", None), (1, rows[1][1], "h1")]
+    limits = {"max_documents": 5, "max_share": 0.2, "always": 30}
+    held, texts = {}, {}
+    for _, text, host in rows:
+        texts.setdefault(host, set()).add(text or "")
+        for line in set((text or "").split("\n")):
+            held.setdefault((host, line), set()).add(text or "")
+    common = {key for key, found in held.items() if key[1] and len(found) > 5
+              and (len(found) > 0.2 * len(texts[key[0]]) or len(found) > 30)}
+    assert common and any(len(held[key]) <= 0.2 * len(texts[key[0]]) for key in common)
+    expected = sorted((i, sum(len(line.split()) for line in (text or "").split("\n") if (host, line) in common))
+                      for i, text, host in rows)
+    judged = quality_rules.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), min_words=1, **limits).collect()
+    assert sorted((r.doc_id, r.n_boilerplate_words) for r in judged) == expected
+    assert all(r.kept == (not r.base_failed and r.n_words - r.n_boilerplate_words >= 0.3 * r.n_words) for r in judged)
+
+
 @pytest.mark.parametrize("frame", [
     '<div style="overflow:hidden">{}</div>', '<div class="content no-sidebar">{}</div>', "<form action=/>{}</form>",
     '<form id="aspnetForm"><div class="menu">Home</div>{}<div class="footer">Imprint</div></form>',
