@@ -15,16 +15,11 @@ PARTITION_COLUMNS = ["series", "season"]
 REQUESTED = ["series", "requested_season"]
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      replace: str = "all") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_by`` (series and season by default).
-
-    ``replace="all"`` replaces the whole table; ``replace="touched"`` replaces
-    only the partitions present in ``df`` and leaves the others on disk.
-    """
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_by`` (series and season by default), replacing the table."""
     keys = partition_by or PARTITION_COLUMNS
     writer = (df.hint("rebalance", *keys).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic" if replace == "touched" else "static")
+              .option("partitionOverwriteMode", "static")
               .partitionBy(*keys))
     writer.parquet(path)
 

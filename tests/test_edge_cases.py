@@ -139,10 +139,10 @@ def test_win_streaks_skip_missing_rounds(spark):
 def test_points_drop_is_reported(spark):
     rows = [response(9, "results", 2020, r, results_body(2020, r, [result("a", "1")])) for r in (1, 2)]
     rows = [(r[0] + i,) + r[1:] for i, r in enumerate(rows)]
-    rows += [response(20, "constructorStandings", 2020, 1, constructor_standings_body(2020, 1, [("1", "59", "1", "A")])),
-             response(21, "constructorStandings", 2020, 2, constructor_standings_body(2020, 2, [("1", "18", "1", "A")]))]
+    rows += [response(20, "constructorStandings", 2020, 1, constructor_standings_body(2020, 1, [("1", "43.5", "1", "A")])),
+             response(21, "constructorStandings", 2020, 2, constructor_standings_body(2020, 2, [("1", "31", "1", "A")]))]
     got = standings_reports.standings_points_drops(log(spark, rows)).collect()
-    assert [(r.round, r.previous_round, float(r.previous_points), float(r.points)) for r in got] == [(2, 1, 59.0, 18.0)]
+    assert [(r.round, r.previous_round, float(r.previous_points), float(r.points)) for r in got] == [(2, 1, 43.5, 31.0)]
 
 
 def test_lap_times(spark):

@@ -19,6 +19,7 @@ from pitlane.plans.table_sql import SEASON_REVIEW_SQL, sql
 from pitlane.plans.tables import flat_tables, race_results
 from pitlane.sinks.exports import fastest_lap_csv_export
 from pitlane.sinks.landing import write_document_tree
+from pitlane.sinks.snapshots import seasons_in_force, snapshot_names
 from pitlane.streaming.refresh import read_tables, refresh_batch
 from tests.builders import (at, calendar_body, driver, envelope, log, qualifying_body, response, result,
                             results_body)
@@ -60,9 +61,12 @@ def test_merge_replaces_touched_seasons_only(spark, odd_seasons, scratch):
     table = os.path.join(scratch, "merged")
     merged = merge_touched_seasons(spark, scratch, cutoff=at(60), table_path=table)
     assert rows(merged) == rows(race_results(both))
-    written = {season: os.path.getmtime(os.path.join(table, "series=tst", f"requested_season={season}"))
-               for season in (2020, 2021, 2022)}
-    assert written[2022] < min(written[2020], written[2021])
+    before, after = ({row.part: row.refresh for row in seasons_in_force(spark, table, name).collect()}
+                     for name in snapshot_names(spark, table))
+    first, second = before["tst-2022"], after["tst-2020"]
+    assert after["tst-2022"] == first != second == after["tst-2021"]
+    folders = {name: set(os.listdir(os.path.join(table, "race_results", f"refresh={name}"))) for name in (first, second)}
+    assert "part=tst-2022" in folders[first] - folders[second]
 
 
 def test_bodies_are_parsed_once(odd_seasons):
