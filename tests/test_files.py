@@ -9,6 +9,7 @@ import csv
 import datetime as dt
 import io
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -166,6 +167,47 @@ def test_fetch_retries_then_records(spark):
                    "http://example.invalid/gone": 404}
 
 
+def test_late_document_rewrites_one_season_of_one_championship(spark, scratch):
+    path = os.path.join(scratch, "landing")
+    body = results_body(2020, 1, [result("a", "1")])
+    stored = [response(i, "results", 2020, 1, body, series=series) for i, series in enumerate(["one", "two", ""], 1)]
+    assert land(landed_summaries(log(spark, stored)), path) == 3
+    before = {name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+    late = log(spark, [response(9, "results", 2020, 1, body, fetched=9, series="two")])
+    assert land(landed_summaries(late), path) == 1
+    after = {name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+    assert len(before - after) == 1 and len(after - before) == 1
+    assert sorted((r.series, r.response_id) for r in landed_listing(spark, path).collect()) == [("", 3), ("one", 1), ("two", 9)]
+
+
+def test_fetch_bounds_requests_per_host_and_waits_as_told(spark, scratch):
+    """Every request of the made-up hosts leaves its start and end time in a file."""
+    def transport(url):
+        start = time.time()
+        time.sleep(0.3 if "slow" in url else 0.01)
+        place = os.path.join(scratch, url.replace("/", "_"))
+        asked_before = os.path.exists(place)
+        with open(place, "a") as out:
+            out.write(f"{start} {time.time()}\n")
+        if url.endswith("busy"):
+            return (200, "{}", None) if asked_before else (429, None, "HTTP 429", 0.5)
+        return (429, None, "HTTP 429", 9999.0) if url.endswith("closed") else (200, "{}", None)
+
+    urls = [f"http://{host}.invalid/{i}" for host in ("slow", "fast") for i in range(12)]
+    urls += ["http://fast.invalid/busy", "http://fast.invalid/closed", None]
+    requests = spark.createDataFrame([(url,) for url in urls], "url string").repartition(6)
+    got = {r.url: (r.status, r.error) for r in fetch(requests, transport=transport, tasks=3, per_host=2, pause=0.0).collect()}
+    assert len(got) == len(urls) and got[None] == (None, "no url")
+    assert got["http://fast.invalid/busy"][0] == 200 and got["http://fast.invalid/closed"][0] == 429
+    times = {name: [tuple(map(float, line.split())) for line in open(os.path.join(scratch, name))] for name in os.listdir(scratch)}
+    assert len(times["http:__fast.invalid_closed"]) == 1
+    first, second = times["http:__fast.invalid_busy"]
+    assert second[0] - first[1] >= 0.5
+    for host in ("slow", "fast"):
+        spans = [span for name, held in times.items() if host in name for span in held]
+        assert max(sum(a <= start < b for a, b in spans) for start, _ in spans) <= 2
+
+
 def test_export_folder_reads_like_the_table(spark, scratch):
     tree = os.path.join(scratch, "export")
     name = "transformed/s1/Results/2006/Round-1/ConstructorStandings/2006-Round-1-ConstructorStandings.csv"
