@@ -253,3 +253,7 @@ def pending_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def next_fetch_plan(spark: SparkSession, root: str) -> DataFrame:
     return requests.next_fetch_plan(_log(spark, root), read_championships(spark, root))
+
+
+def champions_rescored(spark: SparkSession, root: str) -> DataFrame:
+    return standings_reports.champions_rescored(_log(spark, root))

@@ -31,15 +31,15 @@ def first_per_driver(rows: DataFrame) -> DataFrame:
             .where(F.col("_pick") == 1).drop("_pick", "_outer_pos", "_item_pos", "page_offset"))
 
 
-def result_elements(responses: DataFrame) -> DataFrame:
-    """Every results element with race-result columns, fastest lap, ``driver_id`` and circuit."""
+def result_elements(responses: DataFrame, extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Every results element with race-result columns, fastest lap, ``driver_id``, circuit and ``extra`` raw fields."""
     return flatten(landed_documents(responses, "results"), RACE_RESULTS_FASTEST_LAP,
-                   extra=_RESULT_EXTRA, keep=["page_offset"], order_columns=True)
+                   extra=_RESULT_EXTRA | (extra or {}), keep=["page_offset"], order_columns=True)
 
 
-def result_entries(responses: DataFrame) -> DataFrame:
+def result_entries(responses: DataFrame, extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """One counted race entry per (series, season, round, driver_id)."""
-    return first_per_driver(result_elements(responses))
+    return first_per_driver(result_elements(responses, extra))
 
 
 def qualifying_elements(responses: DataFrame, min_season: int | None = None) -> DataFrame:

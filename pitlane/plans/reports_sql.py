@@ -30,6 +30,7 @@ result_elements AS (
            {text_sql('race', 'raceName')} AS race_name,
            {int_sql(text_sql('item', 'grid'))} AS grid,
            {int_sql(text_sql('item', 'position'))} AS position,
+           {text_sql('item', 'positionText')} AS position_text,
            {text_sql('item', 'Driver.driverId')} AS driver_id,
            {text_sql('item', 'Driver.givenName')} AS given_name,
            {text_sql('item', 'Driver.familyName')} AS family_name,
@@ -293,3 +294,18 @@ SELECT a.series, a.season, a.constructor, a.driver_id, b.driver_id AS teammate_i
 FROM q a JOIN q b ON a.series = b.series AND a.season = b.season AND a.round = b.round
   AND a.constructor = b.constructor AND a.driver_id <> b.driver_id
 GROUP BY ALL"""
+
+CHAMPIONS_RESCORED_SQL = f"""WITH {_RESULT_ELEMENTS},
+s AS ({SEASON_FINAL_DRIVER_STANDINGS_SQL}),
+published AS (SELECT series, season, driver_id, min(position) AS published_place FROM s GROUP BY ALL),
+scored AS (SELECT *, regexp_full_match(position_text, '[+-]?[0-9]+') AS classified FROM entries),
+seasons AS (SELECT series, season, driver_id,
+                   CAST(sum(CASE WHEN classified AND position BETWEEN 1 AND 10
+                                 THEN [25, 18, 15, 12, 10, 8, 6, 4, 2, 1][position] ELSE 0 END) AS BIGINT) AS points,
+                   count(*) FILTER (WHERE classified AND position = 1) AS wins
+            FROM scored GROUP BY ALL)
+SELECT a.series, a.season, a.driver_id, points, wins,
+       rank() OVER (PARTITION BY a.series, a.season ORDER BY points DESC, wins DESC) AS place, published_place
+FROM seasons a LEFT JOIN published p
+  ON a.series IS NOT DISTINCT FROM p.series AND a.season IS NOT DISTINCT FROM p.season
+ AND a.driver_id IS NOT DISTINCT FROM p.driver_id"""

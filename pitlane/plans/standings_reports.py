@@ -15,6 +15,7 @@ from pitlane.operators.entries import result_entries
 from pitlane.plans.tables import constructor_standings, driver_standings
 
 SEASON = ["series", "season"]
+POINTS_SCHEME = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)  # for positions 1, 2 and so on
 
 
 def final_round_rows(standings: DataFrame) -> DataFrame:
@@ -123,3 +124,24 @@ def points_reconciliation(responses: DataFrame) -> DataFrame:
     return both.select(*SEASON, "driver_id", "final_round", "race_points", "standings_points",
                        difference.alias("difference"),
                        F.coalesce(difference == 0, F.lit(False)).alias("agrees"))
+
+
+def champions_rescored(responses: DataFrame, scheme: tuple[int, ...] = POINTS_SCHEME) -> DataFrame:
+    """Every season by one points scheme, next to the place that the service published.
+
+    Only classified entries score: those whose position text is a number.  Drivers
+    with equal points and wins share a place.
+    """
+    entries = result_entries(responses, extra={"position_text": ("item", "positionText")})
+    classified = F.col("position_text").rlike("^[+-]?[0-9]+$")
+    scored = F.when(classified & F.col("position").between(1, len(scheme)), F.get(F.array(*map(F.lit, scheme)), F.col("position") - 1))
+    seasons = entries.groupBy(*SEASON, "driver_id").agg(
+        F.sum(F.coalesce(scored, F.lit(0))).cast("long").alias("points"),
+        F.count_if(classified & (F.col("position") == 1)).alias("wins"))
+    best_first = Window.partitionBy(*SEASON).orderBy(F.col("points").desc(), F.col("wins").desc())  # one row a driver
+    placed = seasons.withColumn("place", F.rank().over(best_first))
+    published = (season_final_driver_standings(responses).groupBy(*SEASON, "driver_id")
+                 .agg(F.min("position").alias("published_place")))
+    key = [*SEASON, "driver_id"]
+    return (placed.join(published, [placed[c].eqNullSafe(published[c]) for c in key], "left")
+            .select(*[placed[c] for c in key], "points", "wins", "place", "published_place"))

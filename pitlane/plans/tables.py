@@ -113,12 +113,15 @@ def flat_tables(responses: DataFrame, min_season: int | None = QUALIFYING_MIN_SE
 
 
 def tables_of_documents(documents: Callable[[str], DataFrame], min_season: int | None = QUALIFYING_MIN_SEASON,
-                        keep: list[str] | None = None) -> dict[str, DataFrame]:
+                        keep: list[str] | None = None,
+                        extra: dict[str, dict[str, tuple[str, str]]] | None = None) -> dict[str, DataFrame]:
     """The five flat tables, by name, from the parsed documents that ``documents`` gives for a kind.
 
-    ``keep`` names document columns to carry along, such as ``requested_season``.
+    ``keep`` names document columns to carry along, such as ``requested_season``;
+    ``extra`` adds raw fields to a table (see :func:`flatten`).
     """
-    tables = {name: flatten(documents(spec.kind), spec, keep=keep) for name, spec in FLAT_TABLES.items()}
+    tables = {name: flatten(documents(spec.kind), spec, extra=(extra or {}).get(name), keep=keep)
+              for name, spec in FLAT_TABLES.items()}
     qualifying = mask_sessions(tables["qualifying_results"])
     tables["qualifying_results"] = qualifying if min_season is None else qualifying.where(F.col("season") >= min_season)
     return tables

@@ -28,7 +28,7 @@ _DRIVER = ("struct<driverId: string, code: string, givenName: string, familyName
 _CONSTRUCTOR = "struct<name: string, nationality: string>"
 _CIRCUIT = "struct<circuitName: string, Location: struct<locality: string, country: string>>"
 _RACE_HEAD = f"season: string, round: string, raceName: string, Circuit: {_CIRCUIT}, date: string"
-_RESULT = (f"struct<position: string, points: string, Driver: {_DRIVER}, "
+_RESULT = (f"struct<position: string, positionText: string, points: string, Driver: {_DRIVER}, "
            f"Constructor: {_CONSTRUCTOR}, grid: string, status: string, "
            "Time: struct<time: string>, FastestLap: struct<Time: struct<time: string>>>")
 _QUALIFYING = (f"struct<position: string, Driver: {_DRIVER}, Constructor: {_CONSTRUCTOR}, "

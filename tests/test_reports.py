@@ -40,6 +40,7 @@ CASES = [
     ("standings_points_drops", sr.standings_points_drops, sql.STANDINGS_POINTS_DROPS_SQL),
     ("points_reconciliation", sr.points_reconciliation, sql.POINTS_RECONCILIATION_SQL),
     ("circuit_lap_records", rr.circuit_lap_records, sql.CIRCUIT_LAP_RECORDS_SQL),
+    ("champions_rescored", sr.champions_rescored, sql.CHAMPIONS_RESCORED_SQL),
     ("driver_head_to_head_races", rr.driver_head_to_head_races, sql.DRIVER_HEAD_TO_HEAD_RACES_SQL),
 ]
 
