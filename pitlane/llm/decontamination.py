@@ -1,8 +1,9 @@
 """Benchmark decontamination: find test items inside training documents.
 
 Every run of ``window`` words of a benchmark item is hashed into a set that is
-broadcast to the tasks scanning the documents.  Each run of words of a document
-probes the set; a hit is verified word by word.  The words inside verified runs
+broadcast to the tasks scanning the documents (a set too large for that is joined by
+hash, without the words).  Each run of words of a document probes the set; a hit is
+verified word by word.  The words inside verified runs
 are the document's contamination, and either they or the document can go.
 
 Only DataFrame functions are used, so the scan stays in generated JVM code.
@@ -13,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import blank_id, without_rows
+from pitlane.llm.batches import blank_id, stored, without_rows
 from pitlane.llm.line_dedup import LOWER, UPPER, without_places
 from pitlane.sources.tables import read_table
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-MAX_BROADCAST_WINDOWS = 1_000_000  # about 200 MB of hashes and words; beyond it the join shuffles
+MAX_BROADCAST_WINDOWS = 1_000_000  # about 200 MB of hashes and words; beyond it hashes are shuffled
 
 
 def _words(text: Column) -> Column:
@@ -39,13 +40,30 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
             .withColumn("key", F.xxhash64("item_words")))
 
 
-def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def likely_runs(runs: DataFrame, known: DataFrame) -> DataFrame:
+    """Runs of words whose hash is that of a benchmark window; only hashes and places are shuffled."""
+    return runs.join(known.select("key").distinct(), "key", "left_semi")
+
+
+def _verified(documents: DataFrame, likely: DataFrame, known: DataFrame) -> DataFrame:
+    """Likely runs whose words are those of a window: the texts are split again, but only those with such runs."""
+    by_text = stored(likely.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "size", "key")).alias("runs")), "likely-runs")
+    texts = documents.select(F.coalesce("doc_id", blank_id()).alias("id"),
+                             F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text").distinct()
+    found = (texts.join(by_text, ["id", "text_key"]).select("id", "text_key", "runs", _words(F.col("text")).alias("words"))
+             .select("id", "text_key", "words", F.inline("runs"))
+             .select("id", "text_key", "start", "size", "key", F.slice("words", F.col("start"), F.col("size")).alias("run")))
+    return (found.join(known.withColumnRenamed("key", "known"), (F.col("key") == F.col("known")) & (F.col("run") == F.col("item_words")))
+            .select("id", "text_key", "start", "size", "items"))
+
+
+def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int = 10,
+                         max_broadcast: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
     """Contaminated documents only: ``id``, ``text_key``, the hit word ``places`` (ascending) and ``items``."""
     known = benchmark_windows(benchmark, window)
     sizes = known.groupBy("length").count().orderBy("length").collect()  # at most ``window`` rows
     lengths = [row["length"] for row in sizes] or [window]
-    if sum(row["count"] for row in sizes) <= MAX_BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    small = sum(row["count"] for row in sizes) <= max_broadcast
     text = F.coalesce("text", F.lit(""))
     scanned = (documents.select(F.coalesce("doc_id", blank_id()).alias("id"), F.xxhash64(text).alias("text_key"),
                                 _words(text).alias("words"))
@@ -57,10 +75,15 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
     else:
         scanned = scanned.withColumn("size", F.lit(lengths[0]))
     run = F.slice("words", F.col("start"), F.col("size"))
-    # between(), not ==, for the words: the join then looks up one long per run, and verifies only what it finds
-    hits = (scanned.where(F.col("start") + F.col("size") - 1 <= F.size("words"))
-            .join(known, (F.xxhash64(run) == F.col("key")) & run.between(F.col("item_words"), F.col("item_words")))
-            .select("id", "text_key", "start", "size", "items"))
+    scanned = scanned.where(F.col("start") + F.col("size") - 1 <= F.size("words"))
+    if small:
+        # between(), not ==, for the words: the join then looks up one long per run, and verifies only what it finds
+        hits = (scanned.join(F.broadcast(known), (F.xxhash64(run) == F.col("key"))
+                             & run.between(F.col("item_words"), F.col("item_words")))
+                .select("id", "text_key", "start", "size", "items"))
+    else:
+        runs = scanned.select("id", "text_key", "start", "size", F.xxhash64(run).alias("key"))
+        hits = _verified(documents, likely_runs(runs, known), known)
     places = F.array_distinct(F.flatten(F.transform(
         F.collect_set(F.struct("start", "size")),
         lambda hit: F.sequence(hit["start"] - 1, hit["start"] + hit["size"] - 2))))

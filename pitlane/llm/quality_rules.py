@@ -4,8 +4,8 @@ A line that a large share of a host's documents repeat (menus, licence notes,
 calls to subscribe) says nothing about any of them.  Lines are compared by a
 hash of their normal form: blanks dropped, A-Z lower-cased, digits all alike.
 For each host the distinct texts that hold a line are counted, so copies of one
-document count once.  Lines above the limits are taken out, and a document that
-keeps too few of its words is rejected.
+document count once.  Lines above the limits are taken out (:func:`drop_common_lines`), and
+a document that keeps too few of its words is rejected (:func:`score_documents`).
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import (BLANK, LOWER, covered, hash_runs, lookup, map_batches, per_row,
-                                 pieces, runs, stored, windows, words)
+from pitlane.llm.batches import (BLANK, LOWER, blank_id, covered, hash_runs, lookup, map_batches, per_row,
+                                 pieces, runs, stored, text_key, windows, words)
+from pitlane.llm.line_dedup import without_places
 from pitlane.sources.tables import read_table
 
 SYMBOLS = lookup("#*$%&|<>")
@@ -23,7 +24,7 @@ _ALIKE = LOWER.copy()
 _ALIKE[48:58] = 48
 
 MEASURES = ("doc_id long, host string, text_key long, n_words long, word_chars long, n_symbols long, "
-            "n_dup_lines long, n_repeat_words long, lines array<struct<key: long, words: long>>")
+            "n_dup_lines long, n_repeat_words long, lines array<struct<key: long, words: long, place: int>>")
 
 
 def _repeats(keys: np.ndarray, rows: np.ndarray, later: bool) -> np.ndarray:
@@ -61,18 +62,36 @@ def _measure(batch):
 
         dense = np.flatnonzero(~BLANK[data])
         keys = hash_runs(_ALIKE[data[dense]], np.searchsorted(dense, line_starts), np.searchsorted(dense, line_ends))
-        lines = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(filled)], ["key", "words"])
+        breaks = np.concatenate([[0], np.cumsum(data == 10, dtype=np.int32)])
+        places = (breaks[line_starts] - breaks[offsets[line_row]]).astype(np.int32)
+        lines = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(filled), pa.array(places)], ["key", "words", "place"])
         line_offsets = np.searchsorted(line_row, np.arange(n + 1)).astype(np.int32)
-        text_keys = np.zeros(n, np.uint64)
-        long = np.flatnonzero(np.diff(offsets))
-        text_keys[long] = hash_runs(data, offsets[long], offsets[long + 1])
-        yield [batch.column("doc_id")[first:end], batch.column("host")[first:end], text_keys.view(np.int64),
+        yield [batch.column("doc_id")[first:end], batch.column("host")[first:end], batch.column("text_key")[first:end],
                n_words, per_row(letters, offsets), per_row(SYMBOLS[data], offsets),
                np.bincount(line_row[equal], minlength=n),
                per_row(covered(len(hashes), twice, 3), doc_words),
                pa.ListArray.from_arrays(pa.array(line_offsets), lines)]
 
 
+def _measured(documents: DataFrame, host: str) -> DataFrame:
+    """Measures of every row, stored once; rows without a host share one."""
+    return stored(map_batches(
+        documents.select("doc_id", "text", F.col(host).cast("string").alias("host"), text_key().alias("text_key")),
+        _measure, MEASURES), "quality", row="row").withColumn("host", F.coalesce("host", F.lit("")))
+
+
+def _common_lines(measured: DataFrame, max_documents: int, max_share: float, always: int) -> DataFrame:
+    """Every occurrence of a line above the limits: its row's columns, ``words`` and ``place``."""
+    texts = measured.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts"))
+    # a line's texts: one row per (host, line, text) before counting, so a common line is spread over tasks
+    lines = (measured.select("host", "text_key", F.explode(F.array_distinct(F.col("lines.key"))).alias("key"))
+             .groupBy("host", "key").agg(F.count_distinct("text_key").alias("found"))
+             .where(F.col("found") > max_documents))
+    common = stored(lines.join(texts, "host").where(
+        (F.col("found") > max_share * F.col("host_texts")) | (F.col("found") > always)).select("host", "key"), "common-lines")
+    return measured.select("row", "doc_id", "text_key", "host", F.inline("lines")).join(common, ["host", "key"])
+
+
 def score_documents(documents: DataFrame, host: str = "source", min_words: int = 50,
                     max_repeat_share: float = 0.5, max_documents: int = 20, max_share: float = 0.05,
                     always: int = 1000, min_left: float = 0.3) -> DataFrame:
@@ -86,17 +105,8 @@ def score_documents(documents: DataFrame, host: str = "source", min_words: int =
     A null text counts as empty and fails; rows without a host are one host of
     their own; repeated rows are judged alike; extra columns are ignored.
     """
-    measured = stored(map_batches(
-        documents.select("doc_id", "text", F.col(host).cast("string").alias("host")), _measure, MEASURES),
-        "quality", row="row").withColumn("host", F.coalesce("host", F.lit("")))
-    texts = measured.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts"))
-    # a line's texts: one row per (host, line, text) before counting, so a common line is spread over tasks
-    lines = (measured.select("host", "text_key", F.explode(F.array_distinct(F.col("lines.key"))).alias("key"))
-             .groupBy("host", "key").agg(F.count_distinct("text_key").alias("found"))
-             .where(F.col("found") > max_documents))
-    common = stored(lines.join(texts, "host").where(
-        (F.col("found") > max_share * F.col("host_texts")) | (F.col("found") > always)).select("host", "key"), "common-lines")
-    removed = (measured.select("row", "host", F.inline("lines")).join(common, ["host", "key"])
+    measured = _measured(documents, host)
+    removed = (_common_lines(measured, max_documents, max_share, always)
                .groupBy("row").agg(F.sum("words").alias("n_boilerplate_words")))
     failed = ((F.col("n_words") < min_words)
               | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
@@ -108,6 +118,25 @@ def score_documents(documents: DataFrame, host: str = "source", min_words: int =
                     "base_failed", "kept", "n_boilerplate_words"))
 
 
+def drop_common_lines(documents: DataFrame, host: str = "source", max_documents: int = 20, max_share: float = 0.05,
+                      always: int = 1000) -> DataFrame:
+    """``documents`` (doc_id, text, a host column, any others) without their hosts' boilerplate lines.
+
+    The limits are those of :func:`score_documents`.  Other lines stay as they are,
+    and so do texts without boilerplate, null ones too; no row is dropped.
+    """
+    key = ["_id", "_text_key", "_host"]
+    found = _common_lines(_measured(documents, host), max_documents, max_share, always)
+    places = stored(found.select(F.coalesce("doc_id", blank_id()).alias("_id"), F.col("text_key").alias("_text_key"),
+                                 F.col("host").alias("_host"), "place")
+                    .groupBy(*key).agg(F.array_sort(F.collect_set("place")).alias("_places")), "boilerplate")
+    rows = documents.select(F.struct("*").alias("_row"), F.coalesce("doc_id", blank_id()).alias("_id"),
+                            text_key().alias("_text_key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"))
+    left = F.array_join(without_places(F.split("_row.text", "\n", -1), F.col("_places")), "\n")
+    return rows.join(places, key, "left").select(F.col("_row").withField(
+        "text", F.when(F.col("_places").isNull(), F.col("_row.text")).otherwise(left)).alias("_row")).select("_row.*")
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality statistics and verdict of every document, with its source as the host."""
     return score_documents(read_table(spark, tables, "documents"))

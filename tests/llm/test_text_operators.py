@@ -183,6 +183,8 @@ def test_benchmark_words_are_found(spark, documents, texts):
             expected[i] = sorted(hit)
     got = decontamination.find_benchmark_words(documents, benchmark).collect()
     assert {row.id: row.places for row in got} == expected
+    by_hash = decontamination.find_benchmark_words(documents, benchmark, max_broadcast=0).collect()
+    assert {row.id: (row.places, set(row["items"])) for row in by_hash} == {row.id: (row.places, set(row["items"])) for row in got}
     assert decontamination.decontaminate(documents, benchmark).count() == len(texts) - len(expected)
     cut = decontamination.decontaminate(documents, benchmark, remove="words")
     assert cut.count() == len(texts)
@@ -190,6 +192,25 @@ def test_benchmark_words_are_found(spark, documents, texts):
     assert decontamination.decontaminate(documents, benchmark.limit(0)).count() == len(texts)
 
 
+def test_large_benchmarks_shuffle_no_words(spark, documents, monkeypatch):
+    benchmark, plans = spark.createDataFrame([(1, "some made up words " * 9)], "item_id long, text string"), []
+    joined = decontamination.likely_runs
+
+    def watched(runs, known):
+        found = joined(runs, known)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        monkeypatch.setattr(decontamination, "likely_runs", watched)
+        decontamination.find_benchmark_words(documents, benchmark, max_broadcast=0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"Exchange hashpartitioning\(key.*\n.*Project \[(id#.*)\]", plans[0])
+    assert shuffled and not any(re.search(r"(^|, )words#\d+(,|$)", columns) for columns in shuffled)
+
+
 def test_quality_measures_match_plain_python(documents, texts, nothing):
     got = {row.doc_id: row for row in quality_rules.score_documents(documents).collect()}
     for i, text in texts.items():
@@ -300,6 +321,10 @@ def test_line_rule_matches_plain_python(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string"), min_words=1, **limits).collect()
     assert sorted((r.doc_id, r.n_boilerplate_words) for r in judged) == expected
     assert all(r.kept == (not r.base_failed and r.n_words - r.n_boilerplate_words >= 0.3 * r.n_words) for r in judged)
+    cleaned = quality_rules.drop_common_lines(
+        spark.createDataFrame([(*row, 7) for row in rows], "doc_id long, text string, source string, place int"), **limits).collect()
+    assert sorted(map(str, map(tuple, cleaned))) == sorted(str((
+        i, text and "\n".join(line for line in text.split("\n") if (host, line) not in common), host, 7)) for i, text, host in rows)
 
 
 @pytest.mark.parametrize("frame", [
