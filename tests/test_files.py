@@ -172,10 +172,13 @@ def test_late_document_rewrites_one_season_of_one_championship(spark, scratch):
     body = results_body(2020, 1, [result("a", "1")])
     stored = [response(i, "results", 2020, 1, body, series=series) for i, series in enumerate(["one", "two", ""], 1)]
     assert land(landed_summaries(log(spark, stored)), path) == 3
-    before = {name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+    def files():
+        return {(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+    before = files()
     late = log(spark, [response(9, "results", 2020, 1, body, fetched=9, series="two")])
     assert land(landed_summaries(late), path) == 1
-    after = {name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+    after = files()
     assert len(before - after) == 1 and len(after - before) == 1
     assert sorted((r.series, r.response_id) for r in landed_listing(spark, path).collect()) == [("", 3), ("one", 1), ("two", 9)]
 
