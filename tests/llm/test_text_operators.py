@@ -131,6 +131,23 @@ def near_duplicate_rows(documents):
             for row in near_duplicates.near_duplicate_groups(documents, shingle=2).collect()}
 
 
+def test_line_hashes_of_earlier_calls_count(spark, documents, texts, tmp_path):
+    """The documents come in seven parts by ascending id; the last part must lose what it loses in one call over all."""
+    ids, folder = sorted(texts), str(tmp_path / "history")
+    cuts = [ids[len(ids) * k // 7] for k in range(7)] + [ids[-1] + 1]
+    whole = {row.doc_id: row for row in line_dedup.drop_repeated_lines(documents).collect()}
+    for number, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        part = documents.where(f"doc_id >= {low} and doc_id < {high}")
+        found = line_dedup.drop_repeated_lines(part, batches=2, history=folder).collect()
+        if number == 2:  # as a writer leaves it that stops midway
+            os.makedirs(os.path.join(folder, "run-0-000000003-000000003"))
+    assert len(found) > 1 and any(row.n_dropped for row in found)
+    assert [whole[row.doc_id] for row in found] == found
+    runs = line_dedup.LineRuns(spark, folder, 5)
+    assert sum(map(len, runs.levels)) < 7 and runs.repeated().count() > 0
+
+
+
 def test_near_duplicates_match_all_pairs(documents, texts, nothing):
     assert near_duplicate_rows(documents) == groups_by_all_pairs(texts)
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
