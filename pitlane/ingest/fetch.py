@@ -5,7 +5,9 @@ to one task, and a lane sends one request after the other.  So no host gets more
 than ``per_host`` requests at a time, however many tasks run, and one that answers
 slowly holds up only its own lanes.  Each request is tried ``1 + retries`` times on
 rate limits, server errors and transport failures, with a growing pause, or with the
-one that the server asks for.  Every request's last outcome is kept: status (null when
+one that the server asks for.  A server that answers so is left alone for that time.
+Where nothing arrives at all, the lane goes on and tries such requests again together
+after the pause, so that an unreachable host costs a few pauses, not one a request.  Every request's last outcome is kept: status (null when
 nothing arrived), body and error text.
 
 A fetch has side effects, so callers should write its result once (see
@@ -68,19 +70,33 @@ def http_transport(timeout: float = 30.0) -> Transport:
     return get
 
 
-def _with_retries(transport: Transport, retries: int, pause: float, longest_wait: float) -> Transport:
-    def send(url: str) -> tuple:
-        outcome = (None, None, "not sent")
-        for attempt in range(retries + 1):
-            *outcome, wait = (*transport(url), None)[:4]
-            if outcome[0] is not None and outcome[0] not in RETRYABLE:
-                break
-            wait = pause * 2 ** attempt if wait is None else wait
-            if attempt == retries or wait > longest_wait:
-                break
-            time.sleep(wait)
-        return (*outcome, dt.datetime.now(dt.timezone.utc))
-    return send
+def _send_all(urls: list[str | None], transport: Transport, retries: int, pause: float, longest_wait: float) -> list[tuple]:
+    """The last outcome of every request of a lane, sent one after the other."""
+    def now() -> dt.datetime:
+        return dt.datetime.now(dt.timezone.utc)
+
+    outcomes = [(None, None, "no url", now())] * len(urls)
+    tries, waiting = [0] * len(urls), [place for place, url in enumerate(urls) if url is not None]
+    while waiting:
+        unreached, longest = [], 0.0
+        for place in waiting:
+            while True:
+                *outcome, wait = (*transport(urls[place]), None)[:4]
+                outcomes[place] = (*outcome, now())
+                tries[place] += 1
+                if outcome[0] is not None and outcome[0] not in RETRYABLE or tries[place] > retries:
+                    break
+                told, wait = wait is not None, pause * 2 ** (tries[place] - 1) if wait is None else wait
+                if wait > longest_wait:
+                    break
+                if outcome[0] is None and not told:
+                    unreached.append(place)
+                    longest = max(longest, wait)
+                    break
+                time.sleep(wait)
+        waiting = unreached
+        time.sleep(longest)
+    return outcomes
 
 
 def fetch(requests: DataFrame, transport: Transport | None = None, tasks: int = 8, per_host: int = 4,
@@ -90,13 +106,12 @@ def fetch(requests: DataFrame, transport: Transport | None = None, tasks: int =
     A host that asks for more than ``longest_wait`` seconds of patience is not asked
     again for that request; its answer is recorded, and a later run sends it anew.
     """
-    send = _with_retries(transport or http_transport(), retries, pause, longest_wait)
+    transport = transport or http_transport()
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields)
     schema += ", " + RESPONSE_FIELDS
 
     def send_in_turn(rows: pd.DataFrame) -> pd.DataFrame:
-        answers = [(None, None, "no url", dt.datetime.now(dt.timezone.utc)) if url is None else send(url)
-                   for url in rows["url"]]
+        answers = _send_all(list(rows["url"]), transport, retries, pause, longest_wait)
         return rows.drop(columns=["_host", "_lane"]).assign(
             status=pd.array([a[0] for a in answers], dtype="Int32"), body=[a[1] for a in answers],
             error=[a[2] for a in answers], fetched_at=pd.to_datetime([a[3] for a in answers], utc=True))

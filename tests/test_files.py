@@ -183,6 +183,21 @@ def test_late_document_rewrites_one_season_of_one_championship(spark, scratch):
     assert sorted((r.series, r.response_id) for r in landed_listing(spark, path).collect()) == [("", 3), ("one", 1), ("two", 9)]
 
 
+def test_unreachable_host_costs_one_pause_not_one_a_request(spark, scratch):
+    """The made-up host never answers; every try leaves a line in a file."""
+    def transport(url):
+        with open(os.path.join(scratch, url[-2:]), "a") as out:
+            out.write("asked\n")
+        return None, None, "unreachable"
+
+    requests = spark.createDataFrame([(f"http://gone.invalid/{i}",) for i in range(10, 30)], "url string")
+    got = fetch(requests, transport=transport, tasks=1, per_host=1, retries=2, pause=0.2).collect()
+    assert len(got) == 20 and {(r.status, r.error) for r in got} == {(None, "unreachable")}
+    assert {open(os.path.join(scratch, name)).read().count("asked") for name in os.listdir(scratch)} == {3}
+    times = [r.fetched_at for r in got]
+    assert (max(times) - min(times)).total_seconds() < 1
+
+
 def test_fetch_bounds_requests_per_host_and_waits_as_told(spark, scratch):
     """Every request of the made-up hosts leaves its start and end time in a file."""
     def transport(url):
