@@ -40,6 +40,15 @@ def test_tree_reads_exact_names_only(spark, scratch):
     assert sorted(r.round for r in calendar.collect()) == [1, 2]
 
 
+def test_driver_lists_no_tree_files(spark, scratch):
+    for season in (2020, 2021):
+        _write(f"{scratch}/tst/year/{season}.json", calendar_body(season, [1]))
+        _write(f"{scratch}/tst/Results/{season}/Round-1/{season}-Round1-RaceResults.json",
+               results_body(season, 1, [result("a", "1")]))
+    for documents in (read_tree_calendars(spark, scratch), read_tree_round_documents(spark, scratch, "results")):
+        assert documents.inputFiles() == [] and documents.count() == 2
+
+
 def test_truncated_tree_document_fails(spark, scratch):
     body = json.dumps(json.loads(results_body(2020, 1, [result("a", "1")])), indent=2)
     path = f"{scratch}/Results/2020/Round-1/2020-Round1-RaceResults.json"
