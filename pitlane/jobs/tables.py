@@ -13,7 +13,8 @@ from pitlane.plans.concurrency import run_together
 from pitlane.schemas import FLAT_TABLES, RACE_RESULTS_FASTEST_LAP
 from pitlane.session import scratch_dir
 from pitlane.sinks.tables import REQUESTED, read_partitioned, write_partitioned
-from pitlane.sources.documents import read_tree_calendars, read_tree_round_documents
+from pitlane.sources.documents import read_tree_files, tree_files
+from pitlane.sources.folders import listed_files
 from pitlane.sources.tables import read_responses
 
 
@@ -90,19 +91,19 @@ def tables_from_json_tree(spark: SparkSession, tree: str, out_root: str | None =
     """
     out_root = out_root or scratch_dir(spark, "tree-tables")
 
-    def documents(kind: str) -> DataFrame:
-        found = (read_tree_calendars(spark, tree) if kind == "season"
-                 else read_tree_round_documents(spark, tree, kind))
-        return found.withColumn("requested_season", F.col("season"))
+    listed = listed_files(spark, tree)
 
-    built = tables.tables_of_documents(documents, keep=["requested_season"])
-    run_together({name: partial(write_partitioned, df, posixpath.join(out_root, name), REQUESTED)
+    def files_of(kind: str) -> DataFrame:
+        return tree_files(listed, tree, kind).withColumn("requested_season", F.col("season"))
+
+    built = tables.tables_of_documents(lambda kind: read_tree_files(files_of(kind), kind), keep=["requested_season"])
+    run_together({name: partial(write_partitioned, df, posixpath.join(out_root, name), ["requested_season"])
                   for name, df in built.items()})
     reports = []
     for name, df in built.items():
         rows = (read_partitioned(spark, posixpath.join(out_root, name), df.schema)
                 .groupBy(*REQUESTED).agg(F.count("*").alias("rows")))
-        files = documents(FLAT_TABLES[name].kind).groupBy(*REQUESTED).agg(F.count("*").alias("files"))
+        files = files_of(FLAT_TABLES[name].kind).groupBy(*REQUESTED).agg(F.count("*").alias("files"))
         reports.append(files.join(rows, REQUESTED, "left").select(
             F.lit(name).alias("table_name"), "series", F.col("requested_season").alias("season"), "files",
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
