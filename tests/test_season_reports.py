@@ -65,8 +65,9 @@ def test_merge_replaces_touched_seasons_only(spark, odd_seasons, scratch):
                      for name in snapshot_names(spark, table))
     first, second = before["tst-2022"], after["tst-2020"]
     assert after["tst-2022"] == first != second == after["tst-2021"]
-    folders = {name: set(os.listdir(os.path.join(table, "race_results", f"refresh={name}"))) for name in (first, second)}
-    assert "part=tst-2022" in folders[first] - folders[second]
+    written = {name: {row.part for row in spark.read.parquet(os.path.join(table, "race_results", f"refresh={name}")).collect()}
+               for name in (first, second)}
+    assert "tst-2022" in written[first] - written[second]
 
 
 def test_bodies_are_parsed_once(odd_seasons):

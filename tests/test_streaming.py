@@ -15,6 +15,7 @@ from pitlane.streaming.health import start_health
 from pitlane.streaming.landing import start_landing
 from pitlane.sinks.snapshots import read_snapshot, season_part, seasons_in_force, snapshot_names
 from pitlane.streaming.refresh import STORE, read_store, read_tables, refresh_batch, refreshed_row_counts, start_refresh
+from tests.builders import log, response, result, results_body
 
 
 def _split_by_arrival(spark, responses, folder, parts=3):
@@ -150,3 +151,14 @@ def test_store_keeps_one_answer_per_request_and_is_read_by_season(spark, arrival
     one = store.select(season_part().alias("part")).limit(1).checkpoint()
     plan = read_snapshot(spark, out, STORE, responses.schema, parts=one)._jdf.queryExecution().toString()
     assert "dynamicpruning" in plan
+
+
+def test_folders_do_not_grow_with_seasons(spark, scratch):
+    body = results_body(2020, 1, [result("a", "1")])
+    responses = log(spark, [response(i, "results", 2020, 1, body, series=f"s{i}") for i in range(200)])
+    refresh_batch(responses, 0, scratch)
+    for table in (STORE, "race_results"):
+        refreshed, = os.listdir(os.path.join(scratch, table))
+        assert sum(name.startswith("bucket=") for name in os.listdir(os.path.join(scratch, table, refreshed))) <= 32
+    schemas = {name: df.schema for name, df in flat_tables(responses).items()}
+    assert read_tables(spark, scratch, schemas)["race_results"].count() == 200
