@@ -183,6 +183,15 @@ def test_late_document_rewrites_one_season_of_one_championship(spark, scratch):
     assert sorted((r.series, r.response_id) for r in landed_listing(spark, path).collect()) == [("", 3), ("one", 1), ("two", 9)]
 
 
+def test_landing_folders_do_not_grow_with_championships(spark, scratch):
+    path = os.path.join(scratch, "landing")
+    body = results_body(2020, 1, [result("a", "1")])
+    stored = [response(i, "results", 2020, 1, body, series=f"s{i}") for i in range(40)]
+    assert land(landed_summaries(log(spark, stored)), path) == 40
+    assert len(os.listdir(os.path.join(path, "kind=results", "season=2020"))) <= 4
+    assert landed_listing(spark, path).count() == 40
+
+
 def test_unreachable_host_costs_one_pause_not_one_a_request(spark, scratch):
     """The made-up host never answers; every try leaves a line in a file."""
     def transport(url):
