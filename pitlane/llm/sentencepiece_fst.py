@@ -12,8 +12,9 @@ in the tropical semiring (costs add up along a path, the least total wins).
   would have come before the merges that formed the two.  Exactly one path is
   left then, and it is the one that merging gives.
 
-No piece reaches across a blank, so words are encoded one at a time and looked up
-when they come again.
+Text is cut where no piece joins the characters on both sides: before blanks, and
+mostly between letters and punctuation.  These parts are encoded one at a time and
+looked up when they come again.
 """
 
 from __future__ import annotations
@@ -23,17 +24,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import map_batches
+from pitlane.llm.batches import map_batches, pieces
 from pitlane.sources.tables import read_table
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNKNOWN_PENALTY = 10.0
-MAX_KNOWN_WORDS = 300_000  # words remembered by a task; memory stays bounded, results do not depend on it
+TEXTS_AT_ONCE = 500
+MAX_KNOWN_WORDS = 300_000  # parts of texts remembered by a task; memory stays bounded, results do not depend on it
 
 
 def read_model(path: str) -> dict:
@@ -54,7 +57,7 @@ def read_model(path: str) -> dict:
 
 
 class Transducer(dict):
-    """A compiled model.  As a dict it maps words met so far to their ids."""
+    """A compiled model.  As a dict it maps parts of texts met so far to their ids."""
 
     def __init__(self, model: dict):
         super().__init__()
@@ -72,6 +75,9 @@ class Transducer(dict):
         self.blank_runs = {len(piece) for piece in self.arcs if not piece.strip(MARK)}
         self.halves: dict[str, tuple[str, str]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
+        #: What some piece ends with, and the last word with the pieces that end its beginnings.
+        self.endings = {piece[start:] for piece in self.arcs for start in range(len(piece) - 1)}
+        self.last_word, self.last_pieces = "", [""]
         if model["bpe"]:
             if "halves" in model:
                 self.halves = model["halves"]
@@ -79,9 +85,20 @@ class Transducer(dict):
                              if len(piece) == 1 or piece in self.halves or not piece.strip(MARK)}
             else:
                 self._split_pieces()
-        self.output = [bytes([int(piece[1:-1], 16)]) if kinds[i] == BYTE else b"" if kinds[i] == CONTROL
-                       else " ⁇ ".encode() if kinds[i] == UNKNOWN else piece.replace(MARK, " ").encode()
-                       for i, piece in enumerate(self.pieces)]
+        self.joined = self._joined_bytes()
+
+    def _joined_bytes(self) -> np.ndarray:
+        """Which byte may follow which without a cut between them, by the pieces that hold both."""
+        joined = np.zeros((256, 256), bool)
+        if not self.model["byte_fallback"]:  # a run of unknown characters has one id, so only blanks begin a part
+            joined[:] = True
+            joined[:, ord(" ")] = False
+        for piece in self.arcs:
+            data = np.frombuffer(piece.replace(MARK, " ").encode(), np.uint8)
+            joined[data[:-1], data[1:]] = True
+        joined[ord(" "), ord(" ")] = True
+        joined[:, 0x80:0xC0] = True  # inside a character
+        return joined
 
     def _split_pieces(self) -> None:
         """Find the last merge of every piece by encoding it with the pieces before it.
@@ -91,11 +108,13 @@ class Transducer(dict):
         ids = {piece: self.arcs.pop(piece) for piece in later}
         for piece in later:
             self.follows.clear()  # what may follow changes with every piece added
+            self.last_word = ""
             path = self._path(piece)
             if len(path) == 2:
                 self.halves[piece] = (path[0], path[1])
                 self.arcs[piece] = ids[piece]
         self.follows.clear()
+        self.last_word = ""
 
     def _formed(self, piece: str) -> float:
         """When merging forms a piece: characters are there from the start."""
@@ -143,36 +162,36 @@ class Transducer(dict):
         return self._only_path(word) if self.model["bpe"] else self._least_path(word)
 
     def _only_path(self, word: str) -> list[str]:
-        """BPE: follow the longest piece that may come next, and step back from dead ends.
+        """BPE: every beginning of a word has one path, so one piece that ends it.
 
-        A place can be reached in one way only, so one that led nowhere stays closed.
+        These pieces are kept for the next word, which need not find them again for
+        the beginning that both share.
         """
-        follows, size = self.follows, len(word)
-        path, choices, at, closed = [], [self._arcs_from(word, 0)], 0, set()
-        while at < size:
-            options = choices[-1]
-            while options:
-                piece = options.pop()
-                if at + len(piece) in closed:
-                    continue
-                if not path:
-                    break
-                pair = path[-1], piece
-                allowed = follows.get(pair)
-                if allowed is None:
-                    allowed = follows[pair] = self._may_follow(*pair)
-                if allowed:
-                    break
+        arcs, endings, follows, last = self.arcs, self.endings, self.follows, self.last_pieces
+        shared = len(os.path.commonprefix((self.last_word, word)))
+        del last[shared + 1:]
+        for end in range(shared + 1, len(word) + 1):
+            start = end - 2
+            while start >= 0 and (piece := word[start:end]) in endings:
+                if piece in arcs:
+                    if not start:
+                        break
+                    allowed = follows.get((last[start], piece))
+                    if allowed is None:
+                        piece = self.pieces[arcs[piece]]
+                        allowed = follows[last[start], piece] = self._may_follow(last[start], piece)
+                    if allowed:
+                        break
+                start -= 1
             else:
-                closed.add(at)
-                choices.pop()
-                at -= len(path.pop())
-                continue
-            path.append(piece)
-            at += len(piece)
-            if at < size:
-                choices.append(self._arcs_from(word, at))
-        return path
+                piece = word[end - 1]
+            last.append(piece)
+        self.last_word = word
+        path, end = [], len(word)
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
 
     def _least_path(self, word: str) -> list[str]:
         """Unigram: the least total cost to every place, from left to right."""
@@ -203,11 +222,23 @@ class Transducer(dict):
         return tuple(ids)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
+        """Ids of a word with the blanks before it, or of the blanks that end a text."""
         if len(self) >= MAX_KNOWN_WORDS:
             self.clear()
-        if len(self.follows) >= 4 * MAX_KNOWN_WORDS:
+        if len(self.follows) >= MAX_KNOWN_WORDS:
             self.follows.clear()
-        ids = self[word] = self._ids(MARK + word)
+        letters = word.lstrip(" ")
+        blanks = len(word) - len(letters)
+        if not letters:
+            ids = tuple(self._blanks(blanks))
+        elif not blanks:
+            ids = self._ids(word)
+        else:
+            ids = self._ids(MARK + letters)
+            if blanks > 1:
+                alone = ids[0] == self.arcs.get(MARK)
+                ids = (*self._blanks(blanks - 1 + alone), *ids[alone:])
+        self[word] = ids
         return ids
 
     def _blanks(self, count: int) -> list[int]:
@@ -221,33 +252,56 @@ class Transducer(dict):
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, the same as SentencePiece gives."""
-        if not text:
-            return []
-        words = text.replace(MARK, " ").split(" ")
-        if not self.model["prefix"]:
-            first, words = self._ids(words[0]), words[1:]
-        else:
-            first = ()
-        if "" not in words:
-            return [*first, *chain.from_iterable(map(self.__getitem__, words))]
-        ids, waiting, mark = list(first), 0, self.arcs.get(MARK)
-        for word in words:
-            if not word:
-                waiting += 1
-                continue
-            found = self[word]
-            if waiting:
-                if found[0] == mark:
-                    waiting, found = waiting + 1, found[1:]
-                ids += self._blanks(waiting)
-                waiting = 0
-            ids += found
-        return ids + self._blanks(waiting)
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text.  Only distinct parts are looked up; their ids are then laid out for all places at once."""
+        texts = pc.replace_substring(texts.fill_null(""), MARK, " ")
+        if self.model["prefix"]:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+        found = []
+        for _, _, data, offsets in pieces(texts):
+            begins = np.ones(len(data), bool)
+            begins[1:] = ~self.joined[data[:-1], data[1:]]
+            begins[offsets[offsets < len(data)]] = True
+            starts = np.flatnonzero(begins)
+            parts = pa.Array.from_buffers(pa.string(), len(starts), [
+                None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+            distinct = parts.dictionary.to_pylist()
+            met = {part: self[part] for part in sorted(distinct)}  # in order, as neighbours share beginnings
+            known = pa.array([met[part] for part in distinct], pa.list_(pa.int32()))
+            ids = known.take(parts.indices)
+            ends = ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+            found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.values))
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that form no character become U+FFFD."""
-        text = b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.model["prefix"] and text.startswith(" ") else text
+        return spell(pa.array([ids], pa.list_(pa.int32())), spellings(self.model), self.model["prefix"])[0].as_py()
+
+
+def spellings(model: dict) -> pa.Array:
+    """The bytes that each id stands for."""
+    return pa.array([bytes([int(piece[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL
+                     else " ⁇ ".encode() if kind == UNKNOWN else piece.replace(MARK, " ").encode()
+                     for piece, kind in zip(model["pieces"], model["kinds"])], pa.binary())
+
+
+def spell(ids: pa.Array, output: pa.Array, prefix: bool) -> pa.Array:
+    """The text of each list of ids: the bytes of all ids in a row, cut where a list ends."""
+    spelled = output.take(ids.flatten())
+    ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
+    offsets = np.frombuffer(spelled.buffers()[1], np.int32)[ends]
+    data = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)[:offsets[-1]]
+    if prefix:  # the blank that encoding put before a text
+        begins = offsets[:-1][offsets[:-1] < offsets[1:]]
+        begins = begins[data[begins] == ord(" ")]
+        data, offsets = np.delete(data, begins), (offsets - np.searchsorted(begins, offsets)).astype(np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
 
 def compiled(path: str) -> dict:
@@ -261,10 +315,9 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(compiled(model_path))
 
     def encode(batch, transducer):
-        texts = batch.column("text")
-        for first in range(0, len(texts), 500):  # a few hundred texts of ids at a time
-            ids = [np.array(transducer.encode(text or ""), np.int32) for text in texts[first:first + 500].to_pylist()]
-            yield [batch.column("doc_id")[first:first + 500], pa.array(ids, pa.list_(pa.int32()))]
+        for first in range(0, len(batch), TEXTS_AT_ONCE):
+            some = batch.slice(first, TEXTS_AT_ONCE)
+            yield [some.column("doc_id"), transducer.encode_all(some.column("text"))]
 
     return map_batches(documents.select("doc_id", "text"), encode, "doc_id long, token_ids array<int>",
                        lambda: Transducer(model.value))
@@ -272,15 +325,16 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` (doc_id, token_ids) with the ``text`` that the ids spell; null ids spell an empty text."""
-    model = encoded.sparkSession.sparkContext.broadcast(read_model(model_path))
+    model = read_model(model_path)
+    output, prefix = encoded.sparkSession.sparkContext.broadcast(spellings(model).to_pylist()), model["prefix"]
 
-    def decode(batch, transducer):
-        texts = [transducer.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
-                 for ids in batch.column("token_ids")]
-        yield [batch.column("doc_id"), batch.column("token_ids"), pa.array(texts, pa.string())]
+    def decode(batch, output):
+        for first in range(0, len(batch), TEXTS_AT_ONCE):
+            some = batch.slice(first, TEXTS_AT_ONCE)
+            yield [some.column("doc_id"), some.column("token_ids"), spell(some.column("token_ids"), output, prefix)]
 
     return map_batches(encoded.select("doc_id", "token_ids"), decode, "doc_id long, token_ids array<int>, text string",
-                       lambda: Transducer(model.value))
+                       lambda: pa.array(output.value, pa.binary()))
 
 
 def document_tokens(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:

@@ -56,3 +56,10 @@ def test_rows_round_trip(spark, model_path):
     assert sorted((str(row.doc_id), row.text) for row in decoded.collect()) == sorted(
         (str(i), text or "") for i, text, _ in rows)
     assert encode_texts(documents.limit(0), model_path).count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(model_path):
+    transducer = Transducer(compiled(model_path))
+    for text in ("a house, a house. (house)", "one house\nhouse,"):
+        transducer.encode(text)
+    assert {part for part in transducer if "house" in part} == {" house", "house"}
