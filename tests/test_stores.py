@@ -12,6 +12,7 @@ from pitlane.jobs import stores
 from pitlane.plans.export_tree import consolidate
 from pitlane.plans.history import rows_at, table_histories
 from pitlane.plans.requests import next_fetch_plan
+from pitlane.plans.round_checks import round_verdicts
 from pitlane.plans.table_difference import replies_as_log
 from pitlane.plans.tables import flat_tables
 from pitlane.schemas import ROUND_TABLES
@@ -129,3 +130,15 @@ def test_takeover_of_the_export(spark, tables_dir, scratch):
                                     else ("export", taken.total(), 0))
         assert rows(read_snapshot(spark, scratch, name, built[spec.name].schema)) == merged
     assert report == expected
+
+
+def sent_to_all(df):
+    """Did Spark, once it ran the query, send one side of a join to every executor?"""
+    df.collect()
+    return "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_verdicts_keep_rounds_off_the_driver(spark, scratch):
+    spark.createDataFrame([("f1", 2020, 1, 1, "a", 1)], "series string, season int, round int, position int, entrant string, "
+                          "announced int").write.parquet(scratch + "/rows")
+    assert not sent_to_all(round_verdicts(spark.read.parquet(scratch + "/rows")))
