@@ -14,6 +14,7 @@ from pitlane.plans.history import rows_at, table_histories
 from pitlane.plans.requests import next_fetch_plan
 from pitlane.plans.round_checks import round_verdicts
 from pitlane.plans.table_difference import replies_as_log
+from pitlane.plans.table_merge import merge_rounds, merged_rounds
 from pitlane.plans.tables import flat_tables
 from pitlane.schemas import ROUND_TABLES
 from pitlane.sinks.snapshots import read_snapshot, snapshot_names
@@ -142,3 +143,11 @@ def test_verdicts_keep_rounds_off_the_driver(spark, scratch):
     spark.createDataFrame([("f1", 2020, 1, 1, "a", 1)], "series string, season int, round int, position int, entrant string, "
                           "announced int").write.parquet(scratch + "/rows")
     assert not sent_to_all(round_verdicts(spark.read.parquet(scratch + "/rows")))
+
+
+def test_merging_keeps_rounds_off_the_driver(spark, scratch):
+    spark.createDataFrame([("f1", 2020, 1)], "series string, season int, round int").write.parquet(scratch + "/rows")
+    stored = spark.read.parquet(scratch + "/rows")
+    merged = merge_rounds(stored, stored)
+    assert not sent_to_all(merged)
+    assert not sent_to_all(merged_rounds("race_results", merged, stored))
