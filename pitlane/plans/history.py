@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.plans.round_checks import by_round
 from pitlane.plans.tables import tables_of_documents
 from pitlane.schemas import REQUEST_KEY
 from pitlane.session import shared_root
@@ -53,7 +54,7 @@ def table_histories(responses: DataFrame) -> dict[str, DataFrame]:
         versions = document_versions(responses, kind)
         if kind in ("season", "results"):
             return versions
-        return (versions.join(accepted, ROUND_KEY).withColumn("valid_from", F.greatest("valid_from", "accepted"))
+        return (versions.join(by_round(accepted), ROUND_KEY).withColumn("valid_from", F.greatest("valid_from", "accepted"))
                 .where(F.col("valid_until").isNull() | (F.col("valid_from") < F.col("valid_until"))))
 
     return tables_of_documents(documents, keep=[*VALIDITY, "requested_season"])

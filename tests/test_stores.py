@@ -19,7 +19,7 @@ from pitlane.plans.tables import flat_tables
 from pitlane.schemas import ROUND_TABLES
 from pitlane.sinks.snapshots import read_snapshot, snapshot_names
 from pitlane.sources.tables import RESPONSE_COLUMNS, read_championships, read_export_files, read_responses, read_table
-from tests.builders import log, response, result, results_body
+from tests.builders import constructor_standings_body, log, response, result, results_body
 
 UTC = dt.timezone.utc
 
@@ -151,3 +151,10 @@ def test_merging_keeps_rounds_off_the_driver(spark, scratch):
     merged = merge_rounds(stored, stored)
     assert not sent_to_all(merged)
     assert not sent_to_all(merged_rounds("race_results", merged, stored))
+
+
+def test_histories_keep_rounds_off_the_driver(spark):
+    answers = [response(1, "results", 2020, 1, results_body(2020, 1, [result("a", "1")])),
+               response(2, "constructorStandings", 2020, 1, constructor_standings_body(2020, 1, [("1", "5", "1", "Team A")]))]
+    history = table_histories(log(spark, answers))["constructor_standings"]
+    assert not sent_to_all(history) and history.count() == 1
