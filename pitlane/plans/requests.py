@@ -192,11 +192,14 @@ def ingest_season_calendars(responses: DataFrame) -> DataFrame:
 
 def ingest_round_documents(responses: DataFrame) -> DataFrame:
     """Per announced round: did its race results land, how many kinds landed, its state."""
-    calendars = ingest_season_calendars(responses).where(F.col("rounds_total") >= 1)
-    rounds = calendars.select("series", "season",
-                              F.explode(F.sequence(F.lit(1), F.col("rounds_total"))).alias("round"))
-    rows = summarized(responses.where(F.col("kind").isin(ROUND_KINDS)))
-    per_round = rows.groupBy(*ROUND_KEY).agg(
+    return round_report(log_summary(responses))
+
+
+def round_report(summary: DataFrame) -> DataFrame:
+    """:func:`ingest_round_documents` from a log's summary, which has no bodies."""
+    calendars = _calendars(summary).where(F.col("total") >= 1)
+    rounds = calendars.select("series", "season", F.explode(F.sequence(F.lit(1), F.col("total"))).alias("round"))
+    per_round = summary.where(F.col("kind").isin(ROUND_KINDS)).groupBy(*ROUND_KEY).agg(
         F.max((F.col("kind") == "results") & F.col("valid")).alias("results_landed"),
         F.count_distinct(F.when(F.col("valid") & (F.col("page_offset") == 0), F.col("kind")))
         .alias("_kinds"))
@@ -207,3 +210,19 @@ def ingest_round_documents(responses: DataFrame) -> DataFrame:
     return joined.select(*ROUND_KEY, landed.alias("results_landed"),
                          F.when(landed, F.col("_kinds")).otherwise(0).cast("int").alias("kinds_landed"),
                          state.alias("state"))
+
+
+def summary_with_digests(responses: DataFrame) -> DataFrame:
+    """:func:`checkpointed_summary` with a ``body_digest`` by which :func:`landed_responses` finds bodies again."""
+    return checkpointed_summary(responses.withColumn("body_digest", F.xxhash64("body")))
+
+
+def landed_responses(responses: DataFrame, summary: DataFrame) -> DataFrame:
+    """The responses whose documents landed, bodies included, without parsing them again.
+
+    A response that was delivered more than once comes as often.
+    """
+    version = [*REQUEST_KEY, "response_id", "fetched_at", "body_digest"]
+    landed = _landed(summary).select(*[F.col(c).alias(f"_{c}") for c in version])
+    bodies = responses.where(F.col("status") == 200).withColumn("body_digest", F.xxhash64("body"))
+    return bodies.join(landed, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in version], "left_semi").drop("body_digest")

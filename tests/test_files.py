@@ -295,3 +295,19 @@ def test_consolidation_job_writes_one_complete_file(spark, data_root, scratch):
     assert any('"' in line[4] for line in lines)
     consolidate_qualifying_results(spark, os.path.join(data_root, "sf0.001"), out=scratch)
     assert os.path.exists(os.path.join(scratch, "QualiResults.csv"))
+
+
+def test_round_documents_land_without_parsing_them_again(spark, tables_dir, scratch):
+    from pitlane.jobs.ingest import ingest_round_documents
+    from pitlane.plans.requests import landed_responses, summary_with_digests
+    from pitlane.schemas import ROUND_KINDS
+    from pitlane.sources.tables import read_responses
+
+    responses = read_responses(spark, tables_dir)
+    found = landed_responses(responses, summary_with_digests(responses))
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    for _ in range(2):
+        ingest_round_documents(spark, tables_dir, landing=scratch + "/rounds")
+    landed = Counter(r.response_id for r in landed_listing(spark, scratch + "/rounds").collect())
+    expected = landed_summaries(responses).where(F.col("kind").isin(ROUND_KINDS))
+    assert landed == Counter(r.response_id for r in expected.collect())
