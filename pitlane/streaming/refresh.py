@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pitlane.plans.tables import QUALIFYING_MIN_SEASON, flat_tables, row_counts
+from pitlane.plans.tables import QUALIFYING_MIN_SEASON, flat_tables, row_counts, tables_of_documents
 from pitlane.schemas import FLAT_TABLES
 from pitlane.session import shared_root
 from pitlane.sinks.snapshots import Refresh, read_snapshot, season_part
-from pitlane.sources.responses import latest_per_request, parse_body
+from pitlane.sources.responses import latest_per_request, parse_body, stored_documents
 
 TOUCHED = ["series", "season"]
 STORE = "responses"
@@ -72,7 +72,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, min_season: int |
     responses = refresh.write(STORE, latest_per_request(earlier.unionByName(valid)))
     if hook:
         hook(batch_id, "stored")
-    refresh.write_all(flat_tables(responses, min_season, share_gate=True, keep=["requested_season"]), "requested_season",
+    tables = tables_of_documents(lambda kind: stored_documents(responses, kind), min_season, keep=["requested_season"])
+    refresh.write_all(tables, "requested_season",
                       (lambda name: hook(batch_id, name)) if hook else None)
     refresh.switch()
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitlane.plans.tables import flat_tables, race_results, row_counts
+from pitlane.plans.tables import flat_tables, race_results, row_counts, tables_of_documents
+from pitlane.sources.responses import stored_documents
 from pitlane.sources.tables import read_responses
 from pitlane.streaming.health import start_health
 from pitlane.streaming.landing import start_landing
@@ -162,3 +163,14 @@ def test_folders_do_not_grow_with_seasons(spark, scratch):
         assert sum(name.startswith("bucket=") for name in os.listdir(os.path.join(scratch, table, refreshed))) <= 32
     schemas = {name: df.schema for name, df in flat_tables(responses).items()}
     assert read_tables(spark, scratch, schemas)["race_results"].count() == 200
+
+
+def test_tables_from_the_store_need_no_second_pick(spark, arrivals, scratch):
+    responses, _ = arrivals
+    refresh_batch(responses, 0, scratch)
+    stored = read_store(spark, scratch, responses.schema).localCheckpoint()
+    tables = tables_of_documents(lambda kind: stored_documents(stored, kind))
+    plan = tables["race_results"]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
+    for name, expected in flat_tables(responses).items():
+        assert _same(tables[name], expected), name
