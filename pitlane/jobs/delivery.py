@@ -22,7 +22,7 @@ from pitlane.sinks.exports import ordered_table
 from pitlane.sinks.paths import exists
 from pitlane.sinks.publish import PublishError, publish
 from pitlane.sinks.snapshots import snapshot_at
-from pitlane.sources.responses import parse_body
+from pitlane.sources.responses import parse_body, stored_documents
 from pitlane.sources.tables import read_championships, read_export_files, read_responses, read_table
 from pitlane.streaming.refresh import of_seasons, read_store, read_tables, refresh_batch, touched_seasons
 
@@ -193,7 +193,7 @@ def _export_seasons(stored: DataFrame, touched: DataFrame, export_root: str) ->
     """Write the CSV files that the touched seasons appear in; the number of files by step."""
     tree = posixpath.join(export_root, "transformed")
     championships = stored.join(touched.select("series").distinct(), "series", "left_semi")
-    all_seasons = {name: ordered_table(stored, name) for name in ROUND_TABLES}
-    return {"round_files": exports.round_csv_export(of_seasons(stored, touched), tree).count(),
-            "calendar_files": exports.named_csv_export(championships, tree).count(),
+    all_seasons = {name: ordered_table(stored, name, documents=stored_documents) for name in ROUND_TABLES}
+    return {"round_files": exports.round_csv_export(of_seasons(stored, touched), tree, stored_documents).count(),
+            "calendar_files": exports.named_csv_export(championships, tree, documents=stored_documents).count(),
             "all_season_files": exports.consolidated_csv_export(all_seasons, export_root).count()}

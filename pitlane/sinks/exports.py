@@ -8,6 +8,7 @@ without trailing fractional zeros (``16``, ``12.5``), as the service sends them.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from pitlane.functions.columns import plain_decimal_text
 from pitlane.operators.flatten import flatten
 from pitlane.plans.concurrency import run_together
-from pitlane.plans.tables import QUALIFYING_MIN_SEASON, mask_sessions, qualifying_documents
+from pitlane.plans.tables import QUALIFYING_MIN_SEASON, mask_sessions
 from pitlane.schemas import RACE_RESULTS_FASTEST_LAP, ROUND_TABLES, SEASON_CALENDAR, TableSpec
 from pitlane.sinks.files import csv_header, csv_line, write_grouped_files, write_single_csv
 from pitlane.sources.responses import landed_documents
 
 _ORDER = ["page_offset", "_outer_pos", "_item_pos"]
 
+# Gives the parsed documents of a kind from a table of responses.
+Documents = Callable[[DataFrame, str], DataFrame]
+
 
 def _export_value(spec: TableSpec, name: str):
     column = next(c for c in spec.columns if c.name == name)
@@ -30,15 +34,14 @@ def _export_value(spec: TableSpec, name: str):
     return F.col(name)
 
 
-def ordered_table(responses: DataFrame, table_file: str,
-                  min_season: int | None = QUALIFYING_MIN_SEASON) -> DataFrame:
+def ordered_table(responses: DataFrame, table_file: str, min_season: int | None = QUALIFYING_MIN_SEASON,
+                  documents: Documents = landed_documents) -> DataFrame:
     """A round table with the document place of each row (for source order)."""
     spec = ROUND_TABLES[table_file]
-    if spec.kind == "qualifying":
-        docs = qualifying_documents(responses, min_season)
-        return mask_sessions(flatten(docs, spec, keep=["page_offset"], order_columns=True))
-    return flatten(landed_documents(responses, spec.kind), spec, keep=["page_offset"],
-                   order_columns=True)
+    rows = flatten(documents(responses, spec.kind), spec, keep=["page_offset"], order_columns=True)
+    if spec.kind != "qualifying":
+        return rows
+    return mask_sessions(rows if min_season is None else rows.where(F.col("season") >= min_season))
 
 
 def round_file_path(table_file: str):
@@ -49,7 +52,7 @@ def round_file_path(table_file: str):
                        F.concat(F.lit("Round-"), round_), F.lit(table_file), name)
 
 
-def round_csv_export(responses: DataFrame, root: str) -> DataFrame:
+def round_csv_export(responses: DataFrame, root: str, documents: Documents = landed_documents) -> DataFrame:
     """Write one CSV per championship, season, round and table; list the files written.
 
     Each file has the legacy per-round header and its rows in document order.
@@ -57,7 +60,7 @@ def round_csv_export(responses: DataFrame, root: str) -> DataFrame:
     """
     parts = []
     for table_file, spec in ROUND_TABLES.items():
-        rows = ordered_table(responses, table_file).where(
+        rows = ordered_table(responses, table_file, documents=documents).where(
             F.col("series").isNotNull() & F.col("season").isNotNull() & F.col("round").isNotNull())
         values = [_export_value(spec, c.name) for c in spec.columns]
         parts.append(rows.select(round_file_path(table_file).alias("path"),
@@ -96,9 +99,10 @@ def calendar_file_lines(calendar: DataFrame, file_name: str, order: list[str]) -
                            csv_line(values).alias("line"), *order)
 
 
-def named_csv_export(responses: DataFrame, root: str, file_name: str = "yearSummary.csv") -> DataFrame:
+def named_csv_export(responses: DataFrame, root: str, file_name: str = "yearSummary.csv",
+                     documents: Documents = landed_documents) -> DataFrame:
     """Write each championship's calendar as one CSV under a fixed name, replacing the old one."""
-    calendar = flatten(landed_documents(responses, "season"), SEASON_CALENDAR,
+    calendar = flatten(documents(responses, "season"), SEASON_CALENDAR,
                        keep=["page_offset"], order_columns=True).where(F.col("series").isNotNull())
     order = ["season", "round", "page_offset", "_outer_pos"]
     lines = calendar_file_lines(calendar, file_name, order)

@@ -311,3 +311,15 @@ def test_round_documents_land_without_parsing_them_again(spark, tables_dir, scra
     landed = Counter(r.response_id for r in landed_listing(spark, scratch + "/rounds").collect())
     expected = landed_summaries(responses).where(F.col("kind").isin(ROUND_KINDS))
     assert landed == Counter(r.response_id for r in expected.collect())
+
+
+def test_round_files_come_straight_from_the_store(spark, scratch):
+    from pitlane.sources.responses import stored_documents
+
+    stored = log(spark, [response(1, "results", 2020, 3, results_body(2020, 3, [result("z", "2"), result("y", "1")])),
+                         response(2, "season", 2020, None, "{}")])
+    files = {}
+    for name, more in (("picked", {}), ("stored", {"documents": stored_documents})):
+        files[name] = [(r.path, r.data_rows, open(os.path.join(scratch, name, r.path)).read())
+                       for r in round_csv_export(stored, os.path.join(scratch, name), **more).collect()]
+    assert files["stored"] == files["picked"] and len(files["stored"]) == 1
