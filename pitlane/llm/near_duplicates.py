@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.batches import (MIX, blank_id, map_batches, mixed, pieces, stored, text_key, windows, without_rows,
@@ -34,6 +34,8 @@ EMPTY = np.uint16(0xFFFF)
 ESTIMATE_SLACK = 0.2              # over five standard deviations of the estimate from 128 registers
 CENTRE_ROUNDS = 2
 SMALL_BAND = 40                   # members that are compared pair by pair
+COMMON_SHINGLES = 200_000         # at most so many have a place of their own in the order of shingles: 3 MB
+PARITIES = 256
 
 _tries: dict[int, np.ndarray] = {}
 
@@ -149,37 +151,79 @@ def _promising(threshold: int):
     return promising
 
 
-def _shingle_rows(batch):
-    for first in range(0, len(batch), 50):
-        part = batch.slice(first, 50)
+def _parts(batch: pa.RecordBatch):
+    """The shingles of a few hundred texts at a time, all in one array, and the number of shingles of each text."""
+    for first in range(0, len(batch), 500):
+        part = batch.slice(first, 500)
         values = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column("shingles")]
-        yield [np.repeat(part.column("id").to_numpy(), [len(v) for v in values]), np.concatenate(values)]
+        yield part, np.concatenate(values), np.array([len(v) for v in values])
+
+
+def _shingle_uses(batch):
+    for _, values, _ in _parts(batch):
+        yield [*np.unique(values, return_counts=True)]
+
+
+def _parities(values: np.ndarray, rows: np.ndarray, n: int) -> list[np.ndarray]:
+    """Deal each set's shingles into PARITIES buckets; one bit for each bucket says if their number is odd.
+
+    Bits that differ between two sets come from shingles that only one of them has,
+    so there are at least as many of those.
+    """
+    places = rows * PARITIES + (mixed(values.view(np.uint64)) % np.uint64(PARITIES)).astype(np.int64)
+    odd = (np.bincount(places, minlength=n * PARITIES) & 1).astype(np.uint8)
+    return list(np.packbits(odd).view(np.int64).reshape(n, -1).T)
+
+
+def _first_shingles(common: np.ndarray, uses: np.ndarray, threshold: int):
+    """``common`` shingles are sorted; ``uses`` says how many texts hold each."""
+    def first_shingles(batch):
+        for part, values, sizes in _parts(batch):
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+            order = np.lexsort((values, np.where(common[at] == values, uses[at], 0), rows))
+            left = np.cumsum(sizes)[rows] - np.arange(len(values))
+            early = left * 100 >= sizes[rows] * threshold
+            owners = rows[early]
+            names = [part.column(name).take(pa.array(owners)) for name in ("id", "label")]
+            yield [values[order][early], *names, sizes[owners], left[early],
+                   *(bits[owners] for bits in _parities(values, rows, len(sizes)))]
+    return first_shingles
 
 
 def pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Candidate pairs (one, other) among ``nodes`` (node, label, n) with different labels.
+    """Candidate pairs (one, other) among ``nodes`` (node, label) with different labels.
+
+    Shingles are put in one order for all texts, rare ones first.  The first shingle
+    that two texts share has all their common ones at or after it; if too few are left
+    there in either text, the pair cannot reach the threshold.  So a text is looked up
+    by its first few shingles only, and only these leave the task that reads the text.
+    Of the texts that meet at a shingle, those whose parities differ in too many
+    buckets are no pair.
 
-    Shingles found under one label only cannot be shared by such a pair.  The others
-    are put in one order for all texts, rare ones first.  The first shingle that two
-    texts share has all their common ones at or after it; if too few are left there in
-    either text, the pair cannot reach the threshold.  So a text is looked up by its
-    first few shingles only, and texts with many words of their own by none.
+    Any order finds the same links; one with common shingles last tests fewer pairs.
+    The uses of the most common ones are enough for that, so their list is bounded.
     """
-    values = stored(map_batches(sets.join(nodes.select(F.col("node").alias("id")), "id", "left_semi"), _shingle_rows,
-                                "node long, value long").join(nodes, "node"), "open-shingles")
-    across = values.groupBy("value").agg(F.count("*").alias("uses"), F.min("label").alias("low"),
-                                         F.max("label").alias("high")).where("low < high").select("value", "uses")
-    from_the_end = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("value"))
-    first = stored(values.join(across, "value").withColumn("left", F.row_number().over(from_the_end))
-                   .where(F.col("left") * 100 >= F.col("n") * threshold)
-                   .select("value", "node", "label", "n", "left"), "first-shingles")
+    texts = sets.join(nodes.select(F.col("node").alias("id"), "label"), "id")
+    counts = stored(map_batches(texts.select("shingles"), _shingle_uses, "value long, uses long").groupBy("value")
+                    .agg(F.sum("uses").alias("uses")).where("uses > 1"), "shingle-uses")
+    total = counts.agg(F.sum("uses")).first()[0]
+    if not total:  # no two texts share a shingle
+        return nodes.select(F.col("node").alias("one"), F.col("node").alias("other")).limit(0)
+    common = counts.where(F.col("uses") * COMMON_SHINGLES >= total).toArrow().sort_by("value")
+    bits = [f"bits_{i}" for i in range(PARITIES // 64)]
+    first = stored(map_batches(texts, _first_shingles(common["value"].to_numpy(), common["uses"].to_numpy(), threshold),
+                               ", ".join(f"{x} long" for x in ["value", "node", "label", "n", "left", *bits])),
+                   "first-shingles")
     shorter = (first.where(F.col("left") * (100 + threshold) >= F.col("n") * 2 * threshold)
-               .toDF("value", "one", "label_one", "n_one", "left_one"))
-    longer = first.toDF("value", "other", "label_other", "n_other", "left_other")
+               .toDF("value", "one", "label_one", "n_one", "left_one", *(f"{x}_one" for x in bits)))
+    longer = first.toDF("value", "other", "label_other", "n_other", "left_other", *(f"{x}_other" for x in bits))
+    apart = sum(F.bit_count(F.col(f"{x}_one").bitwiseXOR(F.col(f"{x}_other"))) for x in bits)
+    both = F.col("n_one") + F.col("n_other")
     return shorter.join(longer, (shorter["value"] == longer["value"]) & (F.col("label_one") != F.col("label_other"))
                         & (F.col("n_one") <= F.col("n_other"))
-                        & (F.least("left_one", "left_other") * (100 + threshold)
-                           >= (F.col("n_one") + F.col("n_other")) * threshold)).select("one", "other")
+                        & (F.least("left_one", "left_other") * (100 + threshold) >= both * threshold)
+                        & (apart * (100 + threshold) <= both * (100 - threshold))).select("one", "other")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int = 80) -> DataFrame:
@@ -250,7 +294,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, threshold: int
         if open_members.isEmpty():
             break
     else:
-        rest = stored(open_members.select("node", "label").distinct().join(sizes.select("node", "n"), "node"), "open-nodes")
+        rest = stored(open_members.select("node", "label").distinct(), "open-nodes")
         found = stored(confirmed(pairs_by_rare_shingles(rest, sets, threshold)), "links")
         if not found.isEmpty():
             labels = with_links(labels, found)

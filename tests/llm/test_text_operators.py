@@ -8,6 +8,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -171,6 +172,20 @@ def test_pairs_hidden_among_many_similar_texts_are_linked(spark):
     assert near_duplicate_rows(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
 
 
+def test_similar_texts_make_few_candidates(spark):
+    """Made-up sets of 100 of the same 120 shingles: nearly all pairs share five sixths, too little for a link."""
+    draw = random.Random(5)
+    sets = {i: set(draw.sample(range(1, 121), 100)) for i in range(300)}
+    sets |= {1000 + i: sets[i] - {min(sets[i])} | {500 + i} for i in range(0, 300, 30)}
+    rows = [(i, i, len(found), np.array(sorted(found), np.uint64).tobytes()) for i, found in sets.items()]
+    stored = spark.createDataFrame(rows, "node long, label long, n long, shingles binary")
+    pairs = near_duplicates.pairs_by_rare_shingles(
+        stored.select("node", "label", "n"), stored.selectExpr("node as id", "shingles"), 80).distinct().collect()
+    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(linked) >= 10 and linked <= {(min(pair), max(pair)) for pair in pairs}
+    assert len(pairs) < len(sets) ** 2 / 20
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(200, 200)]
     got = {row.id: row.component for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
